@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import batch_id, business_month, instant, month_label
+from ..functions.calendar import batch_id, business_month, instant
 from ..operators.current import latest_per_key, valid_rows
 from ..functions.hashing import row_fingerprint
 from ..operators.files import file_checksums
@@ -255,13 +255,9 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
 
 
 def _write_months(spark: SparkSession, merged: DataFrame, path: str, months: list[str]) -> None:
-    """Dynamic overwrite of ``months``; a month left without rows is replaced by an empty file."""
-    laid_out = write_layout(merged, "order_month", merged.columns[0])
-    written = storage.observed_overwrite_partitions(laid_out, path, "order_month")
-    for m in months:
-        if m not in written and storage.exists(spark, f"{path}/order_month={m}"):
-            empty = spark.createDataFrame([], merged.drop("order_month").schema)
-            storage.overwrite(empty, f"{path}/order_month={m}")
+    """Dynamic overwrite of ``months``; a month left without rows is emptied."""
+    storage.replace_partitions(write_layout(merged, "order_month", merged.columns[0]), path,
+                               "order_month", months)
 
 
 def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
@@ -323,10 +319,20 @@ def feeds_by_table(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {s.name: tables[s.feed] for s in SPECS if s.feed in tables}
 
 
-def bronze_month(day_col: str = "ingest_day"):
-    return month_label(day_col)
 
 
-__all__ = ["Lake", "MergeStats", "ingest_files", "merge_batch", "merge_days", "rebuild_current",
-           "current_table", "seed_ledger", "read_bronze", "read_silver", "feeds_by_table",
-           "ORDERS", "CUSTOMERS", "LINEAGE_COLUMNS"]
+def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
+             days: list[dt.date] | None = None) -> MergeStats:
+    """Ingest the landed files of ``days`` (default: every drop) and merge those days into silver.
+
+    Many days go through one ingest and one merge per table.  Running it again
+    over the same input, or after a stop between ingest and merge, converges to
+    the same current tables: the ingest takes nothing twice and the merge reads
+    the requested days from bronze.
+    """
+    if days is not None:
+        wanted = list(days)
+        feeds = {t: f.where(F.col("arrival_day").isin(wanted)) for t, f in feeds.items()}
+    ingest_files(spark, lake, feeds)
+    specs = tuple(s for s in SPECS if s.name in feeds)
+    return merge_days(spark, lake, None if days is None else list(days), specs)

@@ -157,6 +157,21 @@ def observed_overwrite_partitions(df: DataFrame, path: str, partition_col: str)
     return set(obs.get.get("values") or [])
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list[str]) -> None:
+    """Replace exactly the partitions ``values`` of a table with the rows of ``df``.
+
+    Partitions present in ``df`` are swapped by a dynamic overwrite; a listed
+    partition that ``df`` leaves without rows is replaced by an empty file, so
+    no stale rows survive in it.
+    """
+    spark = df.sparkSession
+    written = observed_overwrite_partitions(df, path, partition_col)
+    for v in values:
+        folder = f"{path}/{partition_col}={v}"
+        if v not in written and exists(spark, folder):
+            overwrite(spark.createDataFrame([], df.drop(partition_col).schema), folder)
+
+
 def publish(df: DataFrame, path: str) -> int:
     """Replace a whole table so that a failed build leaves the old copy; returns rows written.
 
