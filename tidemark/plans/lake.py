@@ -5,6 +5,7 @@ Layout under one root folder::
     landing/<table>/arrival_day=D/...        daily drops (when laid out as files)
     bronze/<table>/ingest_day=D/             every landed row, plus lineage
     ledger/                                  one row per ingested file
+    merged/                                  one row per ingested file merged into silver
     silver/orders/order_month=M/             current orders by business month
     silver/order_items/order_month=M/        current lines by their order's month
     silver/customers/snapshot=current/       current customers (type 1)
@@ -64,6 +65,10 @@ class Lake:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/merged"
+
 
 @dataclass
 class MergeStats:
@@ -151,17 +156,23 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     now = ingested_at or dt.datetime.now(dt.UTC).replace(microsecond=0)
     ledger = read_ledger(spark, lake)
     for table, feed in feeds.items():
+        content = [c for c in feed.columns if c not in ("file_name", "landed_at")]
         new = feed
+        known = None
         if ledger is not None:
             known = ledger.where(F.col("table_name") == table).select("file_name").distinct()
             new = new.join(known, "file_name", "left_anti")
+        unrecorded = None
         if storage.has_data(spark, lake.bronze(table)):
             days = [r[0] for r in new.select("arrival_day").distinct().collect()]
             written = read_bronze(spark, lake, table, days)
             if written is not None:
                 done = written.select(F.col("_source_file").alias("file_name")).distinct()
                 new = new.join(done, "file_name", "left_anti")
-        content = [c for c in feed.columns if c not in ("file_name", "landed_at")]
+                # Files a stopped run wrote to bronze but never recorded: record them now.
+                unrecorded = written.withColumn("file_name", F.col("_source_file"))
+                if known is not None:
+                    unrecorded = unrecorded.join(known, "file_name", "left_anti")
         rows = new.withColumns({
             "_source_file": F.col("file_name"),
             "_batch_id": batch_id("arrival_day"),
@@ -170,18 +181,25 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
         })
         laid_out = write_layout(rows, "ingest_day", "_source_file", row_fingerprint(content))
         storage.append(laid_out, lake.bronze(table), ["ingest_day"])
-        taken = file_checksums(new, "file_name", content)
-        first_day = new.groupBy("file_name").agg(F.min("arrival_day").alias("arrival_day"))
-        entries = (taken.join(first_day, "file_name")
-                   .select("file_name", F.lit(table).alias("table_name"), "md5",
-                           batch_id("arrival_day").alias("batch_id"),
-                           instant(now).alias("ingested_at"), "arrival_day", "rows"))
+        entries = _ledger_entries(new, table, content, now)
+        if unrecorded is not None:
+            entries = entries.unionByName(_ledger_entries(unrecorded, table, content, now))
         storage.append(entries.coalesce(1), lake.ledger)
     return (spark.read.parquet(lake.ledger)
             .where(F.col("ingested_at") == instant(now))
             .select("table_name", "file_name", "arrival_day", "batch_id", "rows"))
 
 
+def _ledger_entries(rows: DataFrame, table: str, content: list[str], now: dt.datetime) -> DataFrame:
+    """One ledger row per file of ``rows``: checksum, row count, batch and first arrival day."""
+    taken = file_checksums(rows, "file_name", content)
+    first_day = rows.groupBy("file_name").agg(F.min("arrival_day").alias("arrival_day"))
+    return (taken.join(first_day, "file_name")
+            .select("file_name", F.lit(table).alias("table_name"), "md5",
+                    batch_id("arrival_day").alias("batch_id"),
+                    instant(now).alias("ingested_at"), "arrival_day", "rows"))
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -321,18 +339,55 @@ def feeds_by_table(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 
+def pending_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | None:
+    """Files the ledger lists for ``table`` that no merge has recorded yet."""
+    ledger = read_ledger(spark, lake)
+    if ledger is None:
+        return None
+    listed = ledger.where(F.col("table_name") == table).select("file_name", "arrival_day")
+    if storage.has_data(spark, lake.merged):
+        done = spark.read.parquet(lake.merged).where(F.col("table_name") == table).select("file_name")
+        listed = listed.join(done, "file_name", "left_anti")
+    return listed
+
+
+def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS) -> MergeStats:
+    """Merge every ingested file that is not yet merged, then record it as merged.
+
+    The batch is exactly the rows of those files, read from the bronze
+    partitions of their days.  A stop after the merge but before the record only
+    repeats an idempotent merge on the next run.
+    """
+    stats = MergeStats()
+    for spec in specs:
+        pending = pending_files(spark, lake, spec.name)
+        if pending is None:
+            continue
+        days = [r[0] for r in pending.select("arrival_day").distinct().collect()]
+        batch = read_bronze(spark, lake, spec.name, [d for d in days if d is not None])
+        if batch is None:
+            continue
+        names = pending.select(F.col("file_name").alias("_source_file"))
+        parts = merge_batch(spark, lake, batch.join(names, "_source_file", "left_semi"), spec)
+        if parts:
+            stats.partitions_written[spec.name] = parts
+        record = pending.select("file_name", F.lit(spec.name).alias("table_name"),
+                                F.current_timestamp().alias("merged_at"))
+        storage.append(record.coalesce(1), lake.merged)
+    return stats
+
+
 def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
              days: list[dt.date] | None = None) -> MergeStats:
-    """Ingest the landed files of ``days`` (default: every drop) and merge those days into silver.
+    """Ingest the landed files of ``days`` (default: every drop) and merge every file not yet merged.
 
     Many days go through one ingest and one merge per table.  Running it again
     over the same input, or after a stop between ingest and merge, converges to
-    the same current tables: the ingest takes nothing twice and the merge reads
-    the requested days from bronze.
+    the same current tables: the ingest takes nothing twice, and the merge picks
+    up whatever was ingested but never merged.
     """
     if days is not None:
         wanted = list(days)
         feeds = {t: f.where(F.col("arrival_day").isin(wanted)) for t, f in feeds.items()}
     ingest_files(spark, lake, feeds)
-    specs = tuple(s for s in SPECS if s.name in feeds)
-    return merge_days(spark, lake, None if days is None else list(days), specs)
+    return merge_pending(spark, lake, tuple(s for s in SPECS if s.name in feeds))

@@ -568,3 +568,46 @@ SELECT coalesce(l.file_name, g.file_name) AS file_name, coalesce(l.t, g.table_na
             WHEN l.file_name IS NOT NULL THEN 'new' ELSE 'withdrawn' END AS state
 FROM landed l FULL JOIN ingest_ledger g ON l.file_name = g.file_name
 """
+
+
+def _resent_sql(table: str, feed: str, cols: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, file_name, min(landed_at) AS landed_at,
+       string_agg(CAST(ROW({cols}) AS VARCHAR), chr(10) ORDER BY CAST(ROW({cols}) AS VARCHAR)) AS content
+FROM {feed} GROUP BY file_name"""
+
+
+RESENT_FILES_SQL = f"""
+WITH f AS ({_resent_sql('orders', 'order_feed',
+                        'order_id, customer_id, ordered_at, status, channel, subtotal_cents, discount_cents, '
+                        'shipping_cents, total_cents, delivered_at, updated_at, promo_code, arrival_day')}
+  UNION ALL {_resent_sql('order_items', 'line_feed',
+                         'order_item_id, order_id, product_id, quantity, unit_price_cents, line_total_cents, '
+                         'ordered_at, arrival_day')}
+  UNION ALL {_resent_sql('customers', 'customer_feed',
+                         'customer_id, signup_at, segment, email, city, arrival_day')}),
+o AS (SELECT table_name, content, arg_min(file_name, (landed_at, file_name)) AS copy_of
+      FROM f GROUP BY table_name, content)
+SELECT f.table_name, f.file_name, o.copy_of FROM f JOIN o USING (table_name, content)
+WHERE f.file_name <> o.copy_of
+"""
+
+
+# First figures by brute force: rebuild current orders once per business day d from rows
+# arrived by d + 1, and keep the orders whose winning version falls on d.
+LATE_RESTATEMENT_BY_DAY_SQL = f"""
+WITH v AS (SELECT * FROM order_feed WHERE ordered_at IS NOT NULL),
+days AS (SELECT DISTINCT {business_day_sql('ordered_at')} AS d FROM v),
+cand AS (SELECT days.d, v.* FROM days JOIN v ON v.arrival_day <= days.d + 1),
+w AS (SELECT * FROM cand
+      QUALIFY row_number() OVER (PARTITION BY d, order_id ORDER BY updated_at DESC, landed_at DESC) = 1),
+first AS (SELECT d AS day, channel, count(*) AS orders,
+                 coalesce(sum(total_cents) FILTER (WHERE status IN ('shipped', 'delivered')), 0) AS revenue
+          FROM w WHERE {business_day_sql('ordered_at')} = d GROUP BY ALL),
+final AS (SELECT day, channel, orders, revenue_cents AS revenue FROM ({DAILY_SALES_SQL}))
+SELECT coalesce(f.day, g.day) AS day, coalesce(f.channel, g.channel) AS channel,
+       coalesce(f.orders, 0)::BIGINT AS first_orders, coalesce(g.orders, 0)::BIGINT AS final_orders,
+       coalesce(f.revenue, 0)::BIGINT AS first_revenue_cents, coalesce(g.revenue, 0)::BIGINT AS final_revenue_cents
+FROM first f FULL JOIN final g ON f.day = g.day AND f.channel IS NOT DISTINCT FROM g.channel
+WHERE coalesce(f.orders, 0) <> coalesce(g.orders, 0) OR coalesce(f.revenue, 0) <> coalesce(g.revenue, 0)
+"""

@@ -58,9 +58,7 @@ def _all_days(spark: SparkSession, lake: L.Lake, table: str) -> list[dt.date]:
 def load_lake(spark: SparkSession, root: str, name: str, *tables: str) -> L.Lake:
     """A new lake with every landed file of ``tables`` ingested and merged as one batch."""
     lake = new_lake(spark, name)
-    L.ingest_files(spark, lake, _feeds(spark, root, *tables))
-    specs = tuple(s for s in SPECS if not tables or s.name in tables)
-    L.merge_days(spark, lake, None, specs)
+    L.run_days(spark, lake, _feeds(spark, root, *tables))
     return lake
 
 
@@ -229,8 +227,7 @@ def publish_marts(spark: SparkSession, root: str, lake: L.Lake | None = None) ->
 def run_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     """The whole job: landed files to bronze, current tables, both marts, then reconciliation."""
     lake = new_lake(spark, "run")
-    L.ingest_files(spark, lake, _feeds(spark, root))
-    L.merge_days(spark, lake, None)
+    L.run_days(spark, lake, _feeds(spark, root))
     publish_marts(spark, root, lake)
     return reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS))
 
@@ -387,8 +384,7 @@ GROUP BY ALL
 def sql_over_layers(spark: SparkSession, root: str, query: str = EXAMPLE_LAYER_SQL) -> DataFrame:
     """Build the lake, register its layers as views and answer ``query`` with Spark SQL."""
     lake = new_lake(spark, "sql")
-    L.ingest_files(spark, lake, _feeds(spark, root))
-    L.merge_days(spark, lake, None)
+    L.run_days(spark, lake, _feeds(spark, root))
     publish_marts(spark, root, lake)
     register_views(spark, lake)
     return spark.sql(query)
