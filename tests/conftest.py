@@ -21,6 +21,9 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", checkpoint)
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+               .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+               .config("spark.hadoop.fs.file.impl.disable.cache", "true")
                .config("spark.sql.session.timeZone", "America/Sao_Paulo")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

@@ -114,14 +114,23 @@ def bronze_days(spark: SparkSession, lake: Lake, table: str) -> set[dt.date]:
 
 def read_bronze(spark: SparkSession, lake: Lake, table: str,
                 days: list[dt.date] | None = None) -> DataFrame | None:
-    """Bronze rows of ``table``; with ``days``, only those ingest-day partitions are listed and read."""
+    """Bronze rows of ``table``; with ``days``, only those ingest-day partitions.
+
+    A short list of days is read by folder, so only those folders are listed; a
+    long list reads the table with a partition filter, which prunes the same
+    folders without launching a listing job per folder.
+    """
     path = lake.bronze(table)
     if not storage.has_data(spark, path):
         return None
     if days is None:
         return spark.read.parquet(path)
+    wanted = sorted(set(days))
+    threshold = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
+    if len(wanted) > threshold:
+        return spark.read.parquet(path).where(F.col("ingest_day").isin(wanted))
     present = bronze_days(spark, lake, table)
-    wanted = sorted(d for d in set(days) if d in present)
+    wanted = [d for d in wanted if d in present]
     if not wanted:
         return None
     paths = [f"{path}/ingest_day={d.isoformat()}" for d in wanted]
@@ -139,6 +148,16 @@ def write_layout(df: DataFrame, partition_col: str, *spread: F.Column | str) ->
     return df.repartitionByRange(n, partition_col, *spread)
 
 
+def with_lineage(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
+    """Landed rows as bronze stores them: source file, batch id, ingest instant and ingest day."""
+    return rows.withColumns({
+        "_source_file": F.col("file_name"),
+        "_batch_id": batch_id("arrival_day"),
+        "_ingested_at": instant(ingested_at),
+        "ingest_day": F.col("arrival_day"),
+    })
+
+
 def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
                  ingested_at: dt.datetime | None = None) -> DataFrame:
     """Append every landed file not yet ingested to bronze, with lineage; returns the files taken.
@@ -173,12 +192,7 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
                 unrecorded = written.withColumn("file_name", F.col("_source_file"))
                 if known is not None:
                     unrecorded = unrecorded.join(known, "file_name", "left_anti")
-        rows = new.withColumns({
-            "_source_file": F.col("file_name"),
-            "_batch_id": batch_id("arrival_day"),
-            "_ingested_at": instant(now),
-            "ingest_day": F.col("arrival_day"),
-        })
+        rows = with_lineage(new, now)
         laid_out = write_layout(rows, "ingest_day", "_source_file", row_fingerprint(content))
         storage.append(laid_out, lake.bronze(table), ["ingest_day"])
         entries = _ledger_entries(new, table, content, now)
@@ -351,24 +365,42 @@ def pending_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | No
     return listed
 
 
-def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS) -> MergeStats:
+def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS,
+                  ingested: dict[str, tuple[DataFrame, dt.datetime]] | None = None) -> MergeStats:
     """Merge every ingested file that is not yet merged, then record it as merged.
 
-    The batch is exactly the rows of those files, read from the bronze
-    partitions of their days.  A stop after the merge but before the record only
-    repeats an idempotent merge on the next run.
+    The batch is exactly the rows of those files.  ``ingested`` may hand over
+    the landed rows a run has just appended (with their ingest instant), so
+    they are merged without reading their many small bronze files back; files
+    left pending by an earlier run are read from bronze's partitions of their
+    days.  A stop after the merge but before the record only repeats an
+    idempotent merge on the next run.
     """
     stats = MergeStats()
+    ingested = ingested or {}
     for spec in specs:
         pending = pending_files(spark, lake, spec.name)
         if pending is None:
             continue
-        days = [r[0] for r in pending.select("arrival_day").distinct().collect()]
-        batch = read_bronze(spark, lake, spec.name, [d for d in days if d is not None])
-        if batch is None:
+        parts_of_batch = []
+        older = pending
+        if spec.name in ingested:
+            rows, now = ingested[spec.name]
+            this_run = read_ledger(spark, lake).where(
+                (F.col("table_name") == spec.name) & (F.col("ingested_at") == instant(now))).select("file_name")
+            parts_of_batch.append(with_lineage(rows.join(this_run, "file_name", "left_semi"), now))
+            older = pending.join(this_run, "file_name", "left_anti")
+        days = [r[0] for r in older.select("arrival_day").distinct().collect() if r[0] is not None]
+        bronze = read_bronze(spark, lake, spec.name, days) if days else None
+        if bronze is not None:
+            names = older.select(F.col("file_name").alias("_source_file"))
+            parts_of_batch.append(bronze.join(names, "_source_file", "left_semi"))
+        if not parts_of_batch:
             continue
-        names = pending.select(F.col("file_name").alias("_source_file"))
-        parts = merge_batch(spark, lake, batch.join(names, "_source_file", "left_semi"), spec)
+        batch = parts_of_batch[0]
+        for extra in parts_of_batch[1:]:
+            batch = batch.unionByName(extra, allowMissingColumns=True)
+        parts = merge_batch(spark, lake, batch, spec)
         if parts:
             stats.partitions_written[spec.name] = parts
         record = pending.select("file_name", F.lit(spec.name).alias("table_name"),
@@ -389,5 +421,7 @@ def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     if days is not None:
         wanted = list(days)
         feeds = {t: f.where(F.col("arrival_day").isin(wanted)) for t, f in feeds.items()}
-    ingest_files(spark, lake, feeds)
-    return merge_pending(spark, lake, tuple(s for s in SPECS if s.name in feeds))
+    now = dt.datetime.now(dt.UTC).replace(microsecond=0)
+    ingest_files(spark, lake, feeds, now)
+    ingested = {t: (f, now) for t, f in feeds.items()}
+    return merge_pending(spark, lake, tuple(s for s in SPECS if s.name in feeds), ingested)

@@ -61,14 +61,9 @@ def ingest_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFra
 
 
 def _ingest_and_merge(spark: SparkSession, lake: L.Lake, spec: TableSpec, batch: DataFrame) -> list[str]:
-    """Ingest a micro-batch to bronze and merge the rows it added into silver; returns months written."""
-    taken = L.ingest_files(spark, lake, {spec.name: batch})
-    files = [r[0] for r in taken.select("file_name").collect()]
-    if not files:
-        return []
-    days = sorted({r[0] for r in taken.select("arrival_day").collect()})
-    rows = L.read_bronze(spark, lake, spec.name, days).where(F.col("_source_file").isin(files))
-    return L.merge_batch(spark, lake, rows, spec)
+    """Ingest a micro-batch to bronze and merge the files it added into silver; returns months written."""
+    stats = L.run_days(spark, lake, {spec.name: batch})
+    return stats.partitions_written.get(spec.name, [])
 
 
 def merge_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFrame, checkpoint: str,
