@@ -185,8 +185,7 @@ def replace_month_partition(spark: SparkSession, root: str) -> DataFrame:
     feed = _t(spark, root, "order_feed")
     cols = list(ORDER_SNAPSHOT_COLUMNS)
     stored = current.current_orders(feed, cols)
-    storage.overwrite(stored.repartitionByRange("order_month", "order_id"),
-                      lake.silver("orders"), ["order_month"])
+    storage.overwrite(L.write_layout(stored, "order_month", "order_id"), lake.silver("orders"), ["order_month"])
     restated = (current.current_orders(feed.where(F.col("arrival_day") <= F.lit(RESTATED_CUTOFF)), cols)
                 .where(F.col("order_month") == RESTATED_MONTH))
     storage.overwrite_partitions(restated, lake.silver("orders"), ["order_month"])
@@ -198,8 +197,8 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.history import order_version_history as history
     lake = new_lake(spark, "history")
     hist = history(_t(spark, root, "order_feed"))
-    storage.overwrite(hist.repartitionByRange("order_month", "order_id"), f"{lake.root}/history/orders",
-                      ["order_month"])
+    storage.overwrite(L.write_layout(hist, "order_month", "order_id", "updated_at"),
+                      f"{lake.root}/history/orders", ["order_month"])
     return spark.read.parquet(f"{lake.root}/history/orders").select(*ORDERS.columns, "order_month")
 
 
@@ -259,13 +258,15 @@ def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, targ
                   target_file_bytes: int) -> None:
     """Rewrite a day-partitioned table as month partitions of about ``target_file_bytes`` per file.
 
-    Rows are range-partitioned by (month, source file), so a month spreads over
-    as many tasks as its size needs, and each task writes one file per month it
-    holds; no row is dropped, merged or changed.
+    Rows are range-partitioned by (month, source file, row hash), so a month, or
+    even one huge source file, spreads over as many tasks as its size needs, and
+    each task writes one file per month it holds; no row is dropped, merged or
+    changed.
     """
     files = max(1, -(-storage.total_bytes(spark, source_path) // target_file_bytes))
     monthly = bronze.withColumn("ingest_month", month_label("ingest_day")).drop("ingest_day")
-    storage.overwrite(monthly.repartitionByRange(files, "ingest_month", "_source_file"), target,
+    spread = F.xxhash64(*[F.col(c) for c in monthly.columns])
+    storage.overwrite(monthly.repartitionByRange(files, "ingest_month", "_source_file", spread), target,
                       ["ingest_month"])
 
 
@@ -277,14 +278,20 @@ def control_by_month(df: DataFrame, table: str, month_col: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "ingest_month", "rows", "control_sum"))
 
 
-def cluster_orders_by_time(spark: SparkSession, root: str, files: int = 8,
-                           row_group_bytes: int = 1024 * 1024) -> DataFrame:
+def cluster_orders_by_time(spark: SparkSession, root: str, files: int | None = None,
+                           row_group_bytes: int = 8 * 1024 * 1024,
+                           target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
     """Rewrite current orders sorted by order time and answer monthly revenue by time range.
 
+    The copy has one file per ``target_file_bytes`` of input (at least one per
+    core), each a contiguous time range in row groups of ``row_group_bytes``.
     Each month is read from the sorted copy through its half-open ``ordered_at``
     range, which is what a range filter pushed to the scan selects.
     """
     lake = new_lake(spark, "cluster")
+    if files is None:
+        size = storage.total_bytes(spark, f"{root.rstrip('/')}/order_feed.parquet")
+        files = max(spark.sparkContext.defaultParallelism, -(-size // target_file_bytes))
     orders = current.current_orders(_t(spark, root, "order_feed"))
     storage.write_clustered(orders, lake.clustered("orders"), "ordered_at", files, row_group_bytes)
     sorted_copy = spark.read.parquet(lake.clustered("orders"))
@@ -334,8 +341,9 @@ def write_drops(drops: dict[str, DataFrame], lake: L.Lake) -> dict[str, int]:
     counts = {}
     for table, df in drops.items():
         obs = Observation(f"landing_{table}")
-        storage.overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), lake.landing(table),
-                          ["arrival_day"])
+        laid_out = L.write_layout(df.observe(obs, F.count(F.lit(1)).alias("rows")), "arrival_day",
+                                  df.columns[0])
+        storage.overwrite(laid_out, lake.landing(table), ["arrival_day"])
         counts[table] = int(obs.get.get("rows", 0) or 0)
     return counts
 
