@@ -31,7 +31,7 @@ from ..operators.current import latest_per_key, valid_rows
 from ..functions.hashing import row_fingerprint
 from ..operators.files import file_checksums
 from ..sources import storage
-from ..spec import CUSTOMERS, LINEAGE_COLUMNS, ORDERS, SPECS, TableSpec
+from ..spec import SPECS, TableSpec
 
 
 @dataclass(frozen=True)
@@ -158,6 +158,20 @@ def with_lineage(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
     })
 
 
+def run_instant(ledger: DataFrame | None, wanted: dt.datetime | None = None) -> dt.datetime:
+    """The ingest instant of a run: now (or ``wanted``), strictly after every instant in the ledger.
+
+    The instant identifies a run's files in the ledger, so two runs never share one.
+    """
+    now = wanted or dt.datetime.now(dt.UTC)
+    if ledger is not None:
+        latest = ledger.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+        if latest is not None and latest >= (now - epoch) // dt.timedelta(microseconds=1):
+            now = epoch + dt.timedelta(microseconds=latest + 1)
+    return now
+
+
 def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
                  ingested_at: dt.datetime | None = None) -> DataFrame:
     """Append every landed file not yet ingested to bronze, with lineage; returns the files taken.
@@ -172,8 +186,8 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     checksum and its row count.  One row per taken file:
     ``table_name, file_name, arrival_day, batch_id, rows``.
     """
-    now = ingested_at or dt.datetime.now(dt.UTC).replace(microsecond=0)
     ledger = read_ledger(spark, lake)
+    now = run_instant(ledger, ingested_at)
     for table, feed in feeds.items():
         content = [c for c in feed.columns if c not in ("file_name", "landed_at")]
         new = feed
@@ -234,11 +248,19 @@ def read_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame |
     return storage.read_published(spark, path)
 
 
+# Landing and bronze bookkeeping that current tables do not keep.
+NOT_CARRIED = ("file_name", "arrival_day", "ingest_day", "_source_file", "order_month")
+
+
 def _incoming(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Valid rows of a batch in the stored layout; columns the spec does not name are kept too."""
     rows = valid_rows(batch, spec)
     if spec.partitioned:
         rows = rows.withColumn("order_month", business_month(spec.partition_time))
-    return rows.select(*silver_columns(spec))
+    cols = silver_columns(spec)
+    extra = [c for c in batch.columns if c not in cols and c not in NOT_CARRIED]
+    return rows.select(*cols[:-1] if spec.partitioned else cols, *extra,
+                       *(["order_month"] if spec.partitioned else []))
 
 
 def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> None:
@@ -262,12 +284,11 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
     quarantine_rejected(spark, lake, batch, spec)
     incoming = _incoming(batch, spec)
     stored = read_silver(spark, lake, spec)
-    cols = silver_columns(spec)
     if not spec.partitioned:
         if incoming.isEmpty():
             return []
-        union = incoming if stored is None else stored.select(*cols).unionByName(incoming)
-        storage.publish(latest_per_key(union, spec.key, spec.version, cols), lake.silver(spec.name))
+        union = incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
+        storage.publish(latest_per_key(union, spec.key, spec.version), lake.silver(spec.name))
         return ["all"]
     months = {r[0] for r in incoming.select("order_month").distinct().collect()}
     if not months:
@@ -280,8 +301,9 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
     months_list = sorted(months)
     union = incoming
     if stored is not None:
-        union = stored.where(F.col("order_month").isin(months_list)).select(*cols).unionByName(incoming)
-    merged = latest_per_key(union, spec.key, spec.version, cols)
+        touched = stored.where(F.col("order_month").isin(months_list))
+        union = touched.unionByName(incoming, allowMissingColumns=True)
+    merged = latest_per_key(union, spec.key, spec.version)
     _write_months(spark, merged, lake.silver(spec.name), months_list)
     return months_list
 
@@ -324,7 +346,7 @@ def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...
         if bronze is None:
             continue
         quarantine_rejected(spark, lake, bronze, spec)
-        cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version, silver_columns(spec))
+        cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version)
         if spec.partitioned:
             laid_out = write_layout(cur, "order_month", spec.key)
             storage.overwrite(laid_out, lake.silver(spec.name), ["order_month"])
@@ -421,7 +443,7 @@ def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     if days is not None:
         wanted = list(days)
         feeds = {t: f.where(F.col("arrival_day").isin(wanted)) for t, f in feeds.items()}
-    now = dt.datetime.now(dt.UTC).replace(microsecond=0)
+    now = run_instant(read_ledger(spark, lake))
     ingest_files(spark, lake, feeds, now)
     ingested = {t: (f, now) for t, f in feeds.items()}
     return merge_pending(spark, lake, tuple(s for s in SPECS if s.name in feeds), ingested)
