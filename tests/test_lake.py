@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import order_feed, order_row
 from compare import rows_of
+from tidemark.operators import files
 from tidemark.operators.current import current_orders
 from tidemark.plans import lake as L
 from tidemark.plans import runs
@@ -151,13 +152,13 @@ def test_compacted_copy_has_fewer_files(spark, sf0001):
     lake = _lake(spark, "t-compact")
     L.ingest_files(spark, lake, {"orders": read_table(spark, sf0001, "order_feed")})
     bronze = L.read_bronze(spark, lake, "orders")
-    runs.compact_table(spark, bronze, lake.bronze("orders"), lake.compacted("orders"), 128 * 1024 * 1024)
-    before, after = _files(spark, lake.bronze("orders")), _files(spark, lake.compacted("orders"))
-    assert len(after) < len(before)
+    counts = runs.compact_table(spark, bronze, lake.bronze("orders"), lake.compacted("orders"), 128 * 1024 * 1024)
+    assert counts["files_after"] < counts["files_before"] == len(_files(spark, lake.bronze("orders")))
     compacted = spark.read.parquet(lake.compacted("orders"))
-    assert compacted.count() == bronze.count()
-    assert (compacted.agg(F.sum("total_cents")).collect()[0][0]
-            == bronze.agg(F.sum("total_cents")).collect()[0][0])
+    check = files.rewrite_check(bronze, compacted, "total_cents").first()
+    assert check["unchanged"] and check["rows_after"] == bronze.count()
+    broken = files.rewrite_check(bronze, compacted.limit(3), "total_cents").first()
+    assert not broken["unchanged"]
 
 
 def test_clustered_copy_skips_row_groups_and_keeps_answers(spark, sf001):

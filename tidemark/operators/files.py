@@ -130,3 +130,22 @@ def file_ledger(feeds: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:
     return both.select("file_name",
                        F.coalesce("feed_table", "ledger_table").alias("table_name"),
                        "rows", "md5", "batch_id", state.alias("state"))
+
+
+def rewrite_check(before: DataFrame, after: DataFrame, control: str | None = None) -> DataFrame:
+    """Row count and control sum of a table before and after a copy or rewrite, in one row.
+
+    ``unchanged`` is true when both figures agree; a rewrite that changes either
+    is wrong.  The two sides are tagged and stacked, so it is one aggregation.
+    """
+    def value():
+        return F.col(control).cast("decimal(38,0)") if control else F.lit(None).cast("decimal(38,0)")
+
+    both = (before.select(F.lit(0).alias("_side"), value().alias("_v"))
+            .unionByName(after.select(F.lit(1).alias("_side"), value().alias("_v"))))
+    out = both.agg(F.count_if(F.col("_side") == 0).alias("rows_before"),
+                   F.count_if(F.col("_side") == 1).alias("rows_after"),
+                   F.sum(F.when(F.col("_side") == 0, F.col("_v"))).cast("bigint").alias("sum_before"),
+                   F.sum(F.when(F.col("_side") == 1, F.col("_v"))).cast("bigint").alias("sum_after"))
+    return out.withColumn("unchanged", (F.col("rows_before") == F.col("rows_after"))
+                          & F.col("sum_before").eqNullSafe(F.col("sum_after")))

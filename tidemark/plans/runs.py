@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import business_month, month_label
-from ..operators import audits, changelog, current, marts, reconcile
+from ..operators import audits, changelog, current, files, marts, reconcile
 from ..sources import storage
 from ..sources.tables import read_table
 from ..spec import CUSTOMERS, ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS, SPECS
@@ -238,7 +238,8 @@ def compact_bronze(spark: SparkSession, root: str, target_file_bytes: int = 128
     """Rewrite bronze's daily files as one set per ingest month in a separate location.
 
     Returns rows and control sum per table and ingest month, read from the
-    compacted copy; they equal the daily layout's.
+    compacted copy; a rewrite check against the daily layout must agree, or
+    the job fails.
     """
     lake = new_lake(spark, "compact")
     L.ingest_files(spark, lake, _feeds(spark, root))
@@ -249,13 +250,16 @@ def compact_bronze(spark: SparkSession, root: str, target_file_bytes: int = 128
             continue
         compact_table(spark, bronze, lake.bronze(spec.name), lake.compacted(spec.name), target_file_bytes)
         compacted = spark.read.parquet(lake.compacted(spec.name))
+        check = files.rewrite_check(bronze, compacted, CONTROL_SUMS.get(spec.name)).first()
+        if not check["unchanged"]:
+            raise RuntimeError(f"compaction of {spec.name} changed its rows: {check.asDict()}")
         part = control_by_month(compacted, spec.name, "ingest_month")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, target: str,
-                  target_file_bytes: int) -> None:
+                  target_file_bytes: int) -> dict[str, int]:
     """Rewrite a day-partitioned table as month partitions of about ``target_file_bytes`` per file.
 
     Rows are range-partitioned by (month, source file, row hash), so a month, or
@@ -268,6 +272,8 @@ def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, targ
     spread = F.xxhash64(*[F.col(c) for c in monthly.columns])
     storage.overwrite(monthly.repartitionByRange(files, "ingest_month", "_source_file", spread), target,
                       ["ingest_month"])
+    return {"files_before": len(storage.list_data_files(spark, source_path)),
+            "files_after": len(storage.list_data_files(spark, target))}
 
 
 def control_by_month(df: DataFrame, table: str, month_col: str) -> DataFrame:
