@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import batch_id, business_month, instant
-from ..operators.current import latest_per_key, valid_rows
+from ..operators.current import latest_per_key, union_by_name, valid_rows
 from ..functions.hashing import row_fingerprint
 from ..operators.files import file_checksums
 from ..sources import storage
@@ -129,11 +129,9 @@ def read_bronze(spark: SparkSession, lake: Lake, table: str,
     threshold = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
     if len(wanted) > threshold:
         return spark.read.parquet(path).where(F.col("ingest_day").isin(wanted))
-    present = bronze_days(spark, lake, table)
-    wanted = [d for d in wanted if d in present]
-    if not wanted:
+    paths = [p for p in (f"{path}/ingest_day={d.isoformat()}" for d in wanted) if storage.exists(spark, p)]
+    if not paths:
         return None
-    paths = [f"{path}/ingest_day={d.isoformat()}" for d in wanted]
     return spark.read.option("basePath", path).parquet(*paths)
 
 
@@ -263,36 +261,53 @@ def _incoming(batch: DataFrame, spec: TableSpec) -> DataFrame:
                        *(["order_month"] if spec.partitioned else []))
 
 
+def _reason(spec: TableSpec) -> F.Column:
+    """Why a row cannot be merged (the first required column it lacks), NULL when it can."""
+    reason = F.lit(None).cast("string")
+    for c in reversed(spec.required):
+        reason = F.when(F.col(c).isNull(), F.lit(f"{c}_null")).otherwise(reason)
+    return reason
+
+
 def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> None:
     """Append rows missing a required column to the table's quarantine, with a reason."""
     if not spec.required:
         return
-    reason = F.lit(None).cast("string")
-    for c in reversed(spec.required):
-        reason = F.when(F.col(c).isNull(), F.lit(f"{c}_null")).otherwise(reason)
-    rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rejected = batch.withColumn("reason", _reason(spec)).where(F.col("reason").isNotNull())
     storage.append(rejected, lake.quarantine(spec.name))
 
 
+def _batch_profile(batch: DataFrame, spec: TableSpec) -> tuple[list[str], int, int]:
+    """Months the valid rows touch, the valid row count and the rejected row count, in one job."""
+    month = business_month(spec.partition_time) if spec.partitioned else F.lit(None).cast("string")
+    rows = (batch.groupBy(_reason(spec).isNull().alias("ok"), month.alias("m"))
+            .agg(F.count(F.lit(1)).alias("n")).collect())
+    months = sorted({r["m"] for r in rows if r["ok"] and r["m"] is not None})
+    valid = sum(r["n"] for r in rows if r["ok"])
+    rejected = sum(r["n"] for r in rows if not r["ok"])
+    return months, valid, rejected
+
+
 def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> list[str]:
     """Upsert one batch of bronze rows into the current table of ``spec``; returns partitions written.
 
     Partitioned tables rewrite only the months the batch touches, found with one
-    small job; an empty batch writes nothing.  Dimensions are replaced whole
-    (reported as ``all``).  Merging the same batch twice changes nothing.
+    small job that also counts rows to quarantine; an empty batch writes
+    nothing.  Dimensions are replaced whole (reported as ``all``).  Merging the
+    same batch twice changes nothing.
     """
-    quarantine_rejected(spark, lake, batch, spec)
+    months_set, valid, rejected = _batch_profile(batch, spec)
+    if rejected:
+        quarantine_rejected(spark, lake, batch, spec)
+    if not valid:
+        return []
     incoming = _incoming(batch, spec)
     stored = read_silver(spark, lake, spec)
     if not spec.partitioned:
-        if incoming.isEmpty():
-            return []
-        union = incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
+        union = incoming if stored is None else union_by_name(stored, incoming)
         storage.publish(latest_per_key(union, spec.key, spec.version), lake.silver(spec.name))
         return ["all"]
-    months = {r[0] for r in incoming.select("order_month").distinct().collect()}
-    if not months:
-        return []
+    months = set(months_set)
     if stored is not None:
         # Months that hold the batch's keys today, in case a key changed month.
         keys = incoming.select(spec.key).distinct()
@@ -301,17 +316,29 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
     months_list = sorted(months)
     union = incoming
     if stored is not None:
-        touched = stored.where(F.col("order_month").isin(months_list))
-        union = touched.unionByName(incoming, allowMissingColumns=True)
+        union = union_by_name(stored.where(F.col("order_month").isin(months_list)), incoming)
     merged = latest_per_key(union, spec.key, spec.version)
     _write_months(spark, merged, lake.silver(spec.name), months_list)
     return months_list
 
 
+# A merge touching at most this many months is rebalanced; a larger one is range-partitioned.
+FEW_MONTHS = 4
+
+
 def _write_months(spark: SparkSession, merged: DataFrame, path: str, months: list[str]) -> None:
-    """Dynamic overwrite of ``months``; a month left without rows is emptied."""
-    storage.replace_partitions(write_layout(merged, "order_month", merged.columns[0]), path,
-                               "order_month", months)
+    """Dynamic overwrite of ``months``; a month left without rows is emptied.
+
+    A merge of a few months is rebalanced by month, so adaptive execution sizes
+    its files from the data and splits a large month, with no sampling job.  A
+    rewrite of many months is range-partitioned on (month, key) over all cores,
+    so each task writes only a few months.
+    """
+    if len(months) <= FEW_MONTHS:
+        laid_out = merged.hint("rebalance", "order_month")
+    else:
+        laid_out = write_layout(merged, "order_month", merged.columns[0])
+    storage.replace_partitions(laid_out, path, "order_month", months)
 
 
 def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
@@ -345,7 +372,8 @@ def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...
         bronze = read_bronze(spark, lake, spec.name)
         if bronze is None:
             continue
-        quarantine_rejected(spark, lake, bronze, spec)
+        if _batch_profile(bronze, spec)[2]:
+            quarantine_rejected(spark, lake, bronze, spec)
         cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version)
         if spec.partitioned:
             laid_out = write_layout(cur, "order_month", spec.key)

@@ -27,10 +27,12 @@ SNAPSHOT_VALUE = "current"
 def lake_location(spark: SparkSession, name: str = "lake") -> str:
     """A fresh folder for one run's lake under the cluster's shared checkpoint folder.
 
-    The folder is ``spark.checkpoint.dir`` (shared storage on a cluster), falling
-    back to the session's warehouse folder; each call gets a new unique subfolder.
+    The folder is ``spark.checkpoint.dir`` (shared storage on a cluster), or the
+    checkpoint folder set on the SparkContext, falling back to the session's
+    warehouse folder; each call gets a new unique subfolder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return f"{base.rstrip('/')}/tidemark-{name}-{uuid.uuid4().hex[:12]}"
 
 
