@@ -26,17 +26,21 @@ def _hash_sum(cols: list[str], seed: int) -> F.Column:
     return F.sum(row_fingerprint(cols, seed).cast("decimal(38,0)"))
 
 
-def file_checksums(rows: DataFrame, file_col: str, content: list[str]) -> DataFrame:
+def file_checksums(rows: DataFrame, file_col: str, content: list[str],
+                   extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Per file: ``rows`` and ``md5``, the MD5 of an order-independent multiset fingerprint.
 
     Two files have the same checksum when they hold the same rows with the same
-    repeat counts, whatever their order.
+    repeat counts, whatever their order.  ``extra`` maps output names to further
+    aggregates computed in the same pass.
     """
+    extra = extra or {}
     return (rows.groupBy(file_col)
             .agg(F.count(F.lit(1)).alias("rows"),
                  _hash_sum(content, 17).alias("_h1"),
-                 _hash_sum(content, 29).alias("_h2"))
-            .select(file_col, "rows",
+                 _hash_sum(content, 29).alias("_h2"),
+                 *[agg.alias(name) for name, agg in extra.items()])
+            .select(file_col, "rows", *extra,
                     F.md5(F.concat_ws(":", F.col("rows").cast("string"), F.col("_h1").cast("string"),
                                       F.col("_h2").cast("string"))).alias("md5")))
 

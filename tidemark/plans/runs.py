@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import business_month, month_label
-from ..operators import audits, changelog, current, files, marts, reconcile
+from ..operators import audits, changelog, current, files, history, marts, reconcile
 from ..sources import storage
 from ..sources.tables import read_table
 from ..spec import CUSTOMERS, ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS, SPECS
@@ -194,9 +194,8 @@ def replace_month_partition(spark: SparkSession, root: str) -> DataFrame:
 
 def order_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct order version once, written partitioned by business month."""
-    from ..operators.history import order_version_history as history
     lake = new_lake(spark, "history")
-    hist = history(_t(spark, root, "order_feed"))
+    hist = history.order_version_history(_t(spark, root, "order_feed"))
     storage.overwrite(L.write_layout(hist, "order_month", "order_id", "updated_at"),
                       f"{lake.root}/history/orders", ["order_month"])
     return spark.read.parquet(f"{lake.root}/history/orders").select(*ORDERS.columns, "order_month")
@@ -343,7 +342,6 @@ def land_daily_drops(spark: SparkSession, root: str) -> DataFrame:
 
 def write_drops(drops: dict[str, DataFrame], lake: L.Lake) -> dict[str, int]:
     """Write each table's rows partitioned by ``arrival_day``; returns row counts per table."""
-    from pyspark.sql import Observation
     counts = {}
     for table, df in drops.items():
         obs = Observation(f"landing_{table}")
