@@ -189,3 +189,15 @@ def test_lake_folders_live_under_the_checkpoint_folder(spark):
     root = runs.new_lake(spark, "t-where").root
     assert root.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert os.path.basename(root).startswith("tidemark-t-where-")
+
+
+def test_fixed_partition_spec_skips_the_key_lookup(spark):
+    import dataclasses
+    lake = _lake(spark, "t-fixed")
+    fixed = dataclasses.replace(ORDERS, fixed_partition=True)
+    L.merge_batch(spark, lake, L.with_lineage(order_feed(spark, [_rows(D1, 1, "pending", 0, 10)]),
+                                              dt.datetime(2024, 1, 2, tzinfo=dt.UTC)), fixed)
+    late = order_feed(spark, [_rows(D1, 1, "shipped", 60, 70, file_suffix="1")])
+    parts = L.merge_batch(spark, lake, L.with_lineage(late, dt.datetime(2024, 1, 3, tzinfo=dt.UTC)), fixed)
+    assert parts == ["2024-01"]
+    assert [r["status"] for r in L.current_table(spark, lake, ORDERS).collect()] == ["shipped"]

@@ -69,22 +69,24 @@ def changelog_completeness(snapshot: DataFrame, order_feed: DataFrame) -> DataFr
 def out_of_order_orders(order_feed: DataFrame) -> DataFrame:
     """Orders with a version that happened earlier but arrived later than another.
 
-    Rows are first reduced to one per (order, event time), holding the earliest
-    and latest arrival of that version; an order qualifies when some version
-    arrived before the latest arrival of an earlier version.
+    Rows are first reduced to one per (order, arrival day), holding the
+    earliest and latest event time that arrived that day.  An order qualifies
+    when some day's earliest event precedes the latest event of an earlier
+    arrival day.  The window then sees at most one row per arrival day of an
+    order, however many rows the order has.
     """
     valid = order_feed.where(F.col("ordered_at").isNotNull())
     last_key = F.struct(F.col("arrival_day"), F.col("landed_at"),
                         (-F.unix_micros("updated_at")).alias("neg_updated"), F.col("status"))
-    per_version = (valid.groupBy("order_id", "updated_at")
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.min("arrival_day").alias("first_arrival"),
-                        F.max("arrival_day").alias("last_arrival"),
-                        F.max(last_key).alias("last")))
-    earlier = Window.partitionBy("order_id").orderBy("updated_at").rowsBetween(
+    per_day = (valid.groupBy("order_id", "arrival_day")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.min("updated_at").alias("first_event"),
+                    F.max("updated_at").alias("last_event"),
+                    F.max(last_key).alias("last")))
+    earlier = Window.partitionBy("order_id").orderBy("arrival_day").rowsBetween(
         Window.unboundedPreceding, -1)
-    flagged = per_version.withColumn(
-        "inverted", F.max("last_arrival").over(earlier) > F.col("first_arrival"))
+    flagged = per_day.withColumn(
+        "inverted", F.max("last_event").over(earlier) > F.col("first_event"))
     return (flagged.groupBy("order_id")
             .agg(F.sum("n").cast("bigint").alias("versions"),
                  F.max(F.col("inverted").cast("int")).alias("_inv"),

@@ -306,7 +306,7 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
         storage.publish(latest_per_key(union, spec.key, spec.version), lake.silver(spec.name))
         return ["all"]
     months = set(months_set)
-    if stored is not None:
+    if stored is not None and not spec.fixed_partition:
         # Months that hold the batch's keys today, in case a key changed month.
         keys = incoming.select(spec.key).distinct()
         held = stored.select(spec.key, "order_month").join(keys, spec.key, "left_semi")

@@ -22,6 +22,10 @@ class TableSpec:
         or ``None`` for an unpartitioned (dimension) table.
     control_sum: money column whose sum checks a copy or rewrite, or ``None``.
     required: columns a row must carry to be merged (others are quarantined).
+    fixed_partition: the partition column never changes for a key.  When set,
+        a merge skips looking up which months hold the batch's keys, so its cost
+        follows the touched months alone; when unset (the safe default), a key
+        whose month changed is moved and its old month rewritten.
     """
 
     name: str
@@ -32,6 +36,7 @@ class TableSpec:
     partition_time: str | None = None
     control_sum: str | None = None
     required: tuple[str, ...] = field(default_factory=tuple)
+    fixed_partition: bool = False
 
     @property
     def partitioned(self) -> bool:
