@@ -271,8 +271,8 @@ def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, targ
     spread = F.xxhash64(*[F.col(c) for c in monthly.columns])
     storage.overwrite(monthly.repartitionByRange(files, "ingest_month", "_source_file", spread), target,
                       ["ingest_month"])
-    return {"files_before": len(storage.list_data_files(spark, source_path)),
-            "files_after": len(storage.list_data_files(spark, target))}
+    return {"files_before": storage.count_data_files(spark, source_path),
+            "files_after": storage.count_data_files(spark, target)}
 
 
 def control_by_month(df: DataFrame, table: str, month_col: str) -> DataFrame:

@@ -92,6 +92,20 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return out
 
 
+def count_data_files(spark: SparkSession, path: str, levels: int = 1) -> int:
+    """Number of Parquet data files in a table with up to ``levels`` partition folders.
+
+    One glob per level, so the count costs a few calls however many files there are.
+    """
+    _, fs = _hadoop_path(spark, path)
+    total = 0
+    for depth in range(levels + 1):
+        pattern = "/".join([path.rstrip("/")] + ["[!_.]*"] * depth + ["[!_.]*.parquet"])
+        found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern))
+        total += len(found) if found is not None else 0
+    return total
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Paths of the Parquet data files under ``path`` (recursive), skipping hidden ones."""
     p, fs = _hadoop_path(spark, path)
