@@ -370,7 +370,7 @@ def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...
         bronze = read_bronze(spark, lake, spec.name)
         if bronze is None:
             continue
-        if _batch_profile(bronze, spec)[2]:
+        if spec.required and _batch_profile(bronze, spec)[2]:
             quarantine_rejected(spark, lake, bronze, spec)
         cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version)
         if spec.partitioned:
