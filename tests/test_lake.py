@@ -201,3 +201,12 @@ def test_fixed_partition_spec_skips_the_key_lookup(spark):
     parts = L.merge_batch(spark, lake, L.with_lineage(late, dt.datetime(2024, 1, 3, tzinfo=dt.UTC)), fixed)
     assert parts == ["2024-01"]
     assert [r["status"] for r in L.current_table(spark, lake, ORDERS).collect()] == ["shipped"]
+
+
+def test_bronze_layout_report_counts_every_row_and_file(spark, sf0001):
+    out = runs.bronze_small_files(spark, sf0001).where(F.col("table_name") == "orders").collect()
+    feed = read_table(spark, sf0001, "order_feed")
+    assert sum(r["rows"] for r in out) == feed.count()
+    days = feed.select("arrival_day").distinct().count()
+    assert sum(r["files"] for r in out) >= days
+    assert all(r["bytes"] > 0 for r in out) and any(r["compact"] for r in out)

@@ -153,3 +153,20 @@ def rewrite_check(before: DataFrame, after: DataFrame, control: str | None = Non
                    F.sum(F.when(F.col("_side") == 1, F.col("_v"))).cast("bigint").alias("sum_after"))
     return out.withColumn("unchanged", (F.col("rows_before") == F.col("rows_after"))
                           & F.col("sum_before").eqNullSafe(F.col("sum_after")))
+
+
+def layout_report(table: DataFrame, month: F.Column, target_file_bytes: int) -> DataFrame:
+    """Per month of a stored table: data files, rows, bytes, and whether compacting would pay.
+
+    Uses the scan's ``_metadata`` columns, so file sizes come from the file
+    listing and only row counts are read.  A month is worth compacting when it
+    has more than one file and its files average under ``target_file_bytes``.
+    """
+    per_file = (table.select(month.alias("month"), F.col("_metadata.file_path").alias("file"),
+                             F.col("_metadata.file_size").alias("size"))
+                .groupBy("month", "file")
+                .agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes")))
+    return (per_file.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows"),
+                 F.sum("bytes").cast("bigint").alias("bytes"))
+            .withColumn("compact", (F.col("files") > 1) & (F.col("bytes") / F.col("files") < target_file_bytes)))

@@ -275,6 +275,26 @@ def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, targ
             "files_after": storage.count_data_files(spark, target)}
 
 
+def bronze_small_files(spark: SparkSession, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Ingest every landed file, then report bronze's layout per table and ingest month.
+
+    One row per table and month: data files, rows, bytes, and ``compact`` when the
+    month's many small daily files are worth rewriting with :func:`compact_table`.
+    """
+    lake = new_lake(spark, "layout")
+    L.ingest_files(spark, lake, _feeds(spark, root))
+    out = None
+    for spec in SPECS:
+        bronze = L.read_bronze(spark, lake, spec.name)
+        if bronze is None:
+            continue
+        part = (files.layout_report(bronze, month_label("ingest_day"), target_file_bytes)
+                .select(F.lit(spec.name).alias("table_name"), F.col("month").alias("ingest_month"),
+                        "files", "rows", "bytes", "compact"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def control_by_month(df: DataFrame, table: str, month_col: str) -> DataFrame:
     col = CONTROL_SUMS.get(table)
     total = F.sum(col).cast("bigint") if col else F.lit(None).cast("bigint")
