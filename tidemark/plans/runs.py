@@ -428,7 +428,6 @@ def sql_over_layers(spark: SparkSession, root: str, query: str = EXAMPLE_LAYER_S
 MERGE_ORDERS_CURRENT_SQL = CURRENT_ORDERS_SQL
 MERGE_LINES_CURRENT_SQL = CURRENT_LINES_SQL
 MERGE_CUSTOMERS_CURRENT_SQL = CURRENT_CUSTOMERS_SQL
-RESUME_INTERRUPTED_RUN_SQL = CURRENT_ORDERS_SQL
 RUN_LAKEHOUSE_SQL = RECONCILE_WITH_SOURCE_SQL
 
 INGEST_BRONZE_SQL = """
