@@ -275,43 +275,52 @@ def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec:
     storage.append(rejected, lake.quarantine(spec.name))
 
 
-def _batch_profile(batch: DataFrame, spec: TableSpec) -> tuple[list[str], int, int]:
-    """Months the valid rows touch, the valid row count and the rejected row count, in one job."""
+def _batch_profile(batch: DataFrame, spec: TableSpec, stored: DataFrame | None = None
+                   ) -> tuple[list[str], int, int, list[str]]:
+    """Months the valid rows touch, valid and rejected row counts, and months holding the batch's keys.
+
+    The last list is looked up in ``stored`` (months that hold the batch's keys
+    today, in case a key changed month).  Both come from one job.
+    """
     month = business_month(spec.partition_time) if spec.partitioned else F.lit(None).cast("string")
-    rows = (batch.groupBy(_reason(spec).isNull().alias("ok"), month.alias("m"))
-            .agg(F.count(F.lit(1)).alias("n")).collect())
-    months = sorted({r["m"] for r in rows if r["ok"] and r["m"] is not None})
-    valid = sum(r["n"] for r in rows if r["ok"])
+    profile = (batch.groupBy(_reason(spec).isNull().alias("ok"), month.alias("m"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("held", F.lit(False)))
+    if stored is not None and spec.partitioned and not spec.fixed_partition:
+        keys = valid_rows(batch, spec).select(spec.key).distinct()
+        held = (stored.select(spec.key, "order_month").join(keys, spec.key, "left_semi")
+                .select(F.lit(True).alias("ok"), F.col("order_month").alias("m")).distinct()
+                .withColumns({"n": F.lit(0).cast("bigint"), "held": F.lit(True)}))
+        profile = profile.unionByName(held)
+    rows = profile.collect()
+    months = sorted({r["m"] for r in rows if r["ok"] and not r["held"] and r["m"] is not None})
+    valid = sum(r["n"] for r in rows if r["ok"] and not r["held"])
     rejected = sum(r["n"] for r in rows if not r["ok"])
-    return months, valid, rejected
+    held_months = sorted({r["m"] for r in rows if r["held"]})
+    return months, valid, rejected, held_months
 
 
 def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> list[str]:
     """Upsert one batch of bronze rows into the current table of ``spec``; returns partitions written.
 
-    Partitioned tables rewrite only the months the batch touches, found with one
-    small job that also counts rows to quarantine; an empty batch writes
-    nothing.  Dimensions are replaced whole (reported as ``all``).  Merging the
-    same batch twice changes nothing.
+    Partitioned tables rewrite only the months the batch touches, plus the
+    months that hold its keys today (should a key's month have changed), all
+    found with one small job that also counts rows to quarantine; an empty
+    batch writes nothing.  Dimensions are replaced whole (reported as
+    ``all``).  Merging the same batch twice changes nothing.
     """
-    months_set, valid, rejected = _batch_profile(batch, spec)
+    stored = read_silver(spark, lake, spec)
+    months_set, valid, rejected, held = _batch_profile(batch, spec, stored)
     if rejected:
         quarantine_rejected(spark, lake, batch, spec)
     if not valid:
         return []
     incoming = _incoming(batch, spec)
-    stored = read_silver(spark, lake, spec)
     if not spec.partitioned:
         union = incoming if stored is None else union_by_name(stored, incoming)
         storage.publish(latest_per_key(union, spec.key, spec.version), lake.silver(spec.name))
         return ["all"]
-    months = set(months_set)
-    if stored is not None and not spec.fixed_partition:
-        # Months that hold the batch's keys today, in case a key changed month.
-        keys = incoming.select(spec.key).distinct()
-        held = stored.select(spec.key, "order_month").join(keys, spec.key, "left_semi")
-        months |= {r[0] for r in held.select("order_month").distinct().collect()}
-    months_list = sorted(months)
+    months_list = sorted(set(months_set) | set(held))
     union = incoming
     if stored is not None:
         union = union_by_name(stored.where(F.col("order_month").isin(months_list)), incoming)
