@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.storage import lake_location
@@ -25,6 +28,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_contain(codes: DataFrame, bits: int = 24) -> Callable[[Column], Column]:
+    """A test for long hashes that is true for all in the only column of ``codes`` and false for most others.
+
+    It is a bitmap of 2**``bits`` bits however many codes there are.  Put before a join with ``codes``, it keeps
+    most rows without a partner from being shuffled; the join decides.
+    """
+    code = F.col(codes.columns[0])
+    words = codes.select(F.shiftright(code.bitwiseAND(F.lit(2**bits - 1)), 6).cast("int").alias("word"),
+                         F.expr(f"shiftleft(1L, cast({codes.columns[0]} & 63 as int))").alias("bit"))
+    bitmap = np.zeros(2**bits // 64, np.int64)
+    for r in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
+        bitmap[r.word] = r.bits
+    shared = codes.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        at = values.to_numpy(np.int64).view(np.uint64)
+        return pd.Series(shared.value[(at & np.uint64(2**bits - 1)) >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0)
+
+    return test
+
+
 def sum_arrays(df: DataFrame, keys: list[str], values: str) -> DataFrame:
     """Element-wise sums of the array column ``values`` per key, as rows (keys, pos, total).
 

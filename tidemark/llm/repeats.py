@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, stored
+from tidemark.llm.common import documents, may_contain, stored
 from tidemark.llm.suffix_tree import covered, window_codes
 
 LEAST = 200
@@ -123,7 +123,8 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1")
     wanted = contents.join(mixed, "anchor").select(
         "at.row", F.struct("anchor", "code", (F.col("k") > GROUP).alias("crowded"), "at.first", "at.last").alias("w"))
-    texts = rows.join(wanted.groupBy("row").agg(F.collect_list("w").alias("wanted")), "row").select("text", "wanted")
+    may_be_wanted = may_contain(wanted.select("row"))
+    texts = rows.where(may_be_wanted(F.col("row"))).join(wanted.groupBy("row").agg(F.collect_list("w").alias("wanted")), "row").select("text", "wanted")
     cut = stored(texts.mapInPandas(_cut, "anchor long, code long, crowded boolean, bytes binary"), "cuts")
 
     met = (cut.where("not crowded").select("anchor", "code", "bytes").repartition("anchor").sortWithinPartitions("anchor")
@@ -155,7 +156,8 @@ def _merged(spans: list) -> list[tuple[int, int]]:
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with ``removed`` (the stretches of bytes taken out) and ``kept_bytes`` (what is left of the text)."""
     df = df.drop("removed", "kept_bytes").withColumn("_row", F.xxhash64(key, text))
-    spans = repeated_spans(df.select(F.col("_row").alias("row"), F.col(text).alias("text")))
+    spans = stored(repeated_spans(df.select(F.col("_row").alias("row"), F.col(text).alias("text"))), "spans")
+    has_spans = may_contain(spans.select("row"))(F.col("_row"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +170,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield batch.assign(removed=removed, kept_bytes=kept)
 
-    joined = df.join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("removed")), "_row", "left").drop("_row")
+    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("removed"))
+    joined = df.where(has_spans).join(spans, "_row", "left").unionByName(
+        df.where(~has_spans).withColumn("removed", F.array().cast(_SPANS))).drop("_row")
     return joined.mapInPandas(cut, T.StructType([*joined.schema.fields, T.StructField("kept_bytes", T.BinaryType())]))
 
 
