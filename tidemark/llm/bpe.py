@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, ragged_take
+from tidemark.llm.common import documents, map_frames, ragged_take
 from tidemark.llm.lexicon import Lexicon, compile_lexicon
 from tidemark.llm.pieces import Pieces, chunks
 
@@ -182,7 +182,7 @@ def frequent_pieces(df: DataFrame, text: str = "text", words: int = LEXICON_WORD
         top = held.most_common(2 * words)
         yield pd.DataFrame({"piece": [p for p, _ in top], "n": [n for _, n in top]})
 
-    return (df.select(F.col(text).alias("text")).mapInPandas(count, "piece string, n long")
+    return (df.select(F.col(text).alias("text")).transform(map_frames, count, "piece string, n long")
             .groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(words))
 
 
@@ -214,7 +214,7 @@ def encode(df: DataFrame, vocabulary_path: str | None = None, text: str = "text"
                 yield part.assign(decoded=[encoder.vocabulary.decode(x) for x in ids]) if decoded else part
 
     added = [T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
-    return df.mapInPandas(run, T.StructType([*df.schema.fields, *added[:1 + decoded]]))
+    return df.transform(map_frames, run, T.StructType([*df.schema.fields, *added[:1 + decoded]]))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.sources.storage import lake_location
 from tidemark.sources.tables import read_table
@@ -28,6 +31,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType | str) -> DataFrame:
+    """``run`` over the batches of each partition, as ``mapInPandas`` does, but integers beside nulls stay exact."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
+
+    def batches(own: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in run(b.to_pandas(integer_object_nulls=True) for b in own):
+            if len(frame):
+                yield pa.RecordBatch.from_pandas(frame, arrow, preserve_index=False)
+
+    return df.mapInArrow(batches, schema)
+
+
 def may_contain(codes: DataFrame, bits: int = 24) -> Callable[[Column], Column]:
     """A test for long hashes that is true for all in the only column of ``codes`` and false for most others.
 

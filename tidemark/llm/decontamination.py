@@ -12,6 +12,9 @@ repeat a key with another text are judged apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +35,16 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.translate(text, _UPPER, _LOWER), F.lit("")), _BETWEEN), "")
 
 
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _shingles(df: DataFrame, size: int, words: str = "words") -> DataFrame:
+    """``df`` with a row for each place ``at`` where a shingle of ``size`` words begins, and its ``code``."""
+    # the outer form keeps Spark from testing the words, and so splitting each text, once more beforehand
+    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    return df.withColumn("at", F.explode_outer(places)).where(F.col("at").isNotNull()).withColumn(
+        "code", F.xxhash64(F.lit(size), *(F.col(words)[F.col("at") + i] for i in range(size))))
 
 
-def _shingles(df: DataFrame, sizes: list[int], words: str = "words") -> DataFrame:
-    """``df`` with a row for each place ``at`` where a shingle of one of the ``sizes`` begins, its ``width`` and its ``code``."""
-    out = None
-    for size in sizes:
-        # the outer form keeps Spark from testing the words, and so splitting each text, once more beforehand
-        places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
-        at = df.withColumn("at", F.explode_outer(places)).where(F.col("at").isNotNull())
-        code = F.xxhash64(F.lit(size), *(F.col(words)[F.col("at") + i] for i in range(size)))
-        one = at.withColumns({"width": F.lit(size), "code": code})
-        out = one if out is None else out.unionByName(one)
-    return out
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def benchmark_windows(items: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
@@ -60,21 +58,26 @@ def benchmark_windows(items: DataFrame, key: str = "item_id", text: str = "text"
 def find_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every occurrence of a benchmark window in ``docs`` (a key struct ``doc`` and ``words``): (doc, start, end, items)."""
     windows = benchmark_windows(items).withColumn("id", F.xxhash64("window")).cache()
-    sizes = sorted({min(SHINGLE, r[0]) for r in windows.select(F.size("window")).distinct().collect()}) or [SHINGLE]
-    # only a window of fewer words than a shingle has a narrower one
-    own = _shingles(windows, sizes, "window").where(F.col("width") == F.least(F.lit(SHINGLE), F.size("window"))).select("id", "window", "items", "at", "code").cache()
-    count = own.count()
-    looked_for = own.select("code").distinct()
-    seen = (_shingles(docs.select("words"), sizes).select("code").join(_bounded(looked_for, count), "code")
-            .groupBy("code").agg(F.count("*").alias("n")))
-    rarest = (own.join(seen, "code").groupBy("id").agg(
-        F.count("*").alias("present"), F.min(F.struct("n", "at", "code", "window", "items")).alias("s"))
-        .select("s.code", F.col("s.at").alias("offset"), "s.window", "s.items"))
-    places = _shingles(docs, sizes).join(_bounded(rarest, count), "code")
+    width = F.least(F.lit(SHINGLE), F.size("window"))  # narrower only where a window has fewer words
+    sizes = sorted(r[0] for r in windows.select(width).distinct().collect()) or [SHINGLE]
+    own = _union(_shingles(windows.where(width == n), n, "window") for n in sizes).cache()
+    few = own.count() <= BROADCAST_ROWS
+    small = F.broadcast if few else lambda df: df
+
+    looked_for = small(own.select("code").distinct())
+    seen = _union(_shingles(docs.select("words"), n).select("code").join(looked_for, "code") for n in sizes)
+    rarest = small(own.join(seen.groupBy("code").agg(F.count("*").alias("n")), "code").groupBy("id").agg(
+        F.min(F.struct("n", "at", "code", "window", "items")).alias("s")).select(
+        "s.code", F.col("s.at").alias("offset"), "s.window", "s.items"))
+
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    return places.where(fits).where(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")).select(
-        "doc", start.alias("start"), (start + F.size("window")).alias("end"), "items")
+    end = start + F.size("window")
+    same = (start >= 0) & (end <= F.size("words")) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
+    if few:  # the words are at hand: no row leaves its task before they are compared
+        places = _union(_shingles(docs, n).join(rarest, "code").where(same).select("doc", "at", "offset", "window", "items") for n in sizes)
+    else:  # only places are shuffled, and those left fetch the words
+        places = _union(_shingles(docs, n).select("doc", "at", "code") for n in sizes).join(rarest, "code").join(docs, "doc").where(same)
+    return places.select("doc", start.alias("start"), end.alias("end"), "items")
 
 
 def measure_overlap(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, stored
+from tidemark.llm.common import documents, map_frames, stored
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5  # share of words in repeated 3-word windows
@@ -65,7 +65,7 @@ def count_rules(df: DataFrame, text: str = "text") -> DataFrame:
             counts = np.array([count_text(t) for t in b[text].fillna("")], np.int64).reshape(-1, len(COUNTS))
             yield b[[f.name for f in kept]].assign(**dict(zip(COUNTS, counts.T)))
 
-    counted = df.mapInPandas(run, T.StructType([*kept, *(T.StructField(c, T.LongType()) for c in COUNTS)]))
+    counted = df.transform(map_frames, run, T.StructType([*kept, *(T.StructField(c, T.LongType()) for c in COUNTS)]))
     return counted.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
         "soft_failed": (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))

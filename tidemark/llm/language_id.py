@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, mix64, sum_arrays
+from tidemark.llm.common import documents, map_frames, mix64, sum_arrays
 from tidemark.llm.pieces import LETTER, char_classes
 
 DIMENSIONS = 1024
@@ -88,10 +88,11 @@ def learn_prototypes(df: DataFrame, text: str = "text", lang: str = "lang", dime
                     total = sums.setdefault(name, np.zeros(dimensions))
                     for i in range(0, len(codes), 8192):
                         total += counts[i:i + 8192] @ trigram_vectors(codes[i:i + 8192], dimensions).astype(np.float32)
-        yield pd.DataFrame({"lang": list(sums), "bundle": [s.tolist() for s in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": [s.tolist() for s in sums.values()]})
 
     sums = (df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-            .mapInPandas(bundle, "lang string, bundle array<double>"))
+            .transform(map_frames, bundle, "lang string, bundle array<double>"))
     prototypes: dict[str, np.ndarray] = {}
     for r in sum_arrays(sums, ["lang"], "bundle").collect():  # languages times dimensions
         prototypes.setdefault(r.lang, np.zeros(dimensions))[r.pos] = r.total
@@ -120,7 +121,7 @@ def identify(df: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text
                 yield part.assign(lang_pred=found, lang_score=np.where(known, score, 0.0).astype(float))
 
     out = T.StructType([*df.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
-    return df.mapInPandas(predict, out)
+    return df.transform(map_frames, predict, out)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:

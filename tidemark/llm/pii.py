@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents
+from tidemark.llm.common import documents, map_frames
 from tidemark.llm.tagger import Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
@@ -223,7 +223,7 @@ def find_personal_data(df: DataFrame, text: str = "text", replace: bool = False)
                     part[text] = [redacted(t, s) if s else t for t, (_, s) in zip(part[text], found)]
                 yield part
 
-    return df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField("base_spans", T.StringType()), T.StructField("spans", T.StringType())]))
+    return df.transform(map_frames, run, T.StructType([*df.schema.fields, T.StructField("base_spans", T.StringType()), T.StructField("spans", T.StringType())]))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, stored, sum_arrays
+from tidemark.llm.common import documents, map_frames, stored, sum_arrays
 from tidemark.llm.language_id import in_fold
 from tidemark.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             yield batch[[f.name for f in kept]].assign(statistics=[statistics(t) for t in batch[text].fillna("")])
 
-    return df.mapInPandas(run, T.StructType([*kept, T.StructField("statistics", T.ArrayType(T.DoubleType()))]))
+    return df.transform(map_frames, run, T.StructType([*kept, T.StructField("statistics", T.ArrayType(T.DoubleType()))]))
 
 
 def _summed(df: DataFrame, rows: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def _summed(df: DataFrame, rows: Callable[[np.ndarray, np.ndarray], np.ndarray],
         yield pd.DataFrame({"sums": [total.tolist()]})
 
     out = np.zeros(size)
-    for r in sum_arrays(df.mapInPandas(run, "sums array<double>"), [], "sums").collect():
+    for r in sum_arrays(df.transform(map_frames, run, "sums array<double>"), [], "sums").collect():
         out[r.pos] = r.total
     return out
 
@@ -150,7 +150,7 @@ def score(df: DataFrame, model: QualityModel) -> DataFrame:
             scores = model.score(np.stack(b["statistics"])) if len(b) else []
             yield b[[f.name for f in kept]].assign(quality_score=scores)
 
-    return df.mapInPandas(run, T.StructType([*kept, T.StructField("quality_score", T.DoubleType())]))
+    return df.transform(map_frames, run, T.StructType([*kept, T.StructField("quality_score", T.DoubleType())]))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, may_contain, stored
+from tidemark.llm.common import documents, map_frames, may_contain, stored
 from tidemark.llm.suffix_tree import covered, window_codes
 
 LEAST = 200
@@ -116,8 +116,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Per ``row`` of (row, text) the stretches of its bytes that lie in repeated windows; they may overlap."""
-    found = stored(rows.where(F.octet_length("text") >= LEAST).mapInPandas(
-        _runs, "anchor long, code long, first long, last long, row long"), "runs")
+    found = stored(rows.where(F.octet_length("text") >= LEAST).transform(map_frames, _runs, "anchor long, code long, first long, last long, row long"), "runs")
     place = F.struct("row", "first", "last")
     contents = stored(found.groupBy("anchor", "code").agg(F.count("*").alias("n"), F.min(place).alias("at")), "contents")
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1")
@@ -125,11 +124,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         "at.row", F.struct("anchor", "code", (F.col("k") > GROUP).alias("crowded"), "at.first", "at.last").alias("w"))
     may_be_wanted = may_contain(wanted.select("row"))
     texts = rows.where(may_be_wanted(F.col("row"))).join(wanted.groupBy("row").agg(F.collect_list("w").alias("wanted")), "row").select("text", "wanted")
-    cut = stored(texts.mapInPandas(_cut, "anchor long, code long, crowded boolean, bytes binary"), "cuts")
+    cut = stored(texts.transform(map_frames, _cut, "anchor long, code long, crowded boolean, bytes binary"), "cuts")
 
     met = (cut.where("not crowded").select("anchor", "code", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-           .mapInPandas(_in_suffix_arrays, f"anchor long, code long, spans {_SPANS}"))
-    windows = cut.where("crowded").mapInPandas(_windows, "anchor long, code long, start long, window long")
+           .transform(map_frames, _in_suffix_arrays, f"anchor long, code long, spans {_SPANS}"))
+    windows = cut.where("crowded").transform(map_frames, _windows, "anchor long, code long, start long, window long")
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     counted = windows.join(again, "window").groupBy("anchor", "code").agg(
         F.collect_list(F.struct("start", (F.col("start") + LEAST).alias("end"))).alias("spans"))
@@ -173,7 +172,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("removed"))
     joined = df.where(has_spans).join(spans, "_row", "left").unionByName(
         df.where(~has_spans).withColumn("removed", F.array().cast(_SPANS))).drop("_row")
-    return joined.mapInPandas(cut, T.StructType([*joined.schema.fields, T.StructField("kept_bytes", T.BinaryType())]))
+    return joined.transform(map_frames, cut, T.StructType([*joined.schema.fields, T.StructField("kept_bytes", T.BinaryType())]))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

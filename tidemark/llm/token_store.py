@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import Encoder, Vocabulary, vocabulary_text
-from tidemark.llm.common import documents
+from tidemark.llm.common import documents, map_frames
 from tidemark.llm.direct_codes import DirectCodes, pack
 from tidemark.sources.storage import lake_location
 
@@ -73,7 +73,7 @@ def write_store(df: DataFrame, path: str, vocabulary_path: str | None = None, en
             yield block()
 
     (df.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInPandas(blocks, BLOCKS).write.option("compression", "zstd").parquet(path))
+     .transform(map_frames, blocks, BLOCKS).write.option("compression", "zstd").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -94,11 +94,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 for key, end in zip(row.doc_ids, row.ends):
                     docs.append((None if pd.isna(key) else int(key), row.start + begin, codes[begin:end].tobytes()))
                     begin = end
-                out = pd.DataFrame(docs, columns=["doc_id", "start", "ids"])
-                yield out.assign(doc_id=out["doc_id"].astype("Int64"))
+                keys, starts, ids = zip(*docs)
+                yield pd.DataFrame({"doc_id": pd.array(keys, "Int64"), "start": starts, "ids": ids})
 
-    return stored.join(starts, ["shard", "block"]).select("start", "doc_ids", "ends", "codes").mapInPandas(
-        read, "doc_id long, start long, ids binary")
+    return stored.join(starts, ["shard", "block"]).select("start", "doc_ids", "ends", "codes").transform(map_frames, read, "doc_id long, start long, ids binary")
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
