@@ -10,6 +10,8 @@ from builders import line_feed, order_feed, order_row, ts
 from tidemark.operators import files, marts
 from tidemark.plans import lake as L
 from tidemark.plans import runs
+from tidemark.functions.hashing import row_fingerprint
+from tidemark.sources import storage
 from tidemark.spec import CUSTOMERS, ORDERS
 
 BASE = dt.datetime(2024, 3, 10, 15, tzinfo=dt.UTC).timestamp()
@@ -65,6 +67,52 @@ def test_new_column_is_kept_and_null_on_older_rows(spark):
     assert stored == {1: None, 2: True}
 
 
+def test_new_column_survives_later_merges_and_a_rebuild(spark):
+    lake = runs.new_lake(spark, "t-widen")
+    jan, feb, mar = (dt.date(2024, m, 5) for m in (1, 2, 3))
+    at = {d: dt.datetime.combine(d, dt.time(12), dt.UTC).timestamp() for d in (jan, feb, mar)}
+
+    def drop(k, day, suffix="0"):
+        return order_feed(spark, [order_row(order_id=k, updated=at[day], ordered=at[day], landed=at[day] + 10, arrival=day,
+                                            file_name=f"orders/arrival_day={day}/{k}-{suffix}.parquet")])
+
+    L.run_days(spark, lake, {"orders": drop(1, jan)})
+    L.run_days(spark, lake, {"orders": drop(2, feb).withColumn("gift", F.lit("yes"))})
+    L.run_days(spark, lake, {"orders": drop(3, feb)})  # rewrites the month that holds the gift
+    L.run_days(spark, lake, {"orders": drop(4, mar)})
+    want = {1: None, 2: "yes", 3: None, 4: None}
+    assert {r["order_id"]: r["gift"] for r in L.read_silver(spark, lake, ORDERS).collect()} == want
+    L.rebuild_current(spark, lake)
+    assert {r["order_id"]: r["gift"] for r in L.read_silver(spark, lake, ORDERS).collect()} == want
+
+
+def test_repeated_merge_adds_no_quarantine_row(spark):
+    lake = runs.new_lake(spark, "t-quarantine")
+    L.ingest_files(spark, lake, {"orders": order_feed(spark, [order_row(order_id=1, ordered=None), order_row(order_id=2)])})
+    for _ in range(2):
+        L.merge_days(spark, lake, None, (ORDERS,))
+    L.rebuild_current(spark, lake)
+    assert spark.read.parquet(lake.quarantine("orders")).count() == 1
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    rows = spark.createDataFrame([(None, "a"), ("a", None)], "x string, y string")
+    assert rows.select(row_fingerprint(["x", "y"])).distinct().count() == 2
+
+
+def test_written_drops_are_counted_once(spark):
+    lake = runs.new_lake(spark, "t-counts")
+    feed = order_feed(spark, [order_row(order_id=k) for k in range(50)])
+    assert runs.write_drops({"orders": feed}, lake) == {"orders": 50}
+
+
+def test_month_without_restated_rows_is_emptied(spark):
+    path = f"{runs.new_lake(spark, 't-empty').root}/table"
+    storage.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "k long, m string"), path, ["m"])
+    storage.replace_partitions(spark.createDataFrame([], "k long, m string"), path, "m", ["a"])
+    assert [r["k"] for r in storage.read_table(spark, path).collect()] == [2]
+
+
 def test_runs_in_the_same_instant_get_distinct_instants(spark):
     lake = runs.new_lake(spark, "t-instant")
     at = dt.datetime(2024, 3, 12, tzinfo=dt.UTC)
@@ -84,7 +132,7 @@ def test_dimension_resend_replaces_only_that_customer(spark):
     resend = customer_feed(spark, [
         (1, ts(BASE), "reseller", "A@X ", None, dt.date(2024, 3, 11), "customers/b.parquet", ts(BASE + 86400))])
     stats = L.run_days(spark, lake, {"customers": resend})
-    assert stats.partitions_written == {"customers": ["all"]}
+    assert stats == {"customers": ["all"]}
     got = {r["customer_id"]: (r["segment"], r["email"]) for r in
            L.current_table(spark, lake, CUSTOMERS).collect()}
     assert got == {1: ("reseller", "A@X "), 2: ("business", "b@x")}

@@ -77,7 +77,7 @@ def test_merge_rewrites_only_touched_months(spark):
     feb_files = _files(spark, f"{lake.silver('orders')}/order_month=2024-02")
     late = order_feed(spark, [_rows(D3, 1, "shipped", 86400, feb + 20, file_suffix="9")])
     stats = L.run_days(spark, lake, {"orders": late})
-    assert stats.partitions_written == {"orders": ["2024-01"]}
+    assert stats == {"orders": ["2024-01"]}
     assert _files(spark, f"{lake.silver('orders')}/order_month=2024-02") == feb_files
     assert _files(spark, f"{lake.silver('orders')}/order_month=2024-01") != jan_files
     cur = {r["order_id"]: r["status"] for r in L.current_table(spark, lake, ORDERS).collect()}
@@ -95,7 +95,7 @@ def test_key_that_changes_month_leaves_no_stale_row(spark):
     L.run_days(spark, lake, {"orders": order_feed(spark, [_rows(D1, 1, "pending", 0, 10)])})
     moved = order_feed(spark, [_rows(D3, 1, "shipped", feb, feb, ordered_s=feb, file_suffix="5")])
     stats = L.run_days(spark, lake, {"orders": moved})
-    assert sorted(stats.partitions_written["orders"]) == ["2024-01", "2024-02"]
+    assert sorted(stats["orders"]) == ["2024-01", "2024-02"]
     rows = L.current_table(spark, lake, ORDERS).collect()
     assert [(r["order_id"], r["order_month"]) for r in rows] == [(1, "2024-02")]
 

@@ -39,10 +39,16 @@ def test_duplicated_order_shows_only_in_revenue(spark):
     src = orders(spark, [row(1), row(2)])
     cur = orders(spark, [row(1), row(2), row(2)])
     out = reconcile_with_source(src, cur).collect()[0]
-    assert (out[0], out[1]) == (0, 0)
+    assert tuple(out) == (0, 0, 100, 300)
     assert reconcile_totals(src, cur).collect()[0]["revenue_diff_cents"] == 100
 
 
 def test_nulls_compare_equal(spark):
     src = orders(spark, [row(1, delivered=None)])
     assert tuple(reconcile_rows(src, src).collect()[0]) == (0, 0)
+
+
+def test_tampered_mart_shows_its_difference(spark):
+    src = orders(spark, [row(1), row(2), row(3, "pending")])
+    mart = spark.createDataFrame([(150,), (57,)], "revenue_cents long")
+    assert tuple(reconcile_with_source(src, src, mart).collect()[0]) == (0, 0, 7, 207)

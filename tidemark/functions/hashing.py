@@ -31,5 +31,6 @@ def keyed_delay(h: Column, rate: float, max_delay: int = 5) -> Column:
 
 
 def row_fingerprint(cols: list[str], seed: int = 42) -> Column:
-    """64-bit hash of a row's values, NULL-aware (xxhash64 over the listed columns)."""
-    return F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
+    """64-bit hash of a row's values; the seed changes it throughout, and a NULL counts where it stands."""
+    parts = [p for c in cols for p in (F.col(c).isNull(), F.col(c))]
+    return F.xxhash64(F.lit(seed), *parts)

@@ -95,16 +95,24 @@ def out_of_order_orders(order_feed: DataFrame) -> DataFrame:
             .select("order_id", "versions", F.col("_last.status").alias("last_arrived_status")))
 
 
+def _feed_fault() -> F.Column:
+    """The first rule that an order version fails, NULL when it passes."""
+    return (F.when(F.col("ordered_at").isNull(), F.lit("ordered_at_null"))
+            .when(~F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False)), F.lit("unknown_status")))
+
+
 def validate_order_feed(order_feed: DataFrame) -> DataFrame:
     """Order versions that cannot be placed or classified, with the first rule each fails.
 
     ``ordered_at_null``: no business month to store it in.  ``unknown_status``:
     status not exactly one of the known statuses (case and spaces matter).
     """
-    reason = (F.when(F.col("ordered_at").isNull(), F.lit("ordered_at_null"))
-              .when(~F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False)),
-                    F.lit("unknown_status")))
-    return (order_feed.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+    return order_feed.withColumn("reason", _feed_fault()).where(F.col("reason").isNotNull())
+
+
+def valid_order_versions(order_feed: DataFrame) -> DataFrame:
+    """The order versions that :func:`validate_order_feed` lets pass."""
+    return order_feed.where(_feed_fault().isNull())
 
 
 def orphan_lines(lines: DataFrame, order_feed: DataFrame) -> DataFrame:

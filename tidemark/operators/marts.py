@@ -134,15 +134,19 @@ GROUP BY ALL
 """
 
 
+def in_month(orders: DataFrame, month: str) -> DataFrame:
+    """Orders of one business month, by the half-open range of ``ordered_at``."""
+    start, end = month_bounds(month)
+    return orders.where((F.col("ordered_at") >= instant(start)) & (F.col("ordered_at") < instant(end)))
+
+
 def period_revenue_by_range(orders: DataFrame, month: str) -> DataFrame:
     """Earning revenue of one business month, read by the half-open ``ordered_at`` range.
 
     The range predicate is pushed into the Parquet scan, where min/max statistics
     of a time-sorted copy skip row groups.
     """
-    start, end = month_bounds(month)
-    in_range = (F.col("ordered_at") >= instant(start)) & (F.col("ordered_at") < instant(end))
-    return (orders.where(in_range)
+    return (in_month(orders, month)
             .agg(earning_sum("total_cents").alias("revenue_cents"))
             .select(F.lit(month).alias("month"), "revenue_cents"))
 

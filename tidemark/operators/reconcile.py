@@ -52,21 +52,29 @@ def reconcile_totals(source: DataFrame, current: DataFrame) -> DataFrame:
     return both.agg((revenue - source_revenue).alias("revenue_diff_cents"), revenue.alias("revenue_cents"))
 
 
-def reconcile_with_source(source: DataFrame, current: DataFrame) -> DataFrame:
+def reconcile_with_source(source: DataFrame, current: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Row-level and revenue reconciliation in one row.
 
-    Rows: distinct four-column tuples on one side only.  Revenue: current earning
-    revenue and its difference from the source's.  Source and current orders
-    each hold one row per order, so one grouped pass answers both.
+    Rows: distinct four-column tuples on one side only.  Revenue: that of the daily mart ``sales``, or of
+    all current earning rows without one, and its difference from the source's.  Every row
+    counts, so an order that is stored twice shows as a difference.
     """
     cols = list(RECONCILED_COLUMNS)
-    sides = _sides(source, current, cols)
-    earning = is_earning()
-    revenue = F.coalesce(F.sum(F.when(F.col("in_right") & earning, F.col("total_cents"))), F.lit(0))
-    source_revenue = F.coalesce(F.sum(F.when(F.col("in_left") & earning, F.col("total_cents"))), F.lit(0))
-    return sides.agg(
-        F.count_if(F.col("in_left") & ~F.col("in_right")).alias("orders_missing_or_different"),
-        F.count_if(F.col("in_right") & ~F.col("in_left")).alias("orders_not_in_source"),
+    earned = F.when(is_earning(), F.col("total_cents")).cast("bigint")
+    nothing = F.lit(None).cast("bigint")
+
+    def side(df: DataFrame, right: bool) -> DataFrame:
+        ours = earned if right and sales is None else nothing
+        return df.select(*cols, F.lit(not right).alias("l"), F.lit(right).alias("r"), ours.alias("ours"), (nothing if right else earned).alias("theirs"))
+
+    tuples = side(source, False).unionByName(side(current, True)).groupBy(*cols).agg(
+        F.bool_or("l").alias("l"), F.bool_or("r").alias("r"), F.sum("ours").alias("ours"), F.sum("theirs").alias("theirs")).drop(*cols)
+    if sales is not None:  # the mart's rows bring revenue and no tuples
+        tuples = tuples.unionByName(sales.select(F.lit(True).alias("l"), F.lit(True).alias("r"), F.col("revenue_cents").alias("ours"), nothing.alias("theirs")))
+    revenue, source_revenue = F.coalesce(F.sum("ours"), F.lit(0)), F.coalesce(F.sum("theirs"), F.lit(0))
+    return tuples.agg(
+        F.count_if(F.col("l") & ~F.col("r")).alias("orders_missing_or_different"),
+        F.count_if(F.col("r") & ~F.col("l")).alias("orders_not_in_source"),
         (revenue - source_revenue).cast("bigint").alias("revenue_diff_cents"),
         revenue.cast("bigint").alias("revenue_cents"))
 

@@ -21,7 +21,7 @@ dynamic partition overwrite.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,19 +70,8 @@ class Lake:
         return f"{self.root}/merged"
 
 
-@dataclass
-class MergeStats:
-    """Partitions written per table (``all`` for an unpartitioned table)."""
-
-    partitions_written: dict[str, list[str]] = field(default_factory=dict)
-
-    @property
-    def total(self) -> int:
-        return sum(len(v) for v in self.partitions_written.values())
-
-    def add(self, other: MergeStats) -> None:
-        for t, parts in other.partitions_written.items():
-            self.partitions_written.setdefault(t, []).extend(parts)
+# What a merge rewrote: per table the business months, or ``all`` for one that is replaced whole.
+Rewritten = dict[str, list[str]]
 
 
 # ---------------------------------------------------------------- ledger
@@ -116,34 +105,24 @@ def read_bronze(spark: SparkSession, lake: Lake, table: str,
                 days: list[dt.date] | None = None) -> DataFrame | None:
     """Bronze rows of ``table``; with ``days``, only those ingest-day partitions.
 
-    A short list of days is read by folder, so only those folders are listed; a
-    long list reads the table with a partition filter, which prunes the same
-    folders without launching a listing job per folder.
+    Only the folders of the wanted days are listed.  Columns that came later read as
+    NULL in the files written before them.
     """
     path = lake.bronze(table)
     if not storage.has_data(spark, path):
         return None
     if days is None:
-        return spark.read.parquet(path)
-    wanted = sorted(set(days))
-    threshold = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
-    if len(wanted) > threshold:
-        return spark.read.parquet(path).where(F.col("ingest_day").isin(wanted))
-    paths = [p for p in (f"{path}/ingest_day={d.isoformat()}" for d in wanted) if storage.exists(spark, p)]
-    if not paths:
-        return None
-    return spark.read.option("basePath", path).parquet(*paths)
+        return storage.read_table(spark, path)
+    there = bronze_days(spark, lake, table).intersection(days)
+    return storage.read_table(spark, path, [f"ingest_day={d.isoformat()}" for d in sorted(there)]) if there else None
 
 
-def write_layout(df: DataFrame, partition_col: str, *spread: F.Column | str) -> DataFrame:
-    """Range-partition rows for a partitioned write over all the session's cores.
+def write_layout(df: DataFrame, partition_col: str) -> DataFrame:
+    """Deal rows out for a partitioned write: each partition value to few tasks, a large one to several.
 
-    Ranges of (partition value, spread columns) are drawn from a sample, so a
-    large partition value spreads over several tasks and each task writes files
-    for only a few partition values.
+    Adaptive execution sizes the tasks from the data that was shuffled, whatever its volume.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, partition_col, *spread)
+    return df.hint("rebalance", partition_col)
 
 
 def with_lineage(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
@@ -205,12 +184,13 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
                 if known is not None:
                     unrecorded = unrecorded.join(known, "file_name", "left_anti")
         rows = with_lineage(new, now)
-        laid_out = write_layout(rows, "ingest_day", "_source_file", row_fingerprint(content))
+        laid_out = write_layout(rows, "ingest_day")
         storage.append(laid_out, lake.bronze(table), ["ingest_day"])
+        storage.widen_schema(rows, lake.bronze(table))
         entries = _ledger_entries(new, table, content, now)
         if unrecorded is not None:
             entries = entries.unionByName(_ledger_entries(unrecorded, table, content, now))
-        storage.append(entries.coalesce(1), lake.ledger)
+        storage.append(entries.hint("rebalance"), lake.ledger)
     return (spark.read.parquet(lake.ledger)
             .where(F.col("ingested_at") == instant(now))
             .select("table_name", "file_name", "arrival_day", "batch_id", "rows"))
@@ -240,7 +220,7 @@ def read_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame |
     if not storage.has_data(spark, path):
         return None
     if spec.partitioned:
-        return spark.read.parquet(path)
+        return storage.read_table(spark, path)
     return storage.read_published(spark, path)
 
 
@@ -268,11 +248,17 @@ def _reason(spec: TableSpec) -> F.Column:
 
 
 def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> None:
-    """Append rows missing a required column to the table's quarantine, with a reason."""
+    """Append rows missing a required column to the table's quarantine, with a reason, unless they are there."""
     if not spec.required:
         return
     rejected = batch.withColumn("reason", _reason(spec)).where(F.col("reason").isNotNull())
-    storage.append(rejected, lake.quarantine(spec.name))
+    path, row = lake.quarantine(spec.name), row_fingerprint(batch.columns)
+    if storage.has_data(spark, path):
+        known = storage.read_table(spark, path)
+        if set(batch.columns) <= set(known.columns):
+            rejected = rejected.withColumn("_row", row).join(known.select(row.alias("_row")).distinct(), "_row", "left_anti").drop("_row")
+    storage.append(rejected, path)
+    storage.widen_schema(rejected, path)
 
 
 def _batch_profile(batch: DataFrame, spec: TableSpec, stored: DataFrame | None = None
@@ -325,31 +311,18 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
     if stored is not None:
         union = union_by_name(stored.where(F.col("order_month").isin(months_list)), incoming)
     merged = latest_per_key(union, spec.key, spec.version)
-    _write_months(spark, merged, lake.silver(spec.name), months_list)
+    _write_months(merged, lake.silver(spec.name), months_list)
     return months_list
 
 
-# A merge touching at most this many months is rebalanced; a larger one is range-partitioned.
-FEW_MONTHS = 4
-
-
-def _write_months(spark: SparkSession, merged: DataFrame, path: str, months: list[str]) -> None:
-    """Dynamic overwrite of ``months``; a month left without rows is emptied.
-
-    A merge of a few months is rebalanced by month, so adaptive execution sizes
-    its files from the data and splits a large month, with no sampling job.  A
-    rewrite of many months is range-partitioned on (month, key) over all cores,
-    so each task writes only a few months.
-    """
-    if len(months) <= FEW_MONTHS:
-        laid_out = merged.hint("rebalance", "order_month")
-    else:
-        laid_out = write_layout(merged, "order_month", merged.columns[0])
-    storage.replace_partitions(laid_out, path, "order_month", months)
+def _write_months(merged: DataFrame, path: str, months: list[str]) -> None:
+    """Dynamic overwrite of ``months``; a month left without rows is emptied."""
+    storage.replace_partitions(write_layout(merged, "order_month"), path, "order_month", months)
+    storage.widen_schema(merged, path)
 
 
 def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
-               specs: tuple[TableSpec, ...] = SPECS) -> MergeStats:
+               specs: tuple[TableSpec, ...] = SPECS) -> Rewritten:
     """Merge bronze's partitions of ``days`` into silver, one write per table.
 
     ``days=None`` merges every bronze day.  Reading the requested days from
@@ -357,24 +330,24 @@ def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
     ingested, makes the step safe to repeat: a rerun after a stop between ingest
     and merge converges to the same current tables.
     """
-    stats = MergeStats()
+    rewritten: Rewritten = {}
     for spec in specs:
         batch = read_bronze(spark, lake, spec.name, days)
         if batch is None:
             continue
         parts = merge_batch(spark, lake, batch, spec)
         if parts:
-            stats.partitions_written[spec.name] = parts
-    return stats
+            rewritten[spec.name] = parts
+    return rewritten
 
 
-def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS) -> MergeStats:
+def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS) -> Rewritten:
     """Recompute every current table from all of bronze, replacing each whole.
 
     Tables without bronze files are skipped.  Months that no longer hold rows do
     not remain, because each partitioned table is overwritten as a whole.
     """
-    stats = MergeStats()
+    rewritten: Rewritten = {}
     for spec in specs:
         bronze = read_bronze(spark, lake, spec.name)
         if bronze is None:
@@ -383,15 +356,15 @@ def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...
             quarantine_rejected(spark, lake, bronze, spec)
         cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version)
         if spec.partitioned:
-            laid_out = write_layout(cur, "order_month", spec.key)
-            storage.overwrite(laid_out, lake.silver(spec.name), ["order_month"])
+            storage.overwrite(write_layout(cur, "order_month"), lake.silver(spec.name), ["order_month"])
+            storage.widen_schema(cur, lake.silver(spec.name))
             months = sorted(r[0] for r in spark.read.parquet(lake.silver(spec.name))
                             .select("order_month").distinct().collect())
-            stats.partitions_written[spec.name] = months
+            rewritten[spec.name] = months
         else:
             storage.publish(cur, lake.silver(spec.name))
-            stats.partitions_written[spec.name] = ["all"]
-    return stats
+            rewritten[spec.name] = ["all"]
+    return rewritten
 
 
 def current_table(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
@@ -423,7 +396,7 @@ def pending_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | No
 
 
 def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS,
-                  ingested: dict[str, tuple[DataFrame, dt.datetime]] | None = None) -> MergeStats:
+                  ingested: dict[str, tuple[DataFrame, dt.datetime]] | None = None) -> Rewritten:
     """Merge every ingested file that is not yet merged, then record it as merged.
 
     The batch is exactly the rows of those files.  ``ingested`` may hand over
@@ -433,7 +406,7 @@ def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...]
     days.  A stop after the merge but before the record only repeats an
     idempotent merge on the next run.
     """
-    stats = MergeStats()
+    rewritten: Rewritten = {}
     ingested = ingested or {}
     for spec in specs:
         pending = pending_files(spark, lake, spec.name)
@@ -459,15 +432,15 @@ def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...]
             batch = batch.unionByName(extra, allowMissingColumns=True)
         parts = merge_batch(spark, lake, batch, spec)
         if parts:
-            stats.partitions_written[spec.name] = parts
+            rewritten[spec.name] = parts
         record = pending.select("file_name", F.lit(spec.name).alias("table_name"),
                                 F.current_timestamp().alias("merged_at"))
-        storage.append(record.coalesce(1), lake.merged)
-    return stats
+        storage.append(record.hint("rebalance"), lake.merged)
+    return rewritten
 
 
 def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
-             days: list[dt.date] | None = None) -> MergeStats:
+             days: list[dt.date] | None = None) -> Rewritten:
     """Ingest the landed files of ``days`` (default: every drop) and merge every file not yet merged.
 
     Many days go through one ingest and one merge per table.  Running it again

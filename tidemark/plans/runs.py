@@ -8,6 +8,7 @@ does its work there, and returns what it reads back from the files it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,13 @@ def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
 def validate_order_feed(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine order versions that cannot be placed or classified, with a reason per row.
 
-    Failing rows are written to the lake's quarantine table and read back.
+    Failing rows are written to the lake's quarantine table and read back; the others are merged into
+    current orders.
     """
     lake = new_lake(spark, "validate")
-    bad = audits.validate_order_feed(_t(spark, root, "order_feed"))
+    feed = _t(spark, root, "order_feed")
+    bad = audits.validate_order_feed(feed)
+    L.merge_batch(spark, lake, L.with_lineage(audits.valid_order_versions(feed), L.run_instant(None)), ORDERS)
     storage.append(bad, lake.quarantine("orders"))
     if not storage.has_data(spark, lake.quarantine("orders")):
         return bad.select("file_name", "order_id", "status", "updated_at", "reason")
@@ -160,6 +164,8 @@ def merge_increments(spark: SparkSession, root: str) -> DataFrame:
     """Base load, then one merge per drop day; per increment day, the months it rewrites."""
     lake, increments = run_increments(spark, root)
     batch = L.read_bronze(spark, lake, "orders", increments)
+    if batch is None:  # no drop in the window
+        return spark.createDataFrame([], "batch_day date, order_month string, rows bigint")
     return (batch.where(F.col("ordered_at").isNotNull())
             .groupBy(F.col("ingest_day").alias("batch_day"), business_month("ordered_at").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("rows")))
@@ -185,10 +191,10 @@ def replace_month_partition(spark: SparkSession, root: str) -> DataFrame:
     feed = _t(spark, root, "order_feed")
     cols = list(ORDER_SNAPSHOT_COLUMNS)
     stored = current.current_orders(feed, cols)
-    storage.overwrite(L.write_layout(stored, "order_month", "order_id"), lake.silver("orders"), ["order_month"])
+    storage.overwrite(L.write_layout(stored, "order_month"), lake.silver("orders"), ["order_month"])
     restated = (current.current_orders(feed.where(F.col("arrival_day") <= F.lit(RESTATED_CUTOFF)), cols)
                 .where(F.col("order_month") == RESTATED_MONTH))
-    storage.overwrite_partitions(restated, lake.silver("orders"), ["order_month"])
+    storage.replace_partitions(restated, lake.silver("orders"), "order_month", [RESTATED_MONTH])
     return spark.read.parquet(lake.silver("orders")).select(*cols, "order_month")
 
 
@@ -196,7 +202,7 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct order version once, written partitioned by business month."""
     lake = new_lake(spark, "history")
     hist = history.order_version_history(_t(spark, root, "order_feed"))
-    storage.overwrite(L.write_layout(hist, "order_month", "order_id", "updated_at"),
+    storage.overwrite(L.write_layout(hist, "order_month"),
                       f"{lake.root}/history/orders", ["order_month"])
     return spark.read.parquet(f"{lake.root}/history/orders").select(*ORDERS.columns, "order_month")
 
@@ -227,7 +233,8 @@ def run_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     lake = new_lake(spark, "run")
     L.run_days(spark, lake, _feeds(spark, root))
     publish_marts(spark, root, lake)
-    return reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS))
+    sales = storage.read_published(spark, lake.gold("daily_sales"))
+    return reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS), sales)
 
 
 # ------------------------------------------------------------------ layout
@@ -247,7 +254,9 @@ def compact_bronze(spark: SparkSession, root: str, target_file_bytes: int = 128
         bronze = L.read_bronze(spark, lake, spec.name)
         if bronze is None:
             continue
-        compact_table(spark, bronze, lake.bronze(spec.name), lake.compacted(spec.name), target_file_bytes)
+        counts = compact_table(spark, bronze, lake.bronze(spec.name), lake.compacted(spec.name), target_file_bytes)
+        if counts["files_after"] > counts["files_before"]:
+            raise RuntimeError(f"compaction of {spec.name} made more files: {counts}")
         compacted = spark.read.parquet(lake.compacted(spec.name))
         check = files.rewrite_check(bronze, compacted, CONTROL_SUMS.get(spec.name)).first()
         if not check["unchanged"]:
@@ -320,7 +329,9 @@ def cluster_orders_by_time(spark: SparkSession, root: str, files: int | None = N
     orders = current.current_orders(_t(spark, root, "order_feed"))
     storage.write_clustered(orders, lake.clustered("orders"), "ordered_at", files, row_group_bytes)
     sorted_copy = spark.read.parquet(lake.clustered("orders"))
-    return (marts.monthly_revenue(sorted_copy).select("month", "orders", "revenue_cents"))
+    months = [r[0] for r in orders.select("order_month").distinct().orderBy("order_month").collect()]
+    parts = [marts.monthly_revenue(marts.in_month(sorted_copy, m)).select("month", "orders", "revenue_cents") for m in months]
+    return reduce(DataFrame.unionByName, parts) if parts else marts.monthly_revenue(sorted_copy).select("month", "orders", "revenue_cents")
 
 
 # ------------------------------------------------------------------ landing
@@ -365,8 +376,7 @@ def write_drops(drops: dict[str, DataFrame], lake: L.Lake) -> dict[str, int]:
     counts = {}
     for table, df in drops.items():
         obs = Observation(f"landing_{table}")
-        laid_out = L.write_layout(df.observe(obs, F.count(F.lit(1)).alias("rows")), "arrival_day",
-                                  df.columns[0])
+        laid_out = L.write_layout(df.observe(obs, F.count(F.lit(1)).alias("rows")), "arrival_day")
         storage.overwrite(laid_out, lake.landing(table), ["arrival_day"])
         counts[table] = int(obs.get.get("rows", 0) or 0)
     return counts

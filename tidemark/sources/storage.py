@@ -11,11 +11,13 @@ code works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Hidden constant partition of whole-table (published) tables: a dynamic
 # overwrite of it replaces the table only when the job commits, so a failed
@@ -143,6 +145,42 @@ def append(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] =
         _writer(df, "append", partition_by).parquet(path)
 
 
+def _schema_path(path: str) -> str:
+    return f"{path.rstrip('/')}-schema"
+
+
+def _known_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """All columns that were ever written to a table, in the order they came."""
+    if not has_data(spark, _schema_path(path)):
+        return None
+    fields: dict[str, T.StructField] = {}
+    for row in spark.read.schema("at timestamp, schema string").parquet(_schema_path(path)).orderBy("at").collect():
+        for f in T.StructType.fromJson(json.loads(row["schema"])):
+            fields.setdefault(f.name, f)
+    return T.StructType(list(fields.values()))
+
+
+def widen_schema(df: DataFrame, path: str) -> None:
+    """Record the columns of ``df`` as columns of the table at ``path``; nothing is written if all are known."""
+    spark = df.sparkSession
+    known = _known_schema(spark, path)
+    if known is None or not set(df.columns) <= set(known.names):
+        one = spark.range(1).select(F.current_timestamp().alias("at"), F.lit(df.schema.json()).alias("schema"))
+        append(one, _schema_path(path))
+
+
+def read_table(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
+    """A table, or only the given partition folders of it, with every column it ever had.
+
+    Files differ in their columns once one is added; those that lack it read as NULL.  Without a record
+    of the columns, the files' own schemas are merged.
+    """
+    known = _known_schema(spark, path)
+    reader = spark.read.option("basePath", path)
+    reader = reader.schema(known) if known is not None else reader.option("mergeSchema", True)
+    return reader.parquet(*[f"{path}/{f}" for f in folders] if folders else [path])
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
     """Replace a whole table.  ``df`` must not read ``path`` itself."""
     with _write_conf(df.sparkSession):

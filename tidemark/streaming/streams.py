@@ -63,7 +63,7 @@ def ingest_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFra
 def _ingest_and_merge(spark: SparkSession, lake: L.Lake, spec: TableSpec, batch: DataFrame) -> list[str]:
     """Ingest a micro-batch to bronze and merge the files it added into silver; returns months written."""
     stats = L.run_days(spark, lake, {spec.name: batch})
-    return stats.partitions_written.get(spec.name, [])
+    return stats.get(spec.name, [])
 
 
 def merge_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFrame, checkpoint: str,
