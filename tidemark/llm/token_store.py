@@ -27,6 +27,7 @@ from tidemark.sources.storage import lake_location
 
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
+HELD_PIECES = 300_000
 BLOCKS = "shard int, block int, tokens long, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -39,8 +40,14 @@ def library_merge(vocabulary: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    held: dict[str, list[int]] = {}  # pieces of earlier chunks come up again
+
     def merge(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if len(held) > HELD_PIECES:
+            held.clear()
+        new = [w for w in words if w not in held]
+        held.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        ids = [held[w] for w in words]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids])
 
     return merge
