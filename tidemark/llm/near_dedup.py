@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, mix64, stored
+from tidemark.llm.common import documents, map_frames, may_contain, mix64, stored
 from tidemark.llm.components import components
 from tidemark.llm.pieces import powers
 
@@ -169,18 +169,18 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     """Per row of ``df``: its key, n_shingles, component_id (the smallest key of its group) and code (equal for equal sets)."""
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema["key"].dataType
-    sketched = stored(docs.mapInPandas(_sketched, T.StructType([
+    sketched = stored(docs.transform(map_frames, _sketched, T.StructType([
         T.StructField("key", kind), T.StructField("n_shingles", T.LongType()), T.StructField("code", T.LongType()),
         T.StructField("sketch", T.BinaryType())])), "sketches")
     sets = stored(sketched.where("code is not null").groupBy("code").agg(
         F.min(F.struct("key")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .select("code", F.col("least.key").alias("key"), "n_shingles", "sketch"), "sets")
 
-    bands = sets.select("code", "sketch").mapInPandas(_bands, "band long, code long")
+    bands = sets.select("code", "sketch").transform(map_frames, _bands, "band long, code long")
     hubs = bands.groupBy("band").agg(F.min("code").alias("hub"), F.max("code").alias("last")).where("hub < last").select("band", "hub")
     pairs = bands.join(hubs, "band").where("code != hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
     of = sets.select("code", "sketch")
-    loose = (pairs.join(of.toDF("a", "sa"), "a").join(of.toDF("b", "sb"), "b").mapInPandas(_alike, "a long, b long"))
+    loose = (pairs.join(of.toDF("a", "sa"), "a").join(of.toDF("b", "sb"), "b").transform(map_frames, _alike, "a long, b long"))
     clusters = components(loose)
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("code", "cluster")
 
@@ -192,7 +192,8 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     placed = known.join(blocks, "cluster").withColumn("own", own).withColumn("other", other).where(
         "blocks = 1 or own != other or blocks < 1").select(
         "key", "code", "cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    texts = docs.where("text is not null").join(placed, docs["key"].eqNullSafe(placed["key"])).select("code", "cluster", "x", "y", "text")
+    may_be_placed = may_contain(placed.select(F.xxhash64("key").alias("code")))
+    texts = docs.where("text is not null").where(may_be_placed(F.xxhash64("key"))).join(placed, docs["key"].eqNullSafe(placed["key"])).select("code", "cluster", "x", "y", "text")
     links = texts.groupBy("cluster", "x", "y").applyInPandas(_block_links, "a long, b long")
     groups = components(links)
 
