@@ -23,8 +23,7 @@ from ..operators.reference_sql import (CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL,
                                        CURRENT_ORDERS_SQL, business_day_sql, business_month_sql,
                                        daily_sales_sql)
 from ..operators.marts import CATEGORY_MONTHLY_SQL
-from .reports import (LATE_ARRIVAL_SAMPLE_SQL, ORDER_VERSIONS_FROM_SNAPSHOT_SQL,
-                      RECONCILE_WITH_SOURCE_SQL)
+from .reports import RECONCILE_WITH_SOURCE_SQL
 
 # Base load takes drops before this day; each later day up to the last is one increment.
 INCREMENT_START = dt.date(2025, 6, 1)
@@ -505,18 +504,3 @@ SELECT order_month AS month, count(*)::BIGINT AS orders,
        coalesce(sum(total_cents) FILTER (WHERE status IN ('shipped', 'delivered')), 0)::BIGINT AS revenue_cents
 FROM ({CURRENT_ORDERS_SQL}) GROUP BY ALL
 """
-
-LAND_DAILY_DROPS_SQL = f"""
-WITH v AS (SELECT v.order_id, v.status, v.updated_at, s.delay_days
-           FROM ({ORDER_VERSIONS_FROM_SNAPSHOT_SQL}) v JOIN ({LATE_ARRIVAL_SAMPLE_SQL}) s USING (order_id, status)),
-first_day AS (SELECT min({business_day_sql('signup_at')}) AS d FROM shop_customers)
-SELECT 'orders' AS table_name, order_id AS record_id, status, updated_at,
-       {business_day_sql('updated_at')} + delay_days AS arrival_day FROM v
-UNION ALL
-SELECT 'order_items', l.order_item_id, NULL, NULL::TIMESTAMPTZ, {business_day_sql('o.ordered_at')}
-FROM shop_order_lines l JOIN shop_orders o USING (order_id)
-UNION ALL
-SELECT 'customers', customer_id, NULL, NULL, {business_day_sql('signup_at')} FROM shop_customers
-UNION ALL
-SELECT 'products', product_id, NULL, NULL, (SELECT d FROM first_day) FROM shop_products
-"""
