@@ -17,8 +17,13 @@ TIE_SENSITIVE = {"category_monthly", "top_category_months", "orphan_lines", "ord
                  "reconcile_rows", "reconcile_with_source", "table_diff", "unknown_products"}
 
 
+# Compared with hand-built orders in test_changelog.py.
+TESTED_BY_HAND = {"order_versions_from_snapshot", "late_arrival_sample", "changelog_completeness"}
+
+
 def test_every_report_has_sql():
-    assert len(REPORTS) >= 35
+    assert len(REPORTS) >= 34 and not TESTED_BY_HAND & set(REPORTS)
+    assert all(callable(getattr(reports, name)) for name in TESTED_BY_HAND)
 
 
 @pytest.mark.parametrize("name", REPORTS)

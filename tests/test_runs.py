@@ -14,7 +14,7 @@ JOBS = sorted(name[:-4].lower() for name in dir(runs)
 
 def test_every_writing_job_has_sql():
     assert {"ingest_bronze", "merge_orders_current", "rebuild_current", "run_lakehouse",
-            "compact_bronze", "land_daily_drops"} <= set(JOBS)
+            "compact_bronze"} <= set(JOBS)  # land_daily_drops: see test_changelog.py
 
 
 @pytest.mark.parametrize("name", JOBS)
