@@ -31,7 +31,7 @@ from ..operators.current import latest_per_key, union_by_name, valid_rows
 from ..functions.hashing import row_fingerprint
 from ..operators.files import file_checksums
 from ..sources import storage
-from ..spec import SPECS, TableSpec
+from ..spec import LAKE_SPECS, SPECS, TableSpec
 
 
 @dataclass(frozen=True)
@@ -125,10 +125,21 @@ def write_layout(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
+def read_landing(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """The drops written under the lake's landing folder as a feed: a file is known by its path."""
+    landed = spark.read.option("mergeSchema", True).parquet(lake.landing(table))
+    return landed.withColumns({"file_name": F.col("_metadata.file_path"),
+                               "landed_at": F.col("_metadata.file_modification_time")})
+
+
+def with_source(rows: DataFrame) -> DataFrame:
+    """Landed rows with ``_source_file``: the path a stream read them from, or else their ``file_name``."""
+    return rows if "_source_file" in rows.columns else rows.withColumn("_source_file", F.col("file_name"))
+
+
 def with_lineage(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
     """Landed rows as bronze stores them: source file, batch id, ingest instant and ingest day."""
-    return rows.withColumns({
-        "_source_file": F.col("file_name"),
+    return with_source(rows).withColumns({
         "_batch_id": batch_id("arrival_day"),
         "_ingested_at": instant(ingested_at),
         "ingest_day": F.col("arrival_day"),
@@ -156,50 +167,57 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     ``feeds`` maps a table name (``orders``, ``order_items``, ``customers``) to its
     landed rows, each carrying ``file_name``, ``arrival_day`` and ``landed_at``.
     A file is skipped when the ledger lists it, whatever its content, so a rerun
-    adds nothing and a file that lands later in an old drop is taken alone.  The
-    bronze partitions of the candidate files' days are checked too, so a run
-    that stopped after writing bronze but before recording its files does not
-    take them twice.  Each taken file is recorded in the ledger with a content
-    checksum and its row count.  One row per taken file:
+    adds nothing and a file that lands later in an old drop is taken alone.  A
+    file counts as taken once the ledger lists it.  Rows that a stopped run left in
+    bronze without recording their file may be only part of it: they are removed,
+    and the file is taken whole.  Each taken file is recorded in the ledger with a
+    content checksum and its row count.  One row per taken file:
     ``table_name, file_name, arrival_day, batch_id, rows``.
     """
     ledger = read_ledger(spark, lake)
     now = run_instant(ledger, ingested_at)
     for table, feed in feeds.items():
-        content = [c for c in feed.columns if c not in ("file_name", "landed_at")]
-        new = feed
+        content = [c for c in feed.columns if c not in ("file_name", "landed_at", "_source_file")]
+        new = with_source(feed)
         known = None
         if ledger is not None:
-            known = ledger.where(F.col("table_name") == table).select("file_name").distinct()
-            new = new.join(known, "file_name", "left_anti")
-        unrecorded = None
+            known = ledger.where(F.col("table_name") == table).select(F.col("file_name").alias("_source_file")).distinct()
+            new = new.join(known, "_source_file", "left_anti")
         if storage.has_data(spark, lake.bronze(table)):
             days = [r[0] for r in new.select("arrival_day").distinct().collect()]
-            written = read_bronze(spark, lake, table, days)
-            if written is not None:
-                done = written.select(F.col("_source_file").alias("file_name")).distinct()
-                new = new.join(done, "file_name", "left_anti")
-                # Files a stopped run wrote to bronze but never recorded: record them now.
-                unrecorded = written.withColumn("file_name", F.col("_source_file"))
-                if known is not None:
-                    unrecorded = unrecorded.join(known, "file_name", "left_anti")
+            remove_unrecorded(spark, lake, table, days, known)
         rows = with_lineage(new, now)
-        laid_out = write_layout(rows, "ingest_day")
-        storage.append(laid_out, lake.bronze(table), ["ingest_day"])
+        storage.append(write_layout(rows, "ingest_day"), lake.bronze(table), ["ingest_day"])
         storage.widen_schema(rows, lake.bronze(table))
-        entries = _ledger_entries(new, table, content, now)
-        if unrecorded is not None:
-            entries = entries.unionByName(_ledger_entries(unrecorded, table, content, now))
-        storage.append(entries.hint("rebalance"), lake.ledger)
+        storage.append(_ledger_entries(new, table, content, now).hint("rebalance"), lake.ledger)
     return (spark.read.parquet(lake.ledger)
             .where(F.col("ingested_at") == instant(now))
             .select("table_name", "file_name", "arrival_day", "batch_id", "rows"))
 
 
+def remove_unrecorded(spark: SparkSession, lake: Lake, table: str, days: list[dt.date],
+                      recorded: DataFrame | None) -> None:
+    """Remove from bronze's ``days`` the rows whose ``_source_file`` is not in ``recorded``.
+
+    Only the days that hold such rows are rewritten.
+    """
+    written = read_bronze(spark, lake, table, days)
+    if written is None:
+        return
+    if recorded is None:
+        recorded = written.select("_source_file").limit(0)
+    stray = written.select("_source_file", "ingest_day").distinct().join(recorded, "_source_file", "left_anti")
+    touched = [r[0] for r in stray.select("ingest_day").distinct().collect()]
+    if touched:
+        kept = read_bronze(spark, lake, table, touched).join(recorded, "_source_file", "left_semi")
+        kept = kept.select(*[c for c in kept.columns if c != "ingest_day"], "ingest_day")
+        storage.replace_partitions(write_layout(kept, "ingest_day"), lake.bronze(table), "ingest_day", touched)
+
+
 def _ledger_entries(rows: DataFrame, table: str, content: list[str], now: dt.datetime) -> DataFrame:
     """One ledger row per file of ``rows``: checksum, row count, batch and first arrival day."""
-    taken = file_checksums(rows, "file_name", content, {"arrival_day": F.min("arrival_day")})
-    return taken.select("file_name", F.lit(table).alias("table_name"), "md5",
+    taken = file_checksums(rows, "_source_file", content, {"arrival_day": F.min("arrival_day")})
+    return taken.select(F.col("_source_file").alias("file_name"), F.lit(table).alias("table_name"), "md5",
                         batch_id("arrival_day").alias("batch_id"),
                         instant(now).alias("ingested_at"), "arrival_day", "rows")
 
@@ -381,8 +399,6 @@ def feeds_by_table(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {s.name: tables[s.feed] for s in SPECS if s.feed in tables}
 
 
-
-
 def pending_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | None:
     """Files the ledger lists for ``table`` that no merge has recorded yet."""
     ledger = read_ledger(spark, lake)
@@ -418,7 +434,8 @@ def merge_pending(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...]
             rows, now = ingested[spec.name]
             this_run = read_ledger(spark, lake).where(
                 (F.col("table_name") == spec.name) & (F.col("ingested_at") == instant(now))).select("file_name")
-            parts_of_batch.append(with_lineage(rows.join(this_run, "file_name", "left_semi"), now))
+            mine = with_source(rows).join(this_run.toDF("_source_file"), "_source_file", "left_semi")
+            parts_of_batch.append(with_lineage(mine, now))
             older = pending.join(this_run, "file_name", "left_anti")
         days = [r[0] for r in older.select("arrival_day").distinct().collect() if r[0] is not None]
         bronze = read_bronze(spark, lake, spec.name, days) if days else None
@@ -454,4 +471,4 @@ def run_days(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     now = run_instant(read_ledger(spark, lake))
     ingest_files(spark, lake, feeds, now)
     ingested = {t: (f, now) for t, f in feeds.items()}
-    return merge_pending(spark, lake, tuple(s for s in SPECS if s.name in feeds), ingested)
+    return merge_pending(spark, lake, tuple(s for s in LAKE_SPECS if s.name in feeds), ingested)

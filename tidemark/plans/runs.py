@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import business_month, month_label
+from ..functions.calendar import business_day, business_month, month_label
 from ..operators import audits, changelog, current, files, history, marts, reconcile
 from ..sources import storage
 from ..sources.tables import read_table
-from ..spec import CUSTOMERS, ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS, SPECS
+from ..spec import CUSTOMERS, LAKE_SPECS, ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS, SPECS
 from . import lake as L
 from ..operators.reference_sql import (CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL,
                                        CURRENT_ORDERS_SQL, business_day_sql, business_month_sql,
@@ -336,6 +336,19 @@ def cluster_orders_by_time(spark: SparkSession, root: str, files: int | None = N
 # ------------------------------------------------------------------ landing
 
 
+def daily_drops(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The rows of the four snapshots as a change feed, each stamped with the day it arrives."""
+    orders, customers = _t(spark, root, "shop_orders"), _t(spark, root, "shop_customers")
+    first_day = customers.agg(F.min(business_day("signup_at"))).scalar()
+    return {
+        "orders": changelog.versions_arrival(changelog.order_versions(orders)).drop("delay_days")
+        .withColumn("promo_code", F.lit(None).cast("string")),
+        "order_items": changelog.lines_with_order_time(_t(spark, root, "shop_order_lines"), orders),
+        "customers": customers.withColumn("arrival_day", business_day("signup_at")),
+        "products": _t(spark, root, "shop_products").withColumn("arrival_day", first_day),
+    }
+
+
 def land_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     """Turn the four snapshots into daily landing drops, each row stamped with its arrival day.
 
@@ -343,19 +356,7 @@ def land_daily_drops(spark: SparkSession, root: str) -> DataFrame:
     read back as table_name, record_id, status, updated_at, arrival_day.
     """
     lake = new_lake(spark, "landing")
-    orders = _t(spark, root, "shop_orders")
-    drops = {
-        "orders": changelog.versions_arrival(changelog.order_versions(orders)).drop("delay_days"),
-        "order_items": changelog.lines_with_order_time(_t(spark, root, "shop_order_lines"), orders),
-    }
-    dims = changelog.dimension_arrival_days(_t(spark, root, "shop_customers"), _t(spark, root, "shop_products"))
-    customers = _t(spark, root, "shop_customers")
-    drops["customers"] = customers.join(
-        dims.where(F.col("table_name") == "customers")
-        .select(F.col("record_id").alias("customer_id"), "arrival_day"), "customer_id")
-    drops["products"] = _t(spark, root, "shop_products").join(
-        dims.where(F.col("table_name") == "products")
-        .select(F.col("record_id").alias("product_id"), "arrival_day"), "product_id")
+    drops = daily_drops(spark, root)
     keys = {"orders": "order_id", "order_items": "order_item_id", "customers": "customer_id",
             "products": "product_id"}
     write_drops(drops, lake)
@@ -381,28 +382,35 @@ def write_drops(drops: dict[str, DataFrame], lake: L.Lake) -> dict[str, int]:
     return counts
 
 
+def run_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job from final-state snapshots: daily drops, bronze, current tables, marts, reconciliation."""
+    lake = new_lake(spark, "snapshots")
+    drops = daily_drops(spark, root)
+    write_drops(drops, lake)
+    L.run_days(spark, lake, {table: L.read_landing(spark, lake, table) for table in drops})
+    publish_marts(spark, root, lake)
+    sales = storage.read_published(spark, lake.gold("daily_sales"))
+    return reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS), sales)
+
+
 # ------------------------------------------------------------------ ad hoc SQL
 
 
-def register_views(spark: SparkSession, lake: L.Lake, products: DataFrame | None = None) -> list[str]:
+def register_views(spark: SparkSession, lake: L.Lake) -> list[str]:
     """Register the lake's current tables as ``silver.*`` and published marts as ``gold.*`` views."""
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql("CREATE DATABASE IF NOT EXISTS gold")
     names = []
-    for spec in SPECS:
+    for spec in LAKE_SPECS:
         path = lake.silver(spec.name)
         if not storage.has_data(spark, path):
             continue
         src = path if spec.partitioned else f"{path}/{storage.SNAPSHOT_PARTITION}={storage.SNAPSHOT_VALUE}"
         spark.sql(f"CREATE OR REPLACE VIEW silver.{spec.name} AS SELECT * FROM parquet.`{src}`")
         names.append(f"silver.{spec.name}")
-    if products is not None:
-        products.createOrReplaceTempView("_tidemark_products")
-        names.append("_tidemark_products")
-    for mart in ("daily_sales", "category_monthly"):
-        path = lake.gold(mart)
-        if storage.has_data(spark, path):
-            src = f"{path}/{storage.SNAPSHOT_PARTITION}={storage.SNAPSHOT_VALUE}"
+    for mart in storage.folders(spark, f"{lake.root}/gold"):
+        src = f"{lake.gold(mart)}/{storage.SNAPSHOT_PARTITION}={storage.SNAPSHOT_VALUE}"
+        if storage.exists(spark, src):
             spark.sql(f"CREATE OR REPLACE VIEW gold.{mart} AS SELECT * FROM parquet.`{src}`")
             names.append(f"gold.{mart}")
     return names
@@ -425,7 +433,8 @@ GROUP BY ALL
 def sql_over_layers(spark: SparkSession, root: str, query: str = EXAMPLE_LAYER_SQL) -> DataFrame:
     """Build the lake, register its layers as views and answer ``query`` with Spark SQL."""
     lake = new_lake(spark, "sql")
-    L.run_days(spark, lake, _feeds(spark, root))
+    write_drops({"products": daily_drops(spark, root)["products"]}, lake)
+    L.run_days(spark, lake, _feeds(spark, root) | {"products": L.read_landing(spark, lake, "products")})
     publish_marts(spark, root, lake)
     register_views(spark, lake)
     return spark.sql(query)

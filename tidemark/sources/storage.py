@@ -94,6 +94,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return out
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, in order."""
+    p, fs = _hadoop_path(spark, path)
+    found = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+    return sorted(n for n in found if not n.startswith(("_", ".")))
+
+
 def count_data_files(spark: SparkSession, path: str, levels: int = 1) -> int:
     """Number of Parquet data files in a table with up to ``levels`` partition folders.
 

@@ -83,9 +83,19 @@ CUSTOMERS = TableSpec(
     columns=("customer_id", "signup_at", "segment", "email", "city"),
 )
 
-# Every kept-current entity, in processing order.
+PRODUCTS = TableSpec(
+    name="products",
+    feed="product_feed",
+    key="product_id",
+    version=("landed_at",),
+    columns=("product_id", "sku", "product_name", "category", "list_price_cents", "created_at"),
+)
+
+# The entities that the shop's feeds keep current, in processing order.
 SPECS = (ORDERS, ORDER_ITEMS, CUSTOMERS)
-SPEC_BY_NAME = {s.name: s for s in SPECS}
+# With the catalog, which comes as drops made from its snapshot.
+LAKE_SPECS = (*SPECS, PRODUCTS)
+SPEC_BY_NAME = {s.name: s for s in LAKE_SPECS}
 
 # Lineage columns that landing and bronze add to each row.
 LANDING_COLUMNS = ("arrival_day", "file_name", "landed_at")

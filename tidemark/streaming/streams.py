@@ -2,9 +2,9 @@
 
 Each feed is read as a file stream with an explicit schema; the stream's
 checkpoint records which files were processed, so a stopped and restarted query
-neither loses nor repeats a file.  Every micro-batch goes through
-``foreachBatch`` into the same idempotent steps the batch jobs use: the ingest
-skips files that bronze or the ledger already hold, and a merge is a
+neither loses nor repeats a file.  A file is known by its path.  Every micro-batch goes
+through ``foreachBatch`` into the same idempotent steps the batch jobs use: the ingest
+skips files that the ledger already lists, and a merge is a
 latest-version-wins upsert, so a micro-batch replayed after a failure changes
 nothing.  There is no watermark: a version however late still rewrites the
 month it belongs to, because the current table itself is the state.
@@ -12,7 +12,7 @@ month it belongs to, because the current table itself is the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return reader.parquet(landing).select("*", F.col("_metadata.file_path").alias("_source_file"))
 
 
 def landing_schema(spark: SparkSession, landing: str) -> StructType:
@@ -83,37 +83,43 @@ def merge_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFram
     _run(_start(stream, checkpoint, handle, f"merge_{table}"))
 
 
+def _restate(spark: SparkSession, lake: L.Lake, mart: str, fresh: DataFrame, month: Column, months: list[str]) -> None:
+    """Publish ``fresh`` in place of the mart's rows of ``months``, in the layout of every published mart."""
+    path = lake.gold(mart)
+    if storage.has_data(spark, path):
+        fresh = storage.read_published(spark, path).where(~month.isin(months)).unionByName(fresh)
+    storage.publish(fresh, path)
+
+
 def refresh_daily_sales(spark: SparkSession, lake: L.Lake, months: list[str]) -> None:
     """Recompute the daily sales mart for the business months just rewritten in silver orders.
 
-    The mart is stored by month, so only those months are replaced and past
-    days are restated when a late version lands.
+    Other months keep their rows; past days are restated when a late version lands.
     """
     orders = L.current_table(spark, lake, ORDERS).where(F.col("order_month").isin(months))
-    mart = marts.daily_sales(orders).withColumn("month", F.date_format("day", "yyyy-MM"))
-    storage.replace_partitions(mart, lake.gold("daily_sales"), "month", months)
+    _restate(spark, lake, "daily_sales", marts.daily_sales(orders), F.date_format("day", "yyyy-MM"), months)
 
 
 def refresh_category_monthly(spark: SparkSession, lake: L.Lake, products: DataFrame,
                              months: list[str]) -> None:
-    """Recompute the category mart for rewritten months from current orders and lines.
+    """Recompute the category mart after ``months`` of current orders or lines were rewritten.
 
-    Lines are stored by their order's business month (they carry the order's
-    ``ordered_at``), so a month's orders and lines are read from the same two
-    partitions.
+    A line counts in the month of its order, which may not be the month the line is stored in.  So the
+    months of the orders behind rewritten lines are restated too, and lines are found by their order.
     """
     if not (storage.has_data(spark, lake.silver("orders"))
             and storage.has_data(spark, lake.silver("order_items"))):
         return
-    orders = L.current_table(spark, lake, ORDERS).where(F.col("order_month").isin(months))
-    lines = L.current_table(spark, lake, ORDER_ITEMS).where(F.col("order_month").isin(months))
-    mart = marts.category_monthly(orders, lines, products)
-    storage.replace_partitions(mart, lake.gold("category_monthly"), "month", months)
+    orders, lines = L.current_table(spark, lake, ORDERS), L.current_table(spark, lake, ORDER_ITEMS)
+    behind = orders.join(lines.where(F.col("order_month").isin(months)).select("order_id"), "order_id", "left_semi")
+    restated = sorted({*months, *(r[0] for r in behind.select("order_month").distinct().collect())})
+    mart = marts.category_monthly(orders.where(F.col("order_month").isin(restated)), lines, products)
+    _restate(spark, lake, "category_monthly", mart, F.col("month"), restated)
 
 
 def read_monthly_mart(spark: SparkSession, lake: L.Lake, mart: str) -> DataFrame:
     """A mart kept by :func:`refresh_daily_sales` or :func:`refresh_category_monthly`."""
-    return spark.read.parquet(lake.gold(mart))
+    return storage.read_published(spark, lake.gold(mart))
 
 
 def late_monitor(stream: DataFrame, sink, checkpoint: str) -> None:
@@ -130,5 +136,3 @@ def late_monitor(stream: DataFrame, sink, checkpoint: str) -> None:
          .foreachBatch(lambda df, epoch: sink(df))
          .start())
     _run(q)
-
-
