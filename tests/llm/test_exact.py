@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from corpus_texts import prose
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, decontamination, near_dedup, pii, repeats, sharding, suffix_tree, token_store
@@ -107,6 +108,38 @@ def test_near_duplicates_match_full_comparison(spark):
     assert near_dedup.drop_near_duplicates(docs).count() == len(set(group))
 
 
+@pytest.mark.parametrize("words, tied", [(140, False), (92, True)])
+def test_near_copies_meet_behind_longer_texts_that_contain_one(spark, monkeypatch, words, tied):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 3)
+    rng = random.Random(3)
+
+    def figures(text):
+        shingles = near_dedup.shingle_set(text)
+        registers = near_dedup.sketch(shingles)
+        return near_dedup.set_code(shingles), registers, near_dedup.band_keys(registers)
+
+    passage = prose(rng, 100).split()
+    copies = [" ".join([*passage[:at], "changed", *passage[at + 1:]]) for at in range(10, 90)]
+    a, b = sorted(copies, key=lambda t: figures(t)[0])[-2:]
+    (code, ra, ka), (_, rb, kb) = figures(a), figures(b)
+    longer = []
+    for band in np.flatnonzero(ka == kb):  # wherever the copies meet, a longer text has the smallest code
+        while True:
+            text = a
+            while len(text.split()) < 100 + words:
+                more = f"{text} {prose(rng, 4)}"
+                text = more if figures(more)[2][band] == ka[band] else text
+            own, registers, _ = figures(text)
+            alike = [near_dedup.estimate(registers[None], r[None])[0] >= near_dedup.LOOSE for r in (ra, rb)]
+            if own < code and alike == [tied, False]:
+                break
+        longer.append(text)
+    docs = spark.createDataFrame(list(enumerate([*longer, a, b])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()}
+    n = len(longer)
+    assert n and got == {**{i: i for i in range(n + 1)}, n + 1: n}
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 200)
     base = [f"w{i}" for i in range(100)]

@@ -6,9 +6,11 @@ reaches ``SIMILARITY``, and linked documents form groups.
 1. Equal sets are collapsed.  From here on there is one row per distinct set.
 2. Each set gets a HyperMinHash sketch: per bucket, the smallest hash value kept as its
    leading-zero count and ten bits of mantissa.  Bands of buckets are hashed; sets that agree in a band meet.
-3. In a band, every set is paired with the smallest one only, so rows stay linear in the sets.  Pairs
-   whose estimated similarity, corrected for registers that agree by chance, is clearly too low go.
-   The rest tie sets into loose clusters, which hold every group whole.
+3. In a band, every set is first paired with the smallest one only, so rows stay linear in the sets.  Pairs
+   whose estimated similarity, corrected for registers that agree by chance, is not clearly too low tie
+   sets into loose clusters.  A set so close to its partner that all its near copies are tied to
+   that partner too is settled.  The others of the band are compared among themselves until all
+   are settled, so the clusters hold every group whole.
 4. Within a cluster, all sets are compared in full, in blocks of bounded size.  A block returns the
    links that connect its groups, not all of its pairs.
 
@@ -38,6 +40,10 @@ BANDS, ROWS = 36, 7
 BUCKETS = BANDS * ROWS
 MANTISSA = 10
 LOOSE = 0.5  # estimated similarity from which two sets share a cluster
+# A near copy of a set shares at least 0.7 of its registers (all but one in 10**8 do), so if the set shares 0.8 with a third, the copy
+# shares LOOSE with it.
+SETTLED = 0.8
+BLOCK_SETS = 2000  # of a band, compared in one task
 BLOCK_SHINGLES = 300_000
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
@@ -122,11 +128,57 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"band": np.concatenate([np.zeros(0, np.int64), *keys]), "code": np.repeat(batch["code"].to_numpy(np.int64), BANDS)})
 
 
+def _registers(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, BUCKETS)
+
+
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        if len(batch):
-            a, b = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(-1, BUCKETS) for c in ("sa", "sb"))
-            yield batch.loc[estimate(a, b) >= LOOSE, ["a", "b"]]
+        yield batch[["a", "b"]].assign(alike=estimate(_registers(batch["sa"]), _registers(batch["sb"])))
+
+
+def _tied(block: pd.DataFrame) -> pd.DataFrame:
+    """Each set with the first one it is tied to through the block's hubs, and whether it is still unsettled."""
+    block = block.sort_values("code")  # hubs settle each other alike in all blocks
+    codes, hub, registers = block["code"].to_numpy(np.int64), block["hub"].to_numpy(bool), _registers(block["sketch"])
+    first, unsettled = np.arange(len(block)), np.ones(len(block), bool)
+    for i in np.flatnonzero(hub):
+        if unsettled[i]:
+            left = np.flatnonzero(unsettled)
+            alike = estimate(registers[left], registers[i])
+            tied = np.unique(first[left[alike >= LOOSE]])
+            if len(tied) > 1:
+                first[np.isin(first, tied)] = tied[0]
+            unsettled[left[alike >= SETTLED]] = False
+    return pd.DataFrame({"band": block["band"].to_numpy(), "a": codes[first], "b": codes, "unsettled": unsettled & ~hub})
+
+
+def loose_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that tie the sets, given as rows (code, sketch), into loose clusters."""
+    bands = sets.transform(map_frames, _bands, "band long, code long")
+    hubs = bands.groupBy("band").agg(F.min("code").alias("a"), F.max("code").alias("last")).where("a < last").select("band", "a")
+    met = bands.withColumnRenamed("code", "b").join(hubs, "band").where("a != b")
+    pairs = stored(met.select("a", "b").distinct().join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+                   .transform(map_frames, _alike, "a long, b long, alike double"), "pairs")
+    links = pairs.where(F.col("alike") >= LOOSE).select("a", "b")
+    left = met.join(pairs.where(F.col("alike") < SETTLED), ["a", "b"]).select("band", F.col("b").alias("code"))
+    turn = 0
+    while True:
+        left = stored(left, "unsettled")
+        if left.isEmpty():
+            return links
+        turn += 1
+        blocks = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select(
+            "band", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+        # the sets dealt to block 0 are hubs and go to all blocks; a band of one block has hubs only
+        own = F.pmod(F.xxhash64("code", F.lit(turn)), F.col("blocks")).cast("int")
+        placed = left.join(blocks, "band").withColumn("own", own).select(
+            "band", "code", (F.col("own") == 0).alias("hub"),
+            F.explode(F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))).alias("block"))
+        tied = stored(placed.join(sets, "code").groupBy("band", "block").applyInPandas(
+            _tied, "band long, a long, b long, unsettled boolean"), "tied")
+        links = links.union(tied.where("a != b").select("a", "b"))
+        left = tied.where("unsettled").select("band", F.col("b").alias("code"))
 
 
 def linked(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
@@ -176,12 +228,7 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
         F.min(F.struct("key")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .select("code", F.col("least.key").alias("key"), "n_shingles", "sketch"), "sets")
 
-    bands = sets.select("code", "sketch").transform(map_frames, _bands, "band long, code long")
-    hubs = bands.groupBy("band").agg(F.min("code").alias("hub"), F.max("code").alias("last")).where("hub < last").select("band", "hub")
-    pairs = bands.join(hubs, "band").where("code != hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
-    of = sets.select("code", "sketch")
-    loose = (pairs.join(of.toDF("a", "sa"), "a").join(of.toDF("b", "sb"), "b").transform(map_frames, _alike, "a long, b long"))
-    clusters = components(loose)
+    clusters = components(loose_links(sets.select("code", "sketch")))
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("code", "cluster")
 
     known = stored(members.join(sets.drop("sketch"), "code"), "clusters")
