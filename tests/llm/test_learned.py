@@ -28,6 +28,16 @@ def test_texts_without_letters_have_no_language(odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.identify(odd_docs, language_id.learn_prototypes(no_docs)).collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, rng.randint(60, 90), "aeoukmpbzd" if i % 2 else "aeiourstln"), "bb" if i % 2 else "aa") for i in range(600)]
+    rows += [(1000 + i, prose(rng, 80, "абвгдежзик" if i % 2 else "aeghwyvcfj"), None) for i in range(20)] + [(2000, "12 + 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.in_known_languages(docs).collect()} == set(range(600))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language_id.in_known_languages(unlabelled).collect()} == {r[0] for r in rows} - {2000}
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     rows = []

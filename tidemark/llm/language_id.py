@@ -7,6 +7,9 @@ has the largest cosine with its profile.
 
 A text that is null or has no letter gets the language ``und`` and the score 0.  Ties go to the
 language that sorts first.  With no labelled text at all, every text is ``und``.
+
+Even the best cosine is low for a text in none of the languages.  How low it can be for a text in one of
+them depends on how many different trigrams the text has, and is learnt from labelled texts kept apart.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from tidemark.llm.pieces import LETTER, char_classes
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+FLOOR_TEXTS = 100  # labelled texts needed to set a floor
+FLOOR_SHARE = 0.001  # of labelled texts may be labelled wrongly, and set no floor
+FLOOR_SLACK = 0.8
 _PART = 1_000_000
 _POINT = np.uint64(21)  # bits of a code point
 
@@ -59,16 +65,15 @@ def trigram_vectors(codes: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarr
     return np.roll(signs, 2, axis=1)[a] * np.roll(signs, 1, axis=1)[b] * signs[c]
 
 
-def profiles(texts: list[str], dimensions: int = DIMENSIONS, at_once: int = 8192) -> np.ndarray:
-    """The profiles of all texts, one row each."""
-    each = [trigrams(t) for t in texts]
+def profiles(each: list[tuple[np.ndarray, np.ndarray]], dimensions: int = DIMENSIONS, at_once: int = 8192) -> np.ndarray:
+    """The profiles of texts given by their trigrams, one row each."""
     codes, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *(c for c, _ in each)]), return_inverse=True)
-    out = np.zeros((len(texts), dimensions), np.float32)
-    row = np.repeat(np.arange(len(texts)), [len(c) for c, _ in each])
+    out = np.zeros((len(each), dimensions), np.float32)
+    row = np.repeat(np.arange(len(each)), [len(c) for c, _ in each])
     counts = np.concatenate([np.zeros(0, int), *(n for _, n in each)])
     for at in range(0, len(codes), at_once):
         own = (which >= at) & (which < at + at_once)
-        table = np.zeros((len(texts), min(at_once, len(codes) - at)), np.float32)
+        table = np.zeros((len(each), min(at_once, len(codes) - at)), np.float32)
         table[row[own], which[own] - at] = counts[own]
         out += table @ trigram_vectors(codes[at:at + at_once], dimensions).astype(np.float32)
     return out
@@ -100,16 +105,17 @@ def learn_prototypes(df: DataFrame, text: str = "text", lang: str = "lang", dime
 
 
 def identify(df: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred`` and ``lang_score`` (0 to 1); columns of these names are replaced."""
+    """``df`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``n_trigrams`` (different ones); columns of these names are replaced."""
     names = list(prototypes)
     matrix = np.array([p / max(np.linalg.norm(p), 1e-9) for p in prototypes.values()]).astype(np.float32)
-    df = df.drop("lang_pred", "lang_score")
+    df = df.drop("lang_pred", "lang_score", "n_trigrams")
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                rows = profiles(part[text].fillna("").tolist())
+                each = [trigrams(t) for t in part[text].fillna("")]
+                rows = profiles(each)
                 size = np.linalg.norm(rows, axis=1)
                 if names:
                     cosine = rows @ matrix.T / np.maximum(size, 1e-9)[:, None]
@@ -118,9 +124,10 @@ def identify(df: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text
                     found = np.where(known, np.array(names, object)[best], UNKNOWN)
                 else:
                     known, score, found = size < 0, np.zeros(len(part)), UNKNOWN
-                yield part.assign(lang_pred=found, lang_score=np.where(known, score, 0.0).astype(float))
+                yield part.assign(lang_pred=found, lang_score=np.where(known, score, 0.0).astype(float), n_trigrams=[len(c) for c, _ in each])
 
-    out = T.StructType([*df.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
+    out = T.StructType([*df.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()),
+                        T.StructField("n_trigrams", T.LongType())])
     return df.transform(map_frames, predict, out)
 
 
@@ -129,6 +136,20 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def in_known_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``df`` whose text is in one of its labelled languages; with too few labels, all whose text has a letter."""
+    held_out = in_fold(key, 3, 1)
+    prototypes = learn_prototypes(df.where(~held_out), text, lang)
+    size = F.floor(F.log2("n_trigrams"))
+    labelled = df.where(held_out & F.col(lang).isNotNull()).select(F.col(text).alias("text"))
+    floors = identify(labelled, prototypes).where("n_trigrams > 0").groupBy(size.alias("size")).agg(
+        F.percentile_approx("lang_score", FLOOR_SHARE, 10_000).alias("score"), F.count("*").alias("n")).where(F.col("n") >= FLOOR_TEXTS)
+    floor = F.lit(0.0)
+    for r in floors.orderBy("size").collect():  # a size without a floor has that of the next smaller one
+        floor = F.when(size >= r["size"], FLOOR_SLACK * r.score).otherwise(floor)
+    return identify(df, prototypes, text).where((F.col("n_trigrams") > 0) & (F.col("lang_score") >= floor)).select(df.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, learnt from the labelled ones outside the held-out third."""
     docs = documents(spark, tables_dir, "doc_id", "text", "lang").withColumn("held_out", in_fold("doc_id", 3, 1))
