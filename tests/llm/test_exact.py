@@ -219,6 +219,26 @@ def test_only_oversized_shards_split(spark):
         assert sum(n for o, n in size.items() if o.startswith(name[:-1])) > 4000
 
 
+@pytest.mark.parametrize("limit", [4000, 10**6])
+def test_written_shards_hold_every_document(spark, tmp_path, limit):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 50 as int))").alias("text"))
+    path = f"file://{tmp_path}/shards"
+    sharding.write_shards(docs, path, limit=limit)
+    want = {(r.doc_id, r.text, r.shard) for r in sharding.assign_shards(docs, limit=limit).collect()}
+    rows = sharding.read_shards(spark, path, docs.schema).collect()
+    assert len(rows) == 2000 and {(r.doc_id, r.text, r.shard) for r in rows} == want
+    assert len(list((tmp_path / "shards").glob("shard=*"))) == len({s for _, _, s in want})
+
+
+def test_documents_are_listed_from_written_shards(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "ab"), (2, None), (None, "é")], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(sharding, "lake_location", lambda spark, name: f"{tmp_path}/{name}")
+    rows = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in rows} == {(1, 2, "", 0, 4), (2, 0, "", 0, 4), (None, 2, "", 0, 4)}
+    assert list((tmp_path / "shards").glob("shard=*/*.parquet"))
+
+
 def test_one_key_stays_in_one_shard(spark):
     docs = spark.createDataFrame([(1, "y" * 50)] * 10 + [(2, "z"), (None, None)], "doc_id long, text string")
     rows = sharding.assign_shards(docs, limit=100).collect()

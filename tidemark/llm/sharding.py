@@ -3,7 +3,7 @@
 Documents are placed by the leading bits of their key's hash.  A bucket that exceeds the byte limit
 splits on its next bit, and only that one does, until every shard fits.  The directory is kept as the
 filled cells of the deepest prefix, each pointing to its shard, and documents find their
-shard by joining it.
+shard by joining it.  Each shard is written to a folder of its own.
 
 Sizes are UTF-8 bytes of text; null and empty texts have none.  Rows with equal keys (a null key
 included) always share a shard: no bit tells them apart, so such a shard alone may exceed the limit.
@@ -15,8 +15,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import documents
+from tidemark.sources.storage import lake_location
 
 SHARD_BYTES = 64 << 20
 SPARE_BITS = 4  # by which the first directory is deeper than even sizes would need
@@ -61,6 +63,20 @@ def write_shards(df: DataFrame, path: str, key: str = "doc_id", text: str = "tex
     assign_shards(df, key, text, limit).drop("depth", "n_bytes", "shard_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote from a table of ``schema``, with their ``shard``."""
+    fields = [f for f in schema.fields if f.name != "shard"]
+    rows = spark.read.schema(T.StructType([*fields, T.StructField("shard", T.StringType())])).parquet(path)
+    return rows.withColumn("shard", F.coalesce("shard", F.lit("")))  # a folder cannot have an empty name
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return assign_shards(documents(spark, tables_dir, "doc_id", "text")).select("doc_id", "n_bytes", "shard", "depth", "shard_bytes")
+    """Write the documents as shards, and list the shard in which each of them is found."""
+    docs = documents(spark, tables_dir, "doc_id", "text")
+    path = lake_location(spark, "shards")
+    write_shards(docs, path)
+    found = read_shards(spark, path, docs.schema).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    sizes = found.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return found.join(sizes, "shard").select(
+        "doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
