@@ -13,6 +13,11 @@ from corpus_texts import prose
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.fixture
+def rng():
+    return random.Random(7)
+
+
 @pytest.fixture(scope="session")
 def odd_texts():
     """Nulls, empty and blank texts, copies, near copies, shared passages, a long text and odd characters."""
