@@ -11,6 +11,7 @@ from compare import rows_of
 from tidemark.operators.marts import category_monthly
 from tidemark.plans import lake as L
 from tidemark.plans import runs
+from tidemark.plans.mart_upkeep import refresh_category_monthly, refresh_daily_sales
 from tidemark.sources import storage
 from tidemark.spec import ORDER_ITEMS, ORDERS
 from tidemark.streaming import streams
@@ -27,6 +28,7 @@ def test_half_written_file_is_taken_whole(spark):
     lake = runs.new_lake(spark, "t-half")
     L.ingest_files(spark, lake, {"orders": order_feed(spark, [_order(100, file_name="earlier")])})
     feed = order_feed(spark, [_order(k, file_name="new") for k in range(10)])
+    L.begin_ingest(spark, lake, "orders")
     part = L.with_lineage(feed.where("order_id < 4"), dt.datetime(2024, 5, 2, tzinfo=dt.UTC)).withColumn("ingest_day", F.col("arrival_day"))
     storage.append(part, lake.bronze("orders"), ["ingest_day"])
     taken = L.ingest_files(spark, lake, {"orders": feed}).collect()
@@ -51,9 +53,9 @@ def test_streamed_category_mart_follows_an_order_to_another_month(spark):
     L.run_days(spark, lake, {"order_items": spark.createDataFrame([line], LINE_FEED_SCHEMA)})
     june = BASE + 40 * 86400
     for order in (_order(1, file_name="a"), _order(1, file_name="b", ordered=june, updated=june, landed=june)):
-        months = L.run_days(spark, lake, {"orders": order_feed(spark, [order])})["orders"]
-        streams.refresh_category_monthly(spark, lake, products, months)
-    got = streams.read_monthly_mart(spark, lake, "category_monthly")
+        L.run_days(spark, lake, {"orders": order_feed(spark, [order])})
+        refresh_category_monthly(spark, lake, products)
+    got = storage.read_published(spark, lake.gold("category_monthly"))
     want = category_monthly(L.current_table(spark, lake, ORDERS), L.current_table(spark, lake, ORDER_ITEMS), products)
     assert rows_of(got) == rows_of(want)
     assert [(r["month"], r["units"], r["revenue_cents"]) for r in got.collect()] == [("2024-06", 2, 100)]
@@ -63,16 +65,19 @@ def test_stream_restates_a_mart_that_a_batch_published(spark):
     lake = runs.new_lake(spark, "t-both")
     L.run_days(spark, lake, {"orders": order_feed(spark, [_order(1, file_name="a")])})
     for _ in range(2):
-        streams.refresh_daily_sales(spark, lake, ["2024-05"])
-        assert [r["orders"] for r in streams.read_monthly_mart(spark, lake, "daily_sales").collect()] == [1]
-    storage.publish(streams.read_monthly_mart(spark, lake, "daily_sales"), lake.gold("daily_sales"))
-    streams.refresh_daily_sales(spark, lake, ["2024-05"])
+        refresh_daily_sales(spark, lake)
+        assert [r["orders"] for r in storage.read_published(spark, lake.gold("daily_sales")).collect()] == [1]
+    storage.publish(storage.read_published(spark, lake.gold("daily_sales")), lake.gold("daily_sales"))
+    refresh_daily_sales(spark, lake)
     assert runs.register_views(spark, lake) == ["silver.orders", "gold.daily_sales"]
 
 
 def test_run_from_snapshots_agrees_with_them(spark, sf0001):
     row = runs.run_from_snapshots(spark, sf0001).first()
-    assert row[:3] == (0, 0, 0) and row["revenue_cents"] > 0
+    drops = runs.daily_drops(spark, sf0001)
+    assert row["bronze_rows"] == sum(d.count() for d in drops.values())
+    assert row["days"] == len({r[0] for d in drops.values() for r in d.select("arrival_day").distinct().collect()})
+    assert row[2:5] == (0, 0, 0) and row["revenue_cents"] > 0
 
 
 def test_sql_joins_the_catalog_with_a_mart(spark, sf0001):

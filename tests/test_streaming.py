@@ -11,6 +11,7 @@ from tidemark.operators.current import current_orders
 from tidemark.operators.marts import daily_sales
 from tidemark.plans import runs
 from tidemark.plans import lake as L
+from tidemark.plans.mart_upkeep import refresh_daily_sales
 from tidemark.sources import storage
 from tidemark.spec import ORDERS
 from tidemark.streaming import streams
@@ -41,9 +42,9 @@ def test_stream_keeps_current_orders_and_survives_a_restart(spark):
     landing, checkpoint = lake.landing("orders"), f"{lake.root}/_checkpoints/orders"
     sales = []
 
-    def refresh(months):
-        streams.refresh_daily_sales(spark, lake, months)
-        sales.append(months)
+    def refresh():
+        refresh_daily_sales(spark, lake)
+        sales.append(1)
 
     _land(spark, landing, WAVE1)
     schema = streams.landing_schema(spark, landing)
@@ -56,7 +57,7 @@ def test_stream_keeps_current_orders_and_survives_a_restart(spark):
     assert rows_of(L.current_table(spark, lake, ORDERS)) == rows_of(current_orders(everything))
     bronze = L.read_bronze(spark, lake, "orders")
     assert bronze.count() == len(WAVE1) + len(WAVE2)
-    mart = streams.read_monthly_mart(spark, lake, "daily_sales").drop("month")
+    mart = storage.read_published(spark, lake.gold("daily_sales"))
     assert rows_of(mart) == rows_of(daily_sales(current_orders(everything)))
     assert len(sales) >= 2
 

@@ -1,9 +1,10 @@
 """Current state: one row per key from any number of received versions.
 
 The winner of a key is the row with the greatest version tuple (event time, then
-landing time for orders; landing time for lines and customers).  Rows still tied
-are copies; the remaining columns break the tie so that every engine run, batch
-split and batch order keeps the same row.
+landing time for orders; landing time for lines and customers).  Rows still tied can
+differ; then the greatest wins, comparing the table's columns in their order.  All of
+those columns take part whatever a caller reads, so reports, merges, rebuilds and
+streams keep the same row.
 
 The winner is found with a grouped ``max`` over a struct whose leading fields are
 the version columns.  That is an aggregation, so Spark combines partial maxima on
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import business_month
 from ..spec import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
@@ -24,6 +26,11 @@ from ..spec import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 _WINNER = "_winner"
 
 
+def winner(version: Iterable[str], columns: Iterable[str]) -> Column:
+    """The greatest row of a group by ``version``, then by ``columns`` in their order, as a struct with ``columns``."""
+    return F.max(F.struct(*[F.col(v).alias(f"_v{i}") for i, v in enumerate(version)], *[F.col(c) for c in columns]))
+
+
 def latest_per_key(df: DataFrame, key: str, version: Iterable[str],
                    columns: Iterable[str] | None = None) -> DataFrame:
     """Keep one row per ``key``: the greatest ``version`` tuple, then the greatest payload.
@@ -31,35 +38,46 @@ def latest_per_key(df: DataFrame, key: str, version: Iterable[str],
     ``columns`` are the output columns (default: all of ``df``); the key comes first.
     Version columns that are not output columns are only used for ordering.
     """
-    version = list(version)
     out = [c for c in (columns if columns is not None else df.columns) if c != key]
-    fields = [F.col(v).alias(f"_v{i}") for i, v in enumerate(version)]
-    fields += [F.col(c) for c in out]
     return (df.groupBy(key)
-              .agg(F.max(F.struct(*fields)).alias(_WINNER))
+              .agg(winner(version, out).alias(_WINNER))
               .select(F.col(key), *[F.col(f"{_WINNER}.{c}").alias(c) for c in out]))
 
 
+def align(df: DataFrame, known: T.StructType) -> DataFrame:
+    """``df`` with every column of ``known`` in its type: one that ``df`` lacks is NULL, and new ones follow."""
+    own = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in own else F.lit(None)).cast(f.dataType).alias(f.name) for f in known],
+                     *[c for c in df.columns if c not in known.names])
+
+
+def rejection(spec: TableSpec) -> Column:
+    """Why a row cannot be merged: the first required column it lacks, or a value that is unknown; NULL when it can."""
+    reason = F.lit(None).cast("string")
+    for c, values in reversed(spec.allowed):
+        reason = F.when(F.coalesce(~F.col(c).isin(*values), F.lit(True)), F.lit(f"unknown_{c}")).otherwise(reason)
+    for c in reversed(spec.required):
+        reason = F.when(F.col(c).isNull(), F.lit(f"{c}_null")).otherwise(reason)
+    return reason
+
+
 def valid_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows that carry every required column of ``spec`` (others go to quarantine)."""
-    cond = F.lit(True)
-    for c in spec.required:
-        cond = cond & F.col(c).isNotNull()
-    return feed.where(cond)
+    """Rows that can be merged into the table of ``spec`` (others go to quarantine)."""
+    return feed.where(rejection(spec).isNull()) if spec.required or spec.allowed else feed
 
 
 def current_state(feed: DataFrame, spec: TableSpec,
                   columns: Iterable[str] | None = None) -> DataFrame:
     """Current rows of ``spec`` from feed or bronze rows, with ``order_month`` when partitioned.
 
-    ``columns`` narrows the payload to what the caller needs (default: all of the
-    spec's columns), so the scan reads only those; the winner is the same either
-    way because rows still tied on the version are copies.
+    ``columns`` narrows the result to what the caller needs (default: all of the
+    spec's columns); the winner is the same either way.  Columns that drops may lack are NULL.
     """
-    cols = list(columns) if columns is not None else list(spec.columns)
+    cols = [c for c in (columns if columns is not None else spec.columns)]
     if spec.partitioned and spec.partition_time not in cols:
         cols.append(spec.partition_time)
-    cur = latest_per_key(valid_rows(feed, spec), spec.key, spec.version, cols)
+    rows = align(valid_rows(feed, spec), T.StructType.fromDDL(spec.optional)) if spec.optional else valid_rows(feed, spec)
+    cur = latest_per_key(rows, spec.key, spec.version, spec.columns).select(spec.key, *[c for c in cols if c != spec.key])
     if spec.partitioned:
         cur = cur.withColumn("order_month", business_month(spec.partition_time))
     return cur

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.calendar import business_day, business_month
-from ..spec import ORDERS
-from .current import current_orders, latest_per_key
+from ..spec import ORDERS, TableSpec
+from .current import current_orders, latest_per_key, winner
 from .marts import daily_sales
 
 
@@ -49,9 +49,7 @@ def first_published_orders(order_feed: DataFrame, columns: tuple[str, ...]) -> D
     """
     valid = order_feed.where(F.col("ordered_at").isNotNull())
     cols = [c for c in columns if c != "order_id"]
-    version = F.struct(F.col("updated_at").alias("_v0"), F.col("landed_at").alias("_v1"),
-                       *[F.col(c) for c in cols])
-    per_arrival = valid.groupBy("order_id", "arrival_day").agg(F.max(version).alias("_w"))
+    per_arrival = valid.groupBy("order_id", "arrival_day").agg(winner(ORDERS.version, ORDERS.columns).alias("_w"))
     by_arrival = Window.partitionBy("order_id").orderBy("arrival_day")
     states = per_arrival.select(
         "order_id", "arrival_day",
@@ -85,3 +83,20 @@ def late_restatement_by_day(order_feed: DataFrame) -> DataFrame:
                    | (F.col("first_revenue_cents") != F.col("final_revenue_cents")))
             .select("day", "channel", "first_orders", "final_orders", "first_revenue_cents",
                     "final_revenue_cents"))
+
+
+def value_periods(sends: DataFrame, spec: TableSpec, at: str) -> DataFrame:
+    """The successive values of each key of ``spec`` with the time that each held.
+
+    Of several sends at one time, the one that the current table would keep counts.  A period starts
+    with a key's first send and with each that differs from the one before; repeats add none.  ``valid_to`` of
+    the last period is NULL.  The result does not depend on the order in which sends were loaded.
+    """
+    values = [c for c in spec.columns if c != spec.key]
+    by_time = Window.partitionBy(spec.key).orderBy(at)
+    each = sends.groupBy(spec.key, at).agg(winner((), values).alias("values"))
+    starts = (each.withColumn("earlier", F.lag("values").over(by_time))
+              .where(F.col("earlier").isNull() | (F.col("values") != F.col("earlier"))))
+    until = F.lead(at).over(by_time)
+    return starts.select(spec.key, *[F.col(f"values.{c}").alias(c) for c in values], F.col(at).alias("valid_from"),
+                         until.alias("valid_to"), until.isNull().alias("is_current"))

@@ -13,8 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.calendar import business_day, business_month, instant, month_bounds
 from ..spec import EARNING_STATUSES
-from .reference_sql import (CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL,
-                            business_month_sql, daily_sales_sql)
+from .reference_sql import CURRENT_CUSTOMERS_SQL, CURRENT_ORDERS_SQL
 
 
 def is_earning(status: Column | str = "status") -> Column:
@@ -41,14 +40,10 @@ def daily_sales(orders: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == "returned").alias("returned")))
 
 
-DAILY_SALES_SQL = daily_sales_sql(CURRENT_ORDERS_SQL)
+def category_totals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`category_monthly` with the number of ``lines`` behind each row.
 
-
-def category_monthly(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per business month and category: units and line revenue of earning orders.
-
-    Lines join their current order and their product; lines missing either drop
-    out.  Lines are first summed per (month, product) so that the join with the
+    Lines are first summed per (month, product) so that the join with the
     catalog sees one row per product and month, however skewed product
     popularity is, and the catalog join never shuffles the line volume.
     """
@@ -57,22 +52,18 @@ def category_monthly(orders: DataFrame, lines: DataFrame, products: DataFrame) -
                    .join(earning, "order_id")
                    .groupBy("month", "product_id")
                    .agg(F.sum("quantity").alias("units"),
-                        F.sum("line_total_cents").alias("revenue_cents")))
+                        F.sum("line_total_cents").alias("revenue_cents"), F.count("*").alias("lines")))
     return (per_product.join(products.select("product_id", "category"), "product_id")
             .groupBy("month", "category")
-            .agg(F.sum("units").cast("bigint").alias("units"),
-                 F.sum("revenue_cents").cast("bigint").alias("revenue_cents")))
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("units", "revenue_cents", "lines")]))
 
 
-CATEGORY_MONTHLY_SQL = f"""
-SELECT {business_month_sql('o.ordered_at')} AS month, p.category,
-       sum(l.quantity)::BIGINT AS units, sum(l.line_total_cents)::BIGINT AS revenue_cents
-FROM ({CURRENT_LINES_SQL}) l
-JOIN ({CURRENT_ORDERS_SQL}) o USING (order_id)
-JOIN shop_products p USING (product_id)
-WHERE o.status IN ('shipped', 'delivered')
-GROUP BY ALL
-"""
+def category_monthly(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per business month and category: units and line revenue of earning orders.
+
+    Lines join their current order and their product; lines missing either drop out.
+    """
+    return category_totals(orders, lines, products).drop("lines")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -91,15 +82,6 @@ def top_category_months(category: DataFrame, k: int = 5) -> DataFrame:
     return top_k(category, k, order).select("rank", "month", "category", "units", "revenue_cents")
 
 
-TOP_CATEGORY_MONTHS_SQL = f"""
-SELECT row_number() OVER (ORDER BY revenue_cents DESC, month, category NULLS FIRST)::INTEGER AS rank,
-       month, category, units, revenue_cents
-FROM ({CATEGORY_MONTHLY_SQL}) m
-ORDER BY revenue_cents DESC, month, category NULLS FIRST
-LIMIT 5
-"""
-
-
 def latest_daily_sales(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most recent daily_sales rows (day descending, channel ascending, NULL first)."""
     order = [F.col("day").desc(), F.col("channel").asc_nulls_first()]
@@ -107,15 +89,6 @@ def latest_daily_sales(sales: DataFrame, k: int = 5) -> DataFrame:
                                          "canceled", "returned")
 
 
-LATEST_DAILY_SALES_SQL = f"""
-SELECT row_number() OVER (ORDER BY day DESC, channel NULLS FIRST)::INTEGER AS rank,
-       day, channel, orders, revenue_cents, canceled, returned
-FROM ({DAILY_SALES_SQL}) s
-ORDER BY day DESC, channel NULLS FIRST
-LIMIT 5
-"""
-
-
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Per business month: orders, earning orders and their revenue."""
     return (orders.groupBy(business_month("ordered_at").alias("month"))
@@ -140,6 +113,14 @@ def in_month(orders: DataFrame, month: str) -> DataFrame:
     return orders.where((F.col("ordered_at") >= instant(start)) & (F.col("ordered_at") < instant(end)))
 
 
+def revenue_by_range(orders: DataFrame) -> DataFrame:
+    """Orders and earning revenue per business month of a copy sorted by ``ordered_at``, in one scan.
+
+    Rows in time order are nearly grouped already, so each task sends one row per month it holds.
+    """
+    return monthly_revenue(orders).select("month", "orders", "revenue_cents")
+
+
 def period_revenue_by_range(orders: DataFrame, month: str) -> DataFrame:
     """Earning revenue of one business month, read by the half-open ``ordered_at`` range.
 

@@ -8,7 +8,7 @@ directions of the difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..spec import ORDER_SNAPSHOT_COLUMNS
@@ -83,3 +83,14 @@ def table_diff(source: DataFrame, current: DataFrame,
                cols: tuple[str, ...] = ORDER_SNAPSHOT_COLUMNS) -> DataFrame:
     """Rows of the snapshot columns that differ between source and current orders, by side."""
     return symmetric_difference(source, current, list(cols), "source_only", "current_only")
+
+
+def monthly_difference(mart: DataFrame, source: DataFrame, month: Column) -> DataFrame:
+    """Revenue of a mart and of the same figures from the source, per month with a row on either side.
+
+    Every row of the mart counts, so what it holds twice shows as a difference.
+    """
+    sides = [df.select(month.alias("month"), *[(F.col("revenue_cents") if name == side else F.lit(0)).cast("bigint").alias(f"{name}_cents")
+                                               for name in ("mart", "source")]) for df, side in ((mart, "mart"), (source, "source"))]
+    sums = sides[0].unionByName(sides[1]).groupBy("month").agg(*[F.coalesce(F.sum(f"{n}_cents"), F.lit(0)).alias(f"{n}_cents") for n in ("mart", "source")])
+    return sums.withColumn("diff_cents", F.col("mart_cents") - F.col("source_cents"))

@@ -6,31 +6,40 @@ Layout under one root folder::
     bronze/<table>/ingest_day=D/             every landed row, plus lineage
     ledger/                                  one row per ingested file
     merged/                                  one row per ingested file merged into silver
+    withdrawn/                               one row per file taken back out
     silver/orders/order_month=M/             current orders by business month
     silver/order_items/order_month=M/        current lines by their order's month
     silver/customers/snapshot=current/       current customers (type 1)
     quarantine/orders/                       rows that cannot be merged, with a reason
     gold/<mart>/snapshot=current/            published marts
+    journal/<table>/                         what each merge was to do, and that it was done
+    changes/<table>/merge=N/                 the old and new row of every key that a merge changed
+    months/<table>/<column>/                 the months in which a key is stored
 
 Bronze is append-only and never cleaned, so silver can always be rebuilt from
-it.  A merge rewrites only the months its batch touches (plus the months that
-currently hold the batch's keys, should a key's month have changed), through a
-dynamic partition overwrite.
+it.  A merge finds the stored rows of its keys through the directory of months, writes
+what it changes to the changes, and then rewrites only the months that held or now hold a changed row,
+through a dynamic partition overwrite.  A merge that stopped halfway is finished from its changes
+by the next one, and the marts follow from the changes that they have not seen yet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import batch_id, business_month, instant
-from ..operators.current import latest_per_key, union_by_name, valid_rows
 from ..functions.hashing import row_fingerprint
+from ..operators.changes import merged_changes, paired
+from ..operators.current import align, latest_per_key, rejection, union_by_name, valid_rows
 from ..operators.files import file_checksums
-from ..sources import storage
+from ..sources import key_directory, storage
+from ..sources.records import read_record, record_names, write_record
 from ..spec import LAKE_SPECS, SPECS, TableSpec
 
 
@@ -69,7 +78,22 @@ class Lake:
     def merged(self) -> str:
         return f"{self.root}/merged"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root}/withdrawn"
+
+    def journal(self, table: str) -> str:
+        return f"{self.root}/journal/{table}"
+
+    def changes(self, table: str, merge: int) -> str:
+        return f"{self.root}/changes/{table}/merge={merge}"
+
+    def months(self, table: str, column: str) -> str:
+        return f"{self.root}/months/{table}/{column}"
+
 
+# Columns that bronze adds to landed rows, beside ``_source_file``.
+BRONZE_LINEAGE = ("_batch_id", "_ingested_at", "ingest_day")
 # What a merge rewrote: per table the business months, or ``all`` for one that is replaced whole.
 Rewritten = dict[str, list[str]]
 
@@ -89,8 +113,20 @@ def seed_ledger(spark: SparkSession, lake: Lake, ledger: DataFrame) -> None:
     storage.append(seeded, lake.ledger)
 
 
+def _standing(spark: SparkSession, lake: Lake, files: DataFrame, since: str) -> DataFrame:
+    """``files`` without those withdrawn after the instant ``since``."""
+    if not storage.has_data(spark, lake.withdrawn):
+        return files
+    gone = (spark.read.parquet(lake.withdrawn).groupBy("table_name", "file_name").agg(F.max("withdrawn_at").alias("withdrawn_at")))
+    return (files.join(gone, ["table_name", "file_name"], "left")
+            .where(F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") < F.col(since))).select(*files.columns))
+
+
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame | None:
-    return spark.read.parquet(lake.ledger) if storage.has_data(spark, lake.ledger) else None
+    """The files that bronze holds; one that was withdrawn counts again once it is taken anew."""
+    if not storage.has_data(spark, lake.ledger):
+        return None
+    return _standing(spark, lake, spark.read.parquet(lake.ledger), "ingested_at")
 
 
 # ---------------------------------------------------------------- bronze
@@ -126,10 +162,10 @@ def write_layout(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """The drops written under the lake's landing folder as a feed: a file is known by its path."""
+    """The drops written under the lake's landing folder as a feed: a file is known by its path and landed on its day."""
     landed = spark.read.option("mergeSchema", True).parquet(lake.landing(table))
-    return landed.withColumns({"file_name": F.col("_metadata.file_path"),
-                               "landed_at": F.col("_metadata.file_modification_time")})
+    day = F.timestamp_seconds(F.unix_date("arrival_day").cast("bigint") * 86400)
+    return landed.withColumns({"file_name": F.col("_metadata.file_path"), "landed_at": day})
 
 
 def with_source(rows: DataFrame) -> DataFrame:
@@ -149,7 +185,8 @@ def with_lineage(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
 def run_instant(ledger: DataFrame | None, wanted: dt.datetime | None = None) -> dt.datetime:
     """The ingest instant of a run: now (or ``wanted``), strictly after every instant in the ledger.
 
-    The instant identifies a run's files in the ledger, so two runs never share one.
+    The instant identifies a run's files in the ledger, so two runs never share one.  A withdrawn file is
+    taken anew at a later instant than its withdrawal.
     """
     now = wanted or dt.datetime.now(dt.UTC)
     if ledger is not None:
@@ -178,23 +215,45 @@ def ingest_files(spark: SparkSession, lake: Lake, feeds: dict[str, DataFrame],
     now = run_instant(ledger, ingested_at)
     for table, feed in feeds.items():
         content = [c for c in feed.columns if c not in ("file_name", "landed_at", "_source_file")]
-        new = with_source(feed)
+        new, path = with_source(feed), lake.bronze(table)
         known = None
         if ledger is not None:
             known = ledger.where(F.col("table_name") == table).select(F.col("file_name").alias("_source_file")).distinct()
             new = new.join(known, "_source_file", "left_anti")
-        if storage.has_data(spark, lake.bronze(table)):
-            days = [r[0] for r in new.select("arrival_day").distinct().collect()]
-            remove_unrecorded(spark, lake, table, days, known)
-        rows = with_lineage(new, now)
-        storage.append(write_layout(rows, "ingest_day"), lake.bronze(table), ["ingest_day"])
-        storage.widen_schema(rows, lake.bronze(table))
+        if open_ingests(spark, lake, table) and storage.has_data(spark, path):
+            remove_unrecorded(spark, lake, table, [r[0] for r in new.select("arrival_day").distinct().collect()], known)
+        entry = begin_ingest(spark, lake, table)
+        columns = storage.known_schema(spark, path)
+        rows = with_lineage(new if columns is None else align(new, T.StructType([f for f in columns if f.name not in BRONZE_LINEAGE])), now)
+        storage.widen_schema(rows, path)
+        storage.append(write_layout(rows, "ingest_day"), path, ["ingest_day"])
         storage.append(_ledger_entries(new, table, content, now).hint("rebalance"), lake.ledger)
+        for name in {entry, *open_ingests(spark, lake, table)}:
+            write_record(spark, lake.journal(f"{table}-ingest"), f"{name}.done", {})
     return (spark.read.parquet(lake.ledger)
             .where(F.col("ingested_at") == instant(now))
             .select("table_name", "file_name", "arrival_day", "batch_id", "rows"))
 
 
+def begin_ingest(spark: SparkSession, lake: Lake, table: str) -> str:
+    """Record that files are about to be written to bronze; returns the record's name."""
+    path = lake.journal(f"{table}-ingest")
+    name = f"{sum(n.endswith('.begun') for n in record_names(spark, path)):08d}"
+    write_record(spark, path, f"{name}.begun", {})
+    return name
+
+
+def open_ingests(spark: SparkSession, lake: Lake, table: str) -> list[str]:
+    """Ingests that began and did not end, so that bronze may hold part of a file."""
+    return open_records(record_names(spark, lake.journal(f"{table}-ingest")))
+
+
+def open_records(names: list[str]) -> list[str]:
+    """Names in ``names`` that have a record of their begin and none of their end."""
+    done = {n.removesuffix(".done") for n in names if n.endswith(".done")}
+    return [n.removesuffix(".begun") for n in names if n.endswith(".begun") and n.removesuffix(".begun") not in done]
+
+
 def remove_unrecorded(spark: SparkSession, lake: Lake, table: str, days: list[dt.date],
                       recorded: DataFrame | None) -> None:
     """Remove from bronze's ``days`` the rows whose ``_source_file`` is not in ``recorded``.
@@ -246,30 +305,27 @@ def read_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame |
 NOT_CARRIED = ("file_name", "arrival_day", "ingest_day", "_source_file", "order_month")
 
 
-def _incoming(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Valid rows of a batch in the stored layout; columns the spec does not name are kept too."""
-    rows = valid_rows(batch, spec)
+def _incoming(batch: DataFrame, spec: TableSpec, known: T.StructType | None = None) -> DataFrame:
+    """Valid rows of a batch in the stored layout: every column of the table in its type, new ones behind.
+
+    ``known`` are the columns that the stored table has; those that the batch lacks are NULL.
+    """
+    fields = {f.name: f for f in T.StructType.fromDDL(spec.optional)} if spec.optional else {}
+    fields |= {f.name: f for f in known or () if f.name not in NOT_CARRIED}
+    rows = align(valid_rows(batch, spec), T.StructType(list(fields.values())))
     if spec.partitioned:
         rows = rows.withColumn("order_month", business_month(spec.partition_time))
     cols = silver_columns(spec)
-    extra = [c for c in batch.columns if c not in cols and c not in NOT_CARRIED]
+    extra = [c for c in rows.columns if c not in cols and c not in NOT_CARRIED]
     return rows.select(*cols[:-1] if spec.partitioned else cols, *extra,
                        *(["order_month"] if spec.partitioned else []))
 
 
-def _reason(spec: TableSpec) -> F.Column:
-    """Why a row cannot be merged (the first required column it lacks), NULL when it can."""
-    reason = F.lit(None).cast("string")
-    for c in reversed(spec.required):
-        reason = F.when(F.col(c).isNull(), F.lit(f"{c}_null")).otherwise(reason)
-    return reason
-
-
 def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> None:
     """Append rows missing a required column to the table's quarantine, with a reason, unless they are there."""
-    if not spec.required:
+    if not (spec.required or spec.allowed):
         return
-    rejected = batch.withColumn("reason", _reason(spec)).where(F.col("reason").isNotNull())
+    rejected = batch.withColumn("reason", rejection(spec)).where(F.col("reason").isNotNull())
     path, row = lake.quarantine(spec.name), row_fingerprint(batch.columns)
     if storage.has_data(spark, path):
         known = storage.read_table(spark, path)
@@ -279,64 +335,140 @@ def quarantine_rejected(spark: SparkSession, lake: Lake, batch: DataFrame, spec:
     storage.widen_schema(rejected, path)
 
 
-def _batch_profile(batch: DataFrame, spec: TableSpec, stored: DataFrame | None = None
-                   ) -> tuple[list[str], int, int, list[str]]:
-    """Months the valid rows touch, valid and rejected row counts, and months holding the batch's keys.
-
-    The last list is looked up in ``stored`` (months that hold the batch's keys
-    today, in case a key changed month).  Both come from one job.
-    """
+def _batch_profile(batch: DataFrame, spec: TableSpec) -> tuple[list[str], int, int]:
+    """Months of a batch's valid rows, and how many rows are valid and rejected."""
     month = business_month(spec.partition_time) if spec.partitioned else F.lit(None).cast("string")
-    profile = (batch.groupBy(_reason(spec).isNull().alias("ok"), month.alias("m"))
-               .agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("held", F.lit(False)))
-    if stored is not None and spec.partitioned and not spec.fixed_partition:
-        keys = valid_rows(batch, spec).select(spec.key).distinct()
-        held = (stored.select(spec.key, "order_month").join(keys, spec.key, "left_semi")
-                .select(F.lit(True).alias("ok"), F.col("order_month").alias("m")).distinct()
-                .withColumns({"n": F.lit(0).cast("bigint"), "held": F.lit(True)}))
-        profile = profile.unionByName(held)
-    rows = profile.collect()
-    months = sorted({r["m"] for r in rows if r["ok"] and not r["held"] and r["m"] is not None})
-    valid = sum(r["n"] for r in rows if r["ok"] and not r["held"])
-    rejected = sum(r["n"] for r in rows if not r["ok"])
-    held_months = sorted({r["m"] for r in rows if r["held"]})
-    return months, valid, rejected, held_months
-
-
-def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec) -> list[str]:
+    rows = batch.groupBy(rejection(spec).isNull().alias("ok"), month.alias("m")).agg(F.count(F.lit(1)).alias("n")).collect()
+    months = sorted({r["m"] for r in rows if r["ok"] and r["m"] is not None})
+    return months, sum(r["n"] for r in rows if r["ok"]), sum(r["n"] for r in rows if not r["ok"])
+
+
+def next_merge(spark: SparkSession, lake: Lake, spec: TableSpec) -> int:
+    """The number of the table's next merge; the first is 1."""
+    names = record_names(spark, lake.journal(spec.name))
+    return max((int(n.split(".")[0]) for n in names), default=0) + 1
+
+
+def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSpec, run: str | None = None) -> list[str]:
     """Upsert one batch of bronze rows into the current table of ``spec``; returns partitions written.
 
-    Partitioned tables rewrite only the months the batch touches, plus the
-    months that hold its keys today (should a key's month have changed), all
-    found with one small job that also counts rows to quarantine; an empty
-    batch writes nothing.  Dimensions are replaced whole (reported as
-    ``all``).  Merging the same batch twice changes nothing.
+    Partitioned tables rewrite only the months that held or now hold a row that
+    the batch changes.  What it changes is written first, so a merge that stops halfway is finished by
+    the next one.  An empty batch writes nothing.  Dimensions, and a table's first batch, are written whole
+    (a dimension is reported as ``all``).  Merging the same batch twice changes nothing.  ``run`` names
+    the merge in the journal, see :func:`merge_report`.
     """
-    stored = read_silver(spark, lake, spec)
-    months_set, valid, rejected, held = _batch_profile(batch, spec, stored)
+    finish_merges(spark, lake, spec)
+    months, valid, rejected = _batch_profile(batch, spec)
     if rejected:
         quarantine_rejected(spark, lake, batch, spec)
+    if not valid + rejected:
+        return []
+    stored, path = read_silver(spark, lake, spec), lake.silver(spec.name)
+    incoming = _incoming(batch, spec, stored.schema if stored is not None else None)
+    told = {"run": run, "rows": valid, "rejected": rejected, "months": months, "moved_from": []}
+    if valid and (stored is None or not spec.partitioned):
+        return _write_whole(spark, lake, spec, incoming if stored is None else union_by_name(stored, incoming), told)
+    merge = next_merge(spark, lake, spec)
     if not valid:
+        _note(spark, lake, spec, merge, told | {"written": []})
         return []
-    incoming = _incoming(batch, spec)
-    if not spec.partitioned:
-        union = incoming if stored is None else union_by_name(stored, incoming)
-        storage.publish(latest_per_key(union, spec.key, spec.version), lake.silver(spec.name))
-        return ["all"]
-    months_list = sorted(set(months_set) | set(held))
-    union = incoming
-    if stored is not None:
-        union = union_by_name(stored.where(F.col("order_month").isin(months_list)), incoming)
-    merged = latest_per_key(union, spec.key, spec.version)
-    _write_months(merged, lake.silver(spec.name), months_list)
-    return months_list
+    keys = incoming.select(spec.key)
+    held = None if spec.fixed_partition else key_directory.months_of(keys, lake.months(spec.name, spec.key))
+    if spec.fixed_partition:
+        stored = stored.where(F.col("order_month").isin(months))
+    elif held is not None:
+        stored = stored.where(F.col("order_month").isin(held))
+    return write_changes(spark, lake, spec, merged_changes(stored, incoming, spec.key, spec.version), told)
+
+
+def _note(spark: SparkSession, lake: Lake, spec: TableSpec, merge: int, told: dict) -> None:
+    """Record what merge number ``merge`` did, as begun and done at once."""
+    for state in ("begun", "done"):
+        write_record(spark, lake.journal(spec.name), f"{merge:08d}.{state}", told)
+
+
+def _write_whole(spark: SparkSession, lake: Lake, spec: TableSpec, rows: DataFrame, told: dict) -> list[str]:
+    """Write the current table from ``rows`` as a whole, with its directories of months."""
+    merge, path = next_merge(spark, lake, spec), lake.silver(spec.name)
+    current = latest_per_key(rows, spec.key, spec.version)
+    write_record(spark, lake.journal(spec.name), f"{merge:08d}.begun", told | {"whole": True})
+    storage.widen_schema(current, path)
+    if spec.partitioned:
+        storage.overwrite(write_layout(current, "order_month"), path, ["order_month"])
+        table = storage.read_table(spark, path)
+        if not spec.fixed_partition:
+            for column in (spec.key, *spec.found_by):
+                key_directory.build(table, lake.months(spec.name, column), column)
+    else:
+        storage.publish(current, path)
+    write_record(spark, lake.journal(spec.name), f"{merge:08d}.done", {})
+    return sorted(storage.partition_values(spark, path, "order_month")) if spec.partitioned else ["all"]
+
+
+def write_changes(spark: SparkSession, lake: Lake, spec: TableSpec, changes: DataFrame, told: dict) -> list[str]:
+    """Carry ``changes`` out on the current table; returns the months rewritten.
+
+    The changes are stored and recorded before the table is touched.
+    """
+    merge = next_merge(spark, lake, spec)
+    path = lake.changes(spec.name, merge)
+    storage.overwrite(changes.hint("rebalance"), path)
+    written = spark.read.schema(changes.schema).parquet(path)
+    pairs = written.groupBy(F.col("before.order_month").alias("old"), F.col("after.order_month").alias("new")).agg(F.count("*")).collect()
+    told = told | {"written": sorted({m for r in pairs for m in r[:2] if m is not None}),
+                   "moved_from": sorted({r["old"] for r in pairs if r["old"] is not None and r["new"] is not None and r["old"] != r["new"]})}
+    write_record(spark, lake.journal(spec.name), f"{merge:08d}.begun", told)
+    _carry_out(spark, lake, spec, merge, told["written"])
+    return told["written"]
+
+
+def read_changes(spark: SparkSession, lake: Lake, spec: TableSpec, merge: int) -> DataFrame:
+    """What merge number ``merge`` changed: key, before and after."""
+    return spark.read.parquet(lake.changes(spec.name, merge))
+
+
+def _carry_out(spark: SparkSession, lake: Lake, spec: TableSpec, merge: int, months: list[str]) -> None:
+    """Rewrite ``months`` of the current table by the changes of a merge; doing it again changes nothing."""
+    if months:
+        changes = read_changes(spark, lake, spec, merge)
+        rows = changes.where(F.col("after").isNotNull()).select("after.*")
+        if not spec.fixed_partition:
+            fresh = changes.where(F.col("after").isNotNull() & ~F.col("before.order_month").eqNullSafe(F.col("after.order_month"))).select("after.*")
+            for column in (spec.key, *spec.found_by):
+                listed = rows if column != spec.key else fresh
+                key_directory.add(listed, lake.months(spec.name, column), column)
+        stored = read_silver(spark, lake, spec).where(F.col("order_month").isin(months))
+        kept = stored.join(changes.select(F.col("key").alias(spec.key)), spec.key, "left_anti")
+        _write_months(union_by_name(kept, rows), lake.silver(spec.name), months)
+    write_record(spark, lake.journal(spec.name), f"{merge:08d}.done", {})
+
+
+def finish_merges(spark: SparkSession, lake: Lake, spec: TableSpec) -> None:
+    """Finish merges of the table that stopped after their changes were recorded."""
+    for name in open_records(record_names(spark, lake.journal(spec.name))):
+        told = read_record(spark, lake.journal(spec.name), f"{name}.begun")
+        _carry_out(spark, lake, spec, int(name), [] if told.get("whole") else told["written"])
+
+
+def merge_report(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...]) -> list[dict]:
+    """What each merge did, from the journal, in order.
+
+    ``run``, ``table_name``, ``rows`` merged and ``rejected``, ``months`` of the merged rows, ``written`` months, and
+    ``moved_from``: months that lost a row to another month.
+    """
+    out = []
+    for spec in specs:
+        path = lake.journal(spec.name)
+        out += [read_record(spark, path, n) | {"merge": int(n.split(".")[0]), "table_name": spec.name}
+                for n in record_names(spark, path) if n.endswith(".begun")]
+    return out
 
 
 def _write_months(merged: DataFrame, path: str, months: list[str]) -> None:
     """Dynamic overwrite of ``months``; a month left without rows is emptied."""
-    storage.replace_partitions(write_layout(merged, "order_month"), path, "order_month", months)
     storage.widen_schema(merged, path)
+    storage.replace_partitions(write_layout(merged, "order_month"), path, "order_month", months)
 
 
 def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
@@ -359,32 +491,60 @@ def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
     return rewritten
 
 
-def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS) -> Rewritten:
+def rebuild_current(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...] = SPECS,
+                    source: Callable[[TableSpec], DataFrame | None] | None = None) -> Rewritten:
     """Recompute every current table from all of bronze, replacing each whole.
 
+    ``source`` may give the rows of a table from elsewhere, such as a compacted copy of bronze.
+
     Tables without bronze files are skipped.  Months that no longer hold rows do
     not remain, because each partitioned table is overwritten as a whole.
     """
     rewritten: Rewritten = {}
     for spec in specs:
-        bronze = read_bronze(spark, lake, spec.name)
+        bronze = read_bronze(spark, lake, spec.name) if source is None else source(spec)
         if bronze is None:
             continue
-        if spec.required and _batch_profile(bronze, spec)[2]:
-            quarantine_rejected(spark, lake, bronze, spec)
-        cur = latest_per_key(_incoming(bronze, spec), spec.key, spec.version)
-        if spec.partitioned:
-            storage.overwrite(write_layout(cur, "order_month"), lake.silver(spec.name), ["order_month"])
-            storage.widen_schema(cur, lake.silver(spec.name))
-            months = sorted(r[0] for r in spark.read.parquet(lake.silver(spec.name))
-                            .select("order_month").distinct().collect())
-            rewritten[spec.name] = months
-        else:
-            storage.publish(cur, lake.silver(spec.name))
-            rewritten[spec.name] = ["all"]
+        finish_merges(spark, lake, spec)
+        rejected = 0
+        if spec.required or spec.allowed:
+            rejected = _batch_profile(bronze, spec)[2]
+            if rejected:
+                quarantine_rejected(spark, lake, bronze, spec)
+        known = storage.known_schema(spark, lake.silver(spec.name))
+        rewritten[spec.name] = _write_whole(spark, lake, spec, _incoming(bronze, spec, known), {"run": None, "rejected": rejected, "moved_from": []})
     return rewritten
 
 
+def withdraw_days(spark: SparkSession, lake: Lake, spec: TableSpec, days: list[dt.date]) -> DataFrame:
+    """Take the drops of ``days`` back out of the lake, as if they had never arrived; returns what this changes.
+
+    Only keys whose current row came with those drops can change: each gets its next-best version back from the
+    rest of bronze, or goes.  The result has the columns key, before and after.  Then the rows leave bronze
+    and their files the ledger, so the files can be taken anew.  Stopped halfway, it is finished by calling
+    it again.
+    """
+    finish_merges(spark, lake, spec)
+    bronze, stored = read_bronze(spark, lake, spec.name), read_silver(spark, lake, spec)
+    gone = bronze.where(F.col("ingest_day").isin(days))
+    batches = [r[0] for r in gone.select("_batch_id").distinct().collect()]
+    held = key_directory.months_of(gone.select(spec.key), lake.months(spec.name, spec.key)) if spec.partitioned else None
+    if held is not None:
+        stored = stored.where(F.col("order_month").isin(held))
+    before = stored.where(F.col("_batch_id").isin(batches))
+    rest = bronze.where(~F.col("ingest_day").isin(days)).join(before.select(spec.key), spec.key, "left_semi")
+    after = latest_per_key(_incoming(rest, spec, stored.schema), spec.key, spec.version)
+    merge = next_merge(spark, lake, spec)
+    write_changes(spark, lake, spec, paired(before, after, spec.key), {"run": "withdrawal", "rows": 0, "rejected": 0, "months": []})
+
+    files = gone.select(F.lit(spec.name).alias("table_name"), F.col("_source_file").alias("file_name")).distinct()
+    at = run_instant(read_ledger(spark, lake))
+    storage.append(files.withColumn("withdrawn_at", instant(at)), lake.withdrawn)
+    nothing = spark.createDataFrame([], bronze.schema)
+    storage.replace_partitions(nothing, lake.bronze(spec.name), "ingest_day", [d.isoformat() for d in days])
+    return read_changes(spark, lake, spec, merge)
+
+
 def current_table(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
     """The stored current table of ``spec`` with its output columns (lineage dropped)."""
     df = read_silver(spark, lake, spec)
@@ -406,7 +566,7 @@ def pending_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | No
         return None
     listed = ledger.where(F.col("table_name") == table).select("file_name", "arrival_day")
     if storage.has_data(spark, lake.merged):
-        done = spark.read.parquet(lake.merged).where(F.col("table_name") == table).select("file_name")
+        done = _standing(spark, lake, spark.read.parquet(lake.merged), "merged_at").where(F.col("table_name") == table).select("file_name")
         listed = listed.join(done, "file_name", "left_anti")
     return listed
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, audits, changelog, current, files, history, marts, reconcile
-from ..operators.reference_sql import (CURRENT_LINES_SQL, CURRENT_ORDERS_SQL, business_day_sql,
-                                       business_month_sql, daily_sales_sql)
+from ..operators.reference_sql import CURRENT_LINES_SQL, CURRENT_ORDERS_SQL, business_day_sql, business_month_sql
 from ..sources.tables import read_table
 from ..spec import ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS
 
@@ -46,9 +45,6 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_sales(current.current_orders(_t(spark, root, "order_feed"), _DAILY_COLS))
 
 
-DAILY_SALES_SQL = marts.DAILY_SALES_SQL
-
-
 def category_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per business month and product category: units and line revenue of earning orders."""
     orders = current.current_orders(_t(spark, root, "order_feed"), ("ordered_at", "status"))
@@ -57,25 +53,16 @@ def category_monthly(spark: SparkSession, root: str) -> DataFrame:
     return marts.category_monthly(orders, lines, _t(spark, root, "shop_products"))
 
 
-CATEGORY_MONTHLY_SQL = marts.CATEGORY_MONTHLY_SQL
-
-
 def top_category_months(spark: SparkSession, root: str) -> DataFrame:
     """The five month-category rows with the most revenue."""
     return marts.top_category_months(category_monthly(spark, root))
 
 
-TOP_CATEGORY_MONTHS_SQL = marts.TOP_CATEGORY_MONTHS_SQL
-
-
 def latest_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """The five most recent daily sales rows."""
     return marts.latest_daily_sales(daily_sales(spark, root))
 
 
-LATEST_DAILY_SALES_SQL = marts.LATEST_DAILY_SALES_SQL
-
-
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Orders, earning orders and earning revenue per business month."""
     return marts.monthly_revenue(current.current_orders(_t(spark, root, "order_feed"), _DAILY_COLS))
@@ -118,11 +105,6 @@ def daily_sales_as_of_day(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_sales(current.current_orders(feed, _DAILY_COLS))
 
 
-DAILY_SALES_AS_OF_DAY_SQL = daily_sales_sql(
-    CURRENT_ORDERS_SQL.replace("WHERE ordered_at IS NOT NULL",
-                               f"WHERE ordered_at IS NOT NULL AND arrival_day <= DATE '{AS_OF_CUTOFF}'"))
-
-
 def late_restatement_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Days and channels whose sales figures changed after first publication."""
     return history.late_restatement_by_day(_t(spark, root, "order_feed"))
@@ -555,23 +537,3 @@ o AS (SELECT table_name, content, arg_min(file_name, (landed_at, file_name)) AS
 SELECT f.table_name, f.file_name, o.copy_of FROM f JOIN o USING (table_name, content)
 WHERE f.file_name <> o.copy_of
 """
-
-
-# First figures by brute force: rebuild current orders once per business day d from rows
-# arrived by d + 1, and keep the orders whose winning version falls on d.
-LATE_RESTATEMENT_BY_DAY_SQL = f"""
-WITH v AS (SELECT * FROM order_feed WHERE ordered_at IS NOT NULL),
-days AS (SELECT DISTINCT {business_day_sql('ordered_at')} AS d FROM v),
-cand AS (SELECT days.d, v.* FROM days JOIN v ON v.arrival_day <= days.d + 1),
-w AS (SELECT * FROM cand
-      QUALIFY row_number() OVER (PARTITION BY d, order_id ORDER BY updated_at DESC, landed_at DESC) = 1),
-first AS (SELECT d AS day, channel, count(*) AS orders,
-                 coalesce(sum(total_cents) FILTER (WHERE status IN ('shipped', 'delivered')), 0) AS revenue
-          FROM w WHERE {business_day_sql('ordered_at')} = d GROUP BY ALL),
-final AS (SELECT day, channel, orders, revenue_cents AS revenue FROM ({DAILY_SALES_SQL}))
-SELECT coalesce(f.day, g.day) AS day, coalesce(f.channel, g.channel) AS channel,
-       coalesce(f.orders, 0)::BIGINT AS first_orders, coalesce(g.orders, 0)::BIGINT AS final_orders,
-       coalesce(f.revenue, 0)::BIGINT AS first_revenue_cents, coalesce(g.revenue, 0)::BIGINT AS final_revenue_cents
-FROM first f FULL JOIN final g ON f.day = g.day AND f.channel IS NOT DISTINCT FROM g.channel
-WHERE coalesce(f.orders, 0) <> coalesce(g.orders, 0) OR coalesce(f.revenue, 0) <> coalesce(g.revenue, 0)
-"""

@@ -8,7 +8,6 @@ does its work there, and returns what it reads back from the files it wrote.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +18,9 @@ from ..sources import storage
 from ..sources.tables import read_table
 from ..spec import CUSTOMERS, LAKE_SPECS, ORDER_ITEMS, ORDER_SNAPSHOT_COLUMNS, ORDERS, SPECS
 from . import lake as L
-from ..operators.reference_sql import (CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL,
-                                       CURRENT_ORDERS_SQL, business_day_sql, business_month_sql,
-                                       daily_sales_sql)
-from ..operators.marts import CATEGORY_MONTHLY_SQL
+from .mart_upkeep import refresh_marts
+from ..operators.reference_sql import (CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL,
+                                       business_day_sql, business_month_sql)
 from .reports import RECONCILE_WITH_SOURCE_SQL
 
 # Base load takes drops before this day; each later day up to the last is one increment.
@@ -210,21 +208,12 @@ def order_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, root: str, lake: L.Lake | None = None) -> DataFrame:
-    """Rebuild daily_sales and category_monthly from the current tables and publish each whole."""
+    """Publish daily_sales and category_monthly over the current tables, each replaced whole; rows per mart."""
     if lake is None:
         lake = load_lake(spark, root, "marts", "orders", "order_items")
-    orders = _current(spark, lake, ORDERS)
-    lines = _current(spark, lake, ORDER_ITEMS)
-    products = _t(spark, root, "shop_products")
-    built = {"daily_sales": marts.daily_sales(orders),
-             "category_monthly": marts.category_monthly(orders, lines, products)}
-    counts = {name: storage.publish(df, lake.gold(name)) for name, df in built.items()}
-    out = None
-    for name in counts:
-        part = storage.read_published(spark, lake.gold(name)).agg(
-            F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    refresh_marts(spark, lake, _t(spark, root, "shop_products"))
+    return current.union_by_name(*[storage.read_published(spark, lake.gold(name)).agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows"))
+                                   for name in ("daily_sales", "category_monthly")])
 
 
 def run_lakehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -318,8 +307,8 @@ def cluster_orders_by_time(spark: SparkSession, root: str, files: int | None = N
 
     The copy has one file per ``target_file_bytes`` of input (at least one per
     core), each a contiguous time range in row groups of ``row_group_bytes``.
-    Each month is read from the sorted copy through its half-open ``ordered_at``
-    range, which is what a range filter pushed to the scan selects.
+    Each month is the half-open ``ordered_at`` range that a range filter selects; all are answered in one scan
+    of the sorted copy.
     """
     lake = new_lake(spark, "cluster")
     if files is None:
@@ -327,10 +316,7 @@ def cluster_orders_by_time(spark: SparkSession, root: str, files: int | None = N
         files = max(spark.sparkContext.defaultParallelism, -(-size // target_file_bytes))
     orders = current.current_orders(_t(spark, root, "order_feed"))
     storage.write_clustered(orders, lake.clustered("orders"), "ordered_at", files, row_group_bytes)
-    sorted_copy = spark.read.parquet(lake.clustered("orders"))
-    months = [r[0] for r in orders.select("order_month").distinct().orderBy("order_month").collect()]
-    parts = [marts.monthly_revenue(marts.in_month(sorted_copy, m)).select("month", "orders", "revenue_cents") for m in months]
-    return reduce(DataFrame.unionByName, parts) if parts else marts.monthly_revenue(sorted_copy).select("month", "orders", "revenue_cents")
+    return marts.revenue_by_range(spark.read.parquet(lake.clustered("orders")))
 
 
 # ------------------------------------------------------------------ landing
@@ -383,39 +369,55 @@ def write_drops(drops: dict[str, DataFrame], lake: L.Lake) -> dict[str, int]:
 
 
 def run_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The whole job from final-state snapshots: daily drops, bronze, current tables, marts, reconciliation."""
+    """The whole job from final-state snapshots: daily drops, bronze, current tables, marts, views, reconciliation.
+
+    One row: the drops' days, the rows in bronze, and how current orders and the published mart compare with the
+    snapshot.  A version without an event time never arrives.
+    """
     lake = new_lake(spark, "snapshots")
     drops = daily_drops(spark, root)
+    drops["orders"] = drops["orders"].where(F.col("updated_at").isNotNull())
     write_drops(drops, lake)
     L.run_days(spark, lake, {table: L.read_landing(spark, lake, table) for table in drops})
     publish_marts(spark, root, lake)
+    register_views(spark, lake)
+    days = set().union(*(L.bronze_days(spark, lake, table) for table in drops))
+    rows = sum(bronze.count() for table in drops if (bronze := L.read_bronze(spark, lake, table)) is not None)
     sales = storage.read_published(spark, lake.gold("daily_sales"))
-    return reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS), sales)
+    checked = reconcile.reconcile_with_source(_t(spark, root, "shop_orders"), _current(spark, lake, ORDERS), sales)
+    return checked.select(F.lit(len(days)).cast("bigint").alias("days"), F.lit(rows).cast("bigint").alias("bronze_rows"), "*")
 
 
 # ------------------------------------------------------------------ ad hoc SQL
 
 
 def register_views(spark: SparkSession, lake: L.Lake) -> list[str]:
-    """Register the lake's current tables as ``silver.*`` and published marts as ``gold.*`` views."""
+    """Register the lake's current tables as ``silver.*`` and published marts as ``gold.*`` views.
+
+    A view shows every column that its table ever had.
+    """
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql("CREATE DATABASE IF NOT EXISTS gold")
     names = []
     for spec in LAKE_SPECS:
-        path = lake.silver(spec.name)
-        if not storage.has_data(spark, path):
-            continue
-        src = path if spec.partitioned else f"{path}/{storage.SNAPSHOT_PARTITION}={storage.SNAPSHOT_VALUE}"
-        spark.sql(f"CREATE OR REPLACE VIEW silver.{spec.name} AS SELECT * FROM parquet.`{src}`")
-        names.append(f"silver.{spec.name}")
+        table = L.read_silver(spark, lake, spec)
+        if table is not None:
+            path = lake.silver(spec.name) if spec.partitioned else storage.published_path(lake.silver(spec.name))
+            names.append(_view(spark, f"silver.{spec.name}", path, table.columns))
     for mart in storage.folders(spark, f"{lake.root}/gold"):
-        src = f"{lake.gold(mart)}/{storage.SNAPSHOT_PARTITION}={storage.SNAPSHOT_VALUE}"
-        if storage.exists(spark, src):
-            spark.sql(f"CREATE OR REPLACE VIEW gold.{mart} AS SELECT * FROM parquet.`{src}`")
-            names.append(f"gold.{mart}")
+        path = storage.published_path(lake.gold(mart))
+        if not mart.endswith("-schema") and storage.exists(spark, path):
+            names.append(_view(spark, f"gold.{mart}", path, storage.read_published(spark, lake.gold(mart)).columns))
     return names
 
 
+def _view(spark: SparkSession, name: str, path: str, columns: list[str]) -> str:
+    """A view of the Parquet files at ``path``, whose columns may differ."""
+    shown = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM parquet.`{path}` WITH (mergeSchema = true)")
+    return name
+
+
 # A question a user might ask of the layers: earning revenue per month and channel,
 # from the published daily mart, beside the current orders behind it.
 EXAMPLE_LAYER_SQL = """
@@ -493,12 +495,6 @@ FROM order_feed WHERE ordered_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_id, status, updated_at ORDER BY landed_at DESC) = 1
 """
 
-PUBLISH_MARTS_SQL = f"""
-SELECT 'daily_sales' AS mart, (SELECT count(*) FROM ({daily_sales_sql(CURRENT_ORDERS_SQL)}))::BIGINT AS rows
-UNION ALL
-SELECT 'category_monthly', (SELECT count(*) FROM ({CATEGORY_MONTHLY_SQL}))::BIGINT
-"""
-
 COMPACT_BRONZE_SQL = """
 SELECT 'orders' AS table_name, strftime(arrival_day, '%Y-%m') AS ingest_month, count(*)::BIGINT AS rows,
        sum(total_cents)::BIGINT AS control_sum FROM order_feed GROUP BY ALL

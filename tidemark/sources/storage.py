@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .records import read_record, record_names, write_record
+
 # Hidden constant partition of whole-table (published) tables: a dynamic
 # overwrite of it replaces the table only when the job commits, so a failed
 # build leaves the previous copy readable.
 SNAPSHOT_PARTITION = "snapshot"
 SNAPSHOT_VALUE = "current"
+# Start of the names of columns that a published table carries for its own upkeep.
+KEPT = "_kept_"
 
 
 def lake_location(spark: SparkSession, name: str = "lake") -> str:
@@ -152,28 +156,23 @@ def append(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] =
         _writer(df, "append", partition_by).parquet(path)
 
 
-def _schema_path(path: str) -> str:
-    return f"{path.rstrip('/')}-schema"
-
-
-def _known_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """All columns that were ever written to a table, in the order they came."""
-    if not has_data(spark, _schema_path(path)):
-        return None
+def known_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """All columns that were ever written to a table, in the order they came; None without a record of them."""
     fields: dict[str, T.StructField] = {}
-    for row in spark.read.schema("at timestamp, schema string").parquet(_schema_path(path)).orderBy("at").collect():
-        for f in T.StructType.fromJson(json.loads(row["schema"])):
+    folder = f"{path.rstrip('/')}-schema"
+    for name in record_names(spark, folder):
+        for f in T.StructType.fromJson(read_record(spark, folder, name)):
             fields.setdefault(f.name, f)
-    return T.StructType(list(fields.values()))
+    return T.StructType(list(fields.values())) if fields else None
 
 
 def widen_schema(df: DataFrame, path: str) -> None:
     """Record the columns of ``df`` as columns of the table at ``path``; nothing is written if all are known."""
     spark = df.sparkSession
-    known = _known_schema(spark, path)
+    known = known_schema(spark, path)
     if known is None or not set(df.columns) <= set(known.names):
-        one = spark.range(1).select(F.current_timestamp().alias("at"), F.lit(df.schema.json()).alias("schema"))
-        append(one, _schema_path(path))
+        folder = f"{path.rstrip('/')}-schema"
+        write_record(spark, folder, f"{len(record_names(spark, folder)):06d}", json.loads(df.schema.json()))
 
 
 def read_table(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
@@ -182,7 +181,7 @@ def read_table(spark: SparkSession, path: str, folders: list[str] | None = None)
     Files differ in their columns once one is added; those that lack it read as NULL.  Without a record
     of the columns, the files' own schemas are merged.
     """
-    known = _known_schema(spark, path)
+    known = known_schema(spark, path)
     reader = spark.read.option("basePath", path)
     reader = reader.schema(known) if known is not None else reader.option("mergeSchema", True)
     return reader.parquet(*[f"{path}/{f}" for f in folders] if folders else [path])
@@ -253,9 +252,15 @@ def publish(df: DataFrame, path: str) -> int:
     return rows
 
 
+def published_path(path: str) -> str:
+    """Where the rows of a table written by :func:`publish` lie."""
+    return f"{path}/{SNAPSHOT_PARTITION}={SNAPSHOT_VALUE}"
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`publish`."""
-    return spark.read.parquet(f"{path}/{SNAPSHOT_PARTITION}={SNAPSHOT_VALUE}")
+    """Read a table written by :func:`publish`, without the columns that its own upkeep needs (``_kept_...``)."""
+    whole = spark.read.parquet(f"{path}/{SNAPSHOT_PARTITION}={SNAPSHOT_VALUE}")
+    return whole.select(*[c for c in whole.columns if not c.startswith(KEPT)])
 
 
 def write_clustered(df: DataFrame, path: str, column: str, files: int,

@@ -6,7 +6,7 @@ tables are one configuration of it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,9 @@ class TableSpec:
         or ``None`` for an unpartitioned (dimension) table.
     control_sum: money column whose sum checks a copy or rewrite, or ``None``.
     required: columns a row must carry to be merged (others are quarantined).
+    allowed: columns with the only values that a row may carry to be merged.
+    optional: columns of ``columns`` that drops may lack, with their types, as DDL.
+    found_by: further columns by which rows are looked up, besides the key.
     fixed_partition: the partition column never changes for a key.  When set,
         a merge skips looking up which months hold the batch's keys, so its cost
         follows the touched months alone; when unset (the safe default), a key
@@ -36,6 +39,9 @@ class TableSpec:
     partition_time: str | None = None
     control_sum: str | None = None
     required: tuple[str, ...] = field(default_factory=tuple)
+    allowed: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    optional: str = ""
+    found_by: tuple[str, ...] = ()
     fixed_partition: bool = False
 
     @property
@@ -62,7 +68,10 @@ ORDERS = TableSpec(
     partition_time="ordered_at",
     control_sum="total_cents",
     required=("ordered_at",),
+    optional="promo_code string",
 )
+# Orders of which only known statuses are merged.
+CHECKED_ORDERS = replace(ORDERS, allowed=(("status", ORDER_STATUSES),))
 
 ORDER_ITEMS = TableSpec(
     name="order_items",
@@ -71,6 +80,7 @@ ORDER_ITEMS = TableSpec(
     version=("landed_at",),
     columns=("order_item_id", "order_id", "product_id", "quantity", "unit_price_cents",
              "line_total_cents", "ordered_at"),
+    found_by=("order_id",),
     partition_time="ordered_at",
     control_sum="line_total_cents",
 )

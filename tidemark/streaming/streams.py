@@ -12,15 +12,16 @@ month it belongs to, because the current table itself is the state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..operators import audits, marts
+from ..operators import audits
 from ..plans import lake as L
-from ..sources import storage
-from ..spec import ORDER_ITEMS, ORDERS, SPEC_BY_NAME, TableSpec
+from ..spec import SPEC_BY_NAME
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -60,68 +61,25 @@ def ingest_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFra
     _run(_start(stream, checkpoint, handle, f"bronze_{table}"))
 
 
-def _ingest_and_merge(spark: SparkSession, lake: L.Lake, spec: TableSpec, batch: DataFrame) -> list[str]:
-    """Ingest a micro-batch to bronze and merge the files it added into silver; returns months written."""
-    stats = L.run_days(spark, lake, {spec.name: batch})
-    return stats.get(spec.name, [])
-
-
 def merge_stream(spark: SparkSession, lake: L.Lake, table: str, stream: DataFrame, checkpoint: str,
-                 after_merge=None) -> None:
+                 after_merge: Callable[[], None] | None = None) -> None:
     """Keep the current table of ``table`` up to date from a stream of landed rows.
 
     Each micro-batch is ingested to bronze and merged into the months it
-    touches; ``after_merge(months)`` then runs with the months written.
+    touches; ``after_merge`` then runs, such as a refresh of the marts.  It also runs before the first
+    micro-batch, as an earlier run may have stopped between its merge and the refresh.
     """
     spec = SPEC_BY_NAME[table]
+    refresh = after_merge or (lambda: None)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        months = _ingest_and_merge(spark, lake, spec, batch)
-        if after_merge is not None and months:
-            after_merge(months)
+        L.run_days(spark, lake, {spec.name: batch})
+        refresh()
 
+    refresh()
     _run(_start(stream, checkpoint, handle, f"merge_{table}"))
 
 
-def _restate(spark: SparkSession, lake: L.Lake, mart: str, fresh: DataFrame, month: Column, months: list[str]) -> None:
-    """Publish ``fresh`` in place of the mart's rows of ``months``, in the layout of every published mart."""
-    path = lake.gold(mart)
-    if storage.has_data(spark, path):
-        fresh = storage.read_published(spark, path).where(~month.isin(months)).unionByName(fresh)
-    storage.publish(fresh, path)
-
-
-def refresh_daily_sales(spark: SparkSession, lake: L.Lake, months: list[str]) -> None:
-    """Recompute the daily sales mart for the business months just rewritten in silver orders.
-
-    Other months keep their rows; past days are restated when a late version lands.
-    """
-    orders = L.current_table(spark, lake, ORDERS).where(F.col("order_month").isin(months))
-    _restate(spark, lake, "daily_sales", marts.daily_sales(orders), F.date_format("day", "yyyy-MM"), months)
-
-
-def refresh_category_monthly(spark: SparkSession, lake: L.Lake, products: DataFrame,
-                             months: list[str]) -> None:
-    """Recompute the category mart after ``months`` of current orders or lines were rewritten.
-
-    A line counts in the month of its order, which may not be the month the line is stored in.  So the
-    months of the orders behind rewritten lines are restated too, and lines are found by their order.
-    """
-    if not (storage.has_data(spark, lake.silver("orders"))
-            and storage.has_data(spark, lake.silver("order_items"))):
-        return
-    orders, lines = L.current_table(spark, lake, ORDERS), L.current_table(spark, lake, ORDER_ITEMS)
-    behind = orders.join(lines.where(F.col("order_month").isin(months)).select("order_id"), "order_id", "left_semi")
-    restated = sorted({*months, *(r[0] for r in behind.select("order_month").distinct().collect())})
-    mart = marts.category_monthly(orders.where(F.col("order_month").isin(restated)), lines, products)
-    _restate(spark, lake, "category_monthly", mart, F.col("month"), restated)
-
-
-def read_monthly_mart(spark: SparkSession, lake: L.Lake, mart: str) -> DataFrame:
-    """A mart kept by :func:`refresh_daily_sales` or :func:`refresh_category_monthly`."""
-    return storage.read_published(spark, lake.gold(mart))
-
-
 def late_monitor(stream: DataFrame, sink, checkpoint: str) -> None:
     """Per drop day, rows, late rows and the greatest delay, counted whenever rows arrive.
 
