@@ -11,18 +11,14 @@ REPORTS = sorted(name[:-4].lower() for name in dir(reports)
                  if name.endswith("_SQL") and not name.startswith("_")
                  and callable(getattr(reports, name[:-4].lower(), None)))
 
-# Reports whose answer depends on which of two non-identical rows tied on their
-# version is kept; the odd tables hold such ties, and both answers are allowed.
-TIE_SENSITIVE = {"category_monthly", "top_category_months", "orphan_lines", "order_line_consistency",
-                 "reconcile_rows", "reconcile_with_source", "table_diff", "unknown_products"}
 
-
-# Compared with hand-built orders in test_changelog.py.
-TESTED_BY_HAND = {"order_versions_from_snapshot", "late_arrival_sample", "changelog_completeness"}
+# Compared with hand-built orders in test_changelog.py, and with plain Python in test_marts.py.
+TESTED_BY_HAND = {"order_versions_from_snapshot", "late_arrival_sample", "changelog_completeness", "daily_sales", "category_monthly",
+                  "top_category_months", "latest_daily_sales", "daily_sales_as_of_day", "late_restatement_by_day"}
 
 
 def test_every_report_has_sql():
-    assert len(REPORTS) >= 34 and not TESTED_BY_HAND & set(REPORTS)
+    assert len(REPORTS) >= 28 and not TESTED_BY_HAND & set(REPORTS)
     assert all(callable(getattr(reports, name)) for name in TESTED_BY_HAND)
 
 
@@ -31,7 +27,7 @@ def test_report_matches_sql(spark, sf001, name):
     assert_same(getattr(reports, name)(spark, sf001), duck(sf001), getattr(reports, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", [n for n in REPORTS if n not in TIE_SENSITIVE])
+@pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(reports, name)(spark, odd), duck(odd), getattr(reports, f"{name.upper()}_SQL"))
 

@@ -8,7 +8,9 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import row_fingerprint
@@ -73,46 +75,43 @@ def repeated_rows_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def suspected_resends(files: DataFrame) -> DataFrame:
+    """Files whose checksum and row count another file had before: file_name and the earliest such file as copy_of.
+
+    ``files`` has one row per file: file_name, rows, md5 and landed_at.  The original of equal files is the
+    earliest landed, then the one with the smallest name.
+    """
+    alike = Window.partitionBy("md5", "rows")
+    first = F.min(F.struct("landed_at", "file_name")).over(alike)["file_name"]
+    return files.select("file_name", first.alias("copy_of")).where(F.col("file_name") != F.col("copy_of"))
+
+
+def verified_copies(rows: DataFrame, suspected: DataFrame, content: list[str]) -> DataFrame:
+    """The ``suspected`` copies that hold the rows of their original, each as often; only their rows are compared.
+
+    Both files have the same number of rows, so they are equal when each row of the copy is in the original
+    as often.  A copy is held against its original alone, so no group of equal files is expanded into pairs.
+    """
+    named = suspected.select("file_name").union(suspected.select("copy_of")).distinct()
+    counts = rows.join(named, "file_name", "left_semi").groupBy("file_name", *content).agg(F.count("*").alias("n"))
+    row = F.struct(*content, "n")
+    copies = counts.select("file_name", row.alias("row")).join(suspected, "file_name")
+    originals = counts.select(F.col("file_name").alias("copy_of"), row.alias("row"), F.lit(True).alias("there"))
+    return (copies.join(originals, ["copy_of", "row"], "left").groupBy("file_name", "copy_of")
+            .agg(F.count_if(F.col("there").isNull()).alias("other")).where("other = 0").select("file_name", "copy_of"))
+
+
 def resent_files(feeds: dict[str, DataFrame]) -> DataFrame:
     """Landed files that repeat another file of the same feed under a second name.
 
-    Files are grouped by their multiset checksum; the original of a group is the
-    earliest landed (then smallest name).  Every candidate copy is then verified
-    row by row against its original only, so no group is expanded into pairs:
-    the copy must have the same row count and every distinct row of it must
-    appear in the original with the same repeat count.
+    One pass sums up each file; rows are compared only where the sums agree.
     """
-    out = None
+    out = []
     for table, df in feeds.items():
         content = content_columns(df)
-        sums = file_checksums(df, "file_name", content)
-        landed = df.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        files = sums.join(landed, "file_name")
-        originals = (files.groupBy("md5", "rows")
-                     .agg(F.min(F.struct("landed_at", "file_name")).alias("_o"))
-                     .select("md5", "rows", F.col("_o.file_name").alias("copy_of")))
-        candidates = (files.join(originals, ["md5", "rows"])
-                      .where(F.col("file_name") != F.col("copy_of"))
-                      .select("file_name", "copy_of"))
-        # Row-by-row check: per (file, content) repeat counts of copy and original must agree.
-        counts = df.groupBy("file_name", *content).agg(F.count(F.lit(1)).alias("_n"))
-        copy_side = counts.join(candidates, "file_name")
-        orig_side = counts.withColumnRenamed("file_name", "copy_of")
-        cond = [copy_side["copy_of"] == orig_side["copy_of"], copy_side["_n"] == orig_side["_n"]]
-        cond += [copy_side[c].eqNullSafe(orig_side[c]) for c in content]
-        matched = (copy_side.join(orig_side, cond, "left_semi")
-                   .groupBy("file_name").agg(F.count(F.lit(1)).alias("_matched")))
-        distinct_per_copy = copy_side.groupBy("file_name").agg(F.count(F.lit(1)).alias("_distinct"))
-        orig_distinct = (counts.groupBy(F.col("file_name").alias("copy_of"))
-                         .agg(F.count(F.lit(1)).alias("_orig_distinct")))
-        verified = (candidates.join(distinct_per_copy, "file_name")
-                    .join(matched, "file_name", "left")
-                    .join(orig_distinct, "copy_of")
-                    .where((F.coalesce(F.col("_matched"), F.lit(0)) == F.col("_distinct"))
-                           & (F.col("_distinct") == F.col("_orig_distinct")))
-                    .select(F.lit(table).alias("table_name"), "file_name", "copy_of"))
-        out = verified if out is None else out.unionByName(verified)
-    return out
+        suspected = suspected_resends(file_checksums(df, "file_name", content, {"landed_at": F.min("landed_at")}))
+        out.append(verified_copies(df, suspected, content).select(F.lit(table).alias("table_name"), "file_name", "copy_of"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def file_ledger(feeds: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from ..functions.calendar import batch_id, business_month, instant
 from ..functions.hashing import row_fingerprint
 from ..operators.changes import merged_changes, paired
 from ..operators.current import align, latest_per_key, rejection, union_by_name, valid_rows
-from ..operators.files import file_checksums
+from ..operators.files import file_checksums, suspected_resends, verified_copies
 from ..sources import key_directory, storage
 from ..sources.records import read_record, record_names, write_record
 from ..spec import LAKE_SPECS, SPECS, TableSpec
@@ -101,15 +101,13 @@ Rewritten = dict[str, list[str]]
 # ---------------------------------------------------------------- ledger
 
 
-LEDGER_COLUMNS = ("file_name", "table_name", "md5", "batch_id", "ingested_at", "arrival_day", "rows")
-
-
 def seed_ledger(spark: SparkSession, lake: Lake, ledger: DataFrame) -> None:
     """Start the lake's ledger from a list of files that an earlier run took."""
     cols = [F.col(c) for c in ("file_name", "table_name", "md5", "batch_id", "ingested_at")]
     seeded = ledger.select(*cols,
                            F.lit(None).cast("date").alias("arrival_day"),
-                           F.lit(None).cast("bigint").alias("rows"))
+                           F.lit(None).cast("bigint").alias("rows"),
+                           F.lit(None).cast("timestamp").alias("landed_at"))
     storage.append(seeded, lake.ledger)
 
 
@@ -275,10 +273,29 @@ def remove_unrecorded(spark: SparkSession, lake: Lake, table: str, days: list[dt
 
 def _ledger_entries(rows: DataFrame, table: str, content: list[str], now: dt.datetime) -> DataFrame:
     """One ledger row per file of ``rows``: checksum, row count, batch and first arrival day."""
-    taken = file_checksums(rows, "_source_file", content, {"arrival_day": F.min("arrival_day")})
+    taken = file_checksums(rows, "_source_file", content, {"arrival_day": F.min("arrival_day"), "landed_at": F.min("landed_at")})
     return taken.select(F.col("_source_file").alias("file_name"), F.lit(table).alias("table_name"), "md5",
                         batch_id("arrival_day").alias("batch_id"),
-                        instant(now).alias("ingested_at"), "arrival_day", "rows")
+                        instant(now).alias("ingested_at"), "arrival_day", "rows", "landed_at")
+
+
+def resent_files(spark: SparkSession, lake: Lake, table: str) -> DataFrame | None:
+    """Files in bronze that repeat an earlier one under another name: file_name and copy_of.
+
+    The ledger's checksums, taken at ingest, name the suspects; only the days of their files are read.
+    """
+    ledger = read_ledger(spark, lake)
+    if ledger is None:
+        return None
+    taken = ledger.where((F.col("table_name") == table) & F.col("rows").isNotNull())
+    suspected = suspected_resends(taken)
+    both = suspected.select("file_name").union(suspected.select("copy_of")).distinct()
+    days = [r[0] for r in taken.join(both, "file_name", "left_semi").select("arrival_day").distinct().collect()]
+    rows = read_bronze(spark, lake, table, days)
+    if rows is None:
+        return suspected
+    content = [c for c in rows.columns if c not in ("file_name", "landed_at", "_source_file", *BRONZE_LINEAGE)]
+    return verified_copies(rows.drop("file_name").withColumnRenamed("_source_file", "file_name"), suspected, content)
 
 
 # ---------------------------------------------------------------- silver

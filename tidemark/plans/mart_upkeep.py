@@ -93,6 +93,8 @@ def refresh_category_monthly(spark: SparkSession, lake: L.Lake, products: DataFr
     entries = None if old is None else [_later_changes(spark, lake, s, old[1][s.name]) for s in (ORDERS, ORDER_ITEMS)]
     if entries is None or None in entries:
         rows = marts.category_totals(L.current_table(spark, lake, ORDERS), L.current_table(spark, lake, ORDER_ITEMS), products)
+    elif not any(entries):
+        rows = old[0].toDF(*columns)
     else:
         order_changes, line_changes = (_netted(spark, lake, s, e) for s, e in zip((ORDERS, ORDER_ITEMS), entries))
         ids = changes.affected_orders(order_changes, line_changes)
