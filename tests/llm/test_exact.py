@@ -172,6 +172,7 @@ def test_encoding_equals_the_tokenizers_library(odd_docs, odd_texts):
     got = bpe.encode(odd_docs, VOCABULARY, words=50).collect()
     assert sorted(bytes(r.token_ids) for r in got) == sorted(want)
     assert sorted(r.decoded for r in got) == sorted(rows)
+    assert all(r.decoded == library.decode(np.frombuffer(r.token_ids, "<u4").tolist(), skip_special_tokens=False) for r in got)
 
 
 @needs_vocabulary
@@ -193,10 +194,14 @@ def test_direct_codes_read_any_number():
 
 
 @needs_vocabulary
-def test_token_store_round_trip(spark, odd_docs, tmp_path):
+def test_token_store_round_trip(spark, odd_docs, no_docs, tmp_path):
+    from tokenizers import Tokenizer
     path = f"file://{tmp_path}/store"
     token_store.write_store(odd_docs, path, VOCABULARY, block_tokens=500)
     ids = {r.doc_id: bytes(r.token_ids) for r in bpe.encode(odd_docs.where("doc_id is not null"), VOCABULARY, words=5).collect()}
+    library = Tokenizer.from_file(VOCABULARY)
+    assert ids == {r.doc_id: np.array(library.encode(r.text or "", add_special_tokens=False).ids, "<u4").tobytes()
+                   for r in odd_docs.where("doc_id is not null").collect()}
     at, last = 0, -1
     for r in token_store.read_store(spark, path).orderBy("start").collect():
         assert r.start == at and (r.doc_id is None or r.doc_id >= last)
@@ -204,6 +209,19 @@ def test_token_store_round_trip(spark, odd_docs, tmp_path):
             last = r.doc_id
             assert bytes(r.ids) == ids[r.doc_id] + np.array([token_store.END_ID], "<u4").tobytes()
         at += len(r.ids) // 4
+    token_store.write_store(no_docs, f"{path}-empty", VOCABULARY)
+    assert token_store.read_store(spark, f"{path}-empty").count() == 0
+
+
+@needs_vocabulary
+def test_kept_pieces_keep_their_ids(monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_store, "HELD_PIECES", 3)
+    text = bpe.vocabulary_text(VOCABULARY)
+    merge, library = token_store.library_merge(text), Tokenizer.from_str(text)
+    for words in (["one", " two"], [" two", " three", "tokenization"], [], [" anew", "one"], ["one"]):
+        ids, sizes = merge(words)
+        assert ids.tolist() == [i for w in words for i in library.encode(w, add_special_tokens=False).ids] and len(sizes) == len(words)
 
 
 def test_only_oversized_shards_split(spark):

@@ -38,6 +38,21 @@ def test_only_texts_in_known_languages_stay(spark):
     assert {r.doc_id for r in language_id.in_known_languages(unlabelled).collect()} == {r[0] for r in rows} - {2000}
 
 
+def test_few_labelled_texts_of_any_size_set_a_floor(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 10 if i < 60 else 40 if i < 80 else 300), "aa") for i in range(90)] + [(100 + i, prose(rng, n, "абвгдежзик"), None) for i, n in enumerate((10, 40, 300, 900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.in_known_languages(docs).collect()} == set(range(90))
+
+
+def test_floors_pool_neighbouring_sizes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "FLOOR_TEXTS", 3)
+    rows = [(2, 0.9), (5, 0.5), (5, 0.6), (16, 0.7), (17, 0.8), (18, 0.75), (40, 0.3)]
+    floors = language_id.score_floors(spark.createDataFrame(rows, "n_trigrams long, lang_score double"))
+    assert [(size, round(f / language_id.FLOOR_SLACK, 3)) for size, f in floors] == [(2, 0.5), (4, 0.3)]
+    assert language_id.score_floors(spark.createDataFrame([(0, 0.0)], "n_trigrams long, lang_score double")) == []
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(6)
     rows = []
@@ -76,6 +91,21 @@ def test_a_host_s_record_decides_on_soft_faults(spark):
     assert not any(kept[500 + i] for i in range(60)) and not kept[600]
 
 
+def test_small_hosts_are_judged_by_the_record_of_all(spark):
+    rng = random.Random(5)
+    one_each = [(f"h{i}", rng.random() < 0.17) for i in range(1000)]
+    even = [(f"h{i % 20}", i % 6 == 0) for i in range(6000)]
+    apart = [(f"h{i % 20}", rng.random() < (0.9 if i % 20 < 4 else 0.05)) for i in range(6000)] + [("new", True)]
+    for rows, spread in ((one_each, 0.02), (even, 0.02), (apart, None)):
+        counted = spark.createDataFrame(rows, "source string, base_failed boolean").withColumn("soft_failed", F.lit(False))
+        rates = {r.host: r.host_rate for r in host_rules.host_rates(counted, "source").collect()}
+        if spread is not None:
+            assert max(rates.values()) - min(rates.values()) <= spread
+        else:
+            assert rates["h1"] > 0.8 and rates["h9"] < 0.1 and 0.2 < rates["new"] < 0.9
+    assert host_rules.host_rates(counted.limit(0), "source").count() == 0
+
+
 def test_tagger_gradients():
     rng = np.random.default_rng(0)
     tagger = Tagger(5, hidden=4)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import documents, map_frames, ragged_take
+from tidemark.llm.common import documents, map_frames, ragged_take, stored
 from tidemark.llm.lexicon import Lexicon, compile_lexicon
 from tidemark.llm.pieces import Pieces, chunks
 
@@ -45,20 +45,27 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
+class SpecialTokens:
+    """The special tokens of a tokenizer file: ``special`` maps them to their ids."""
+
+    def __init__(self, spec: dict):
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.special_pattern = regex.compile("(" + "|".join(
+            regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
+
+
+class Vocabulary(SpecialTokens):
     """Tokens, ranked merges and special tokens of a byte-level BPE tokenizer file."""
 
     def __init__(self, text: str):
         spec = json.loads(text)
+        super().__init__(spec)
         byte_of, ids = _byte_letters(), spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.pairs, self.rank = keys[order], order.astype(np.int64)
         self.merged = np.array([ids[a + b] for a, b in merges], np.uint32)
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.special_pattern = regex.compile("(" + "|".join(
-            regex.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self.of_byte = np.zeros(256, np.uint32)
         tokens = [b""] * (1 + max([*ids.values(), *self.special.values()]))
         for token, i in ids.items():
@@ -82,7 +89,7 @@ class Vocabulary:
         In every step each word takes its best-ranked merge wherever it applies, from the left.
         """
         raw = [w.encode("utf-8", "replace") for w in words]
-        sizes = np.array([len(w) for w in raw])
+        sizes = np.array([len(w) for w in raw], np.int64)
         ids = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
         rank = np.full(len(ids), _NONE)
@@ -120,9 +127,12 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary; ``merge`` gives the ids of pieces that the lexicon lacks."""
+    """Encodes texts with a vocabulary; ``merge`` gives the ids of pieces that the lexicon lacks.
+
+    With a ``merge`` of its own, it needs only the vocabulary's special tokens.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None, merge=None):
+    def __init__(self, vocabulary: SpecialTokens, lexicon: Lexicon | None = None, merge=None):
         self.vocabulary, self.lexicon, self.merge = vocabulary, lexicon, merge or vocabulary.merge
 
     def _part_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +176,8 @@ def frequent_pieces(df: DataFrame, text: str = "text", words: int = LEXICON_WORD
 
     Each task keeps a frequent-items summary: when it holds more than eight times ``words``
     pieces, all counts fall by what leaves four times ``words``, so memory is bounded and every
-    piece with more than a small share of a task's text stays.
+    piece with more than a small share of a task's text stays.  Among pieces of equal count the hash decides.
+    A cut-off from a sketch of the counts leaves few more than ``words`` rows to sort, however many tasks there are.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter[str] = Counter()
@@ -182,8 +193,11 @@ def frequent_pieces(df: DataFrame, text: str = "text", words: int = LEXICON_WORD
         top = held.most_common(2 * words)
         yield pd.DataFrame({"piece": [p for p, _ in top], "n": [n for _, n in top]})
 
-    return (df.select(F.col(text).alias("text")).transform(map_frames, count, "piece string, n long")
-            .groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(words))
+    counted = df.select(F.col(text).alias("text")).transform(map_frames, count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    ranked = stored(counted.withColumn("rank", F.col("n") + F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) / (1 << 20)), "pieces")
+    if (total := ranked.count()) > 2 * words:
+        ranked = ranked.where(F.col("rank") >= ranked.agg(F.percentile_approx("rank", 1 - 1.5 * words / total, 100_000)).first()[0])
+    return ranked.orderBy(F.desc("rank"), "piece").limit(words).select("piece", "n")
 
 
 def build_lexicon(df: DataFrame, vocabulary: Vocabulary, text: str = "text", words: int = LEXICON_WORDS) -> bytes:

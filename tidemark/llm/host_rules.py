@@ -1,7 +1,7 @@
 """Quality rules that weigh a document's faults by its host's record.
 
 Each document is held against fixed rules.  The rate of failing documents per host is shrunk towards
-the rate of all hosts with a beta prior fitted to the hosts themselves, so a host with few documents is
+the rate of all documents with a beta prior fitted to the hosts themselves, so a host with few documents is
 not judged by them alone.  A document then goes if it fails a base rule, if it fails a softer rule
 and its host has no clean record, or if nearly all that its host sends fails.
 
@@ -75,14 +75,21 @@ def count_rules(df: DataFrame, text: str = "text") -> DataFrame:
 def host_rates(counted: DataFrame, host: str) -> DataFrame:
     """Per host: documents, failing ones and the shrunk rate of failure.
 
-    The prior has the mean and variance of the hosts' rates (method of moments).
+    The prior's mean is that of all documents, and its variance that of the hosts' true rates: how far their rates
+    lie apart, weighted by documents, less what chance alone can give hosts of their sizes (two standard deviations
+    above its mean).  Hosts that differ by no more than that get the mean.
     """
     hosts = counted.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("host_docs"), F.sum((F.col("base_failed") | F.col("soft_failed")).cast("long")).alias("host_failed"))
-    rate = F.col("host_failed") / F.col("host_docs")
-    m, v = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    m = min(max(m or 0.0, 1e-3), 1 - 1e-3)
-    weight = max(m * (1 - m) / max(v or 0.0, 1e-6) - 1, 1.0)
+    docs, failed, squares, rates, count = (x or 0 for x in hosts.agg(
+        F.sum("host_docs"), F.sum("host_failed"), F.sum(F.col("host_docs").cast("double") ** 2),
+        F.sum(F.col("host_failed").cast("double") ** 2 / F.col("host_docs")), F.count("*")).first())
+    m = min(max(failed / max(docs, 1), 1e-3), 1 - 1e-3)
+    free = max(count - 1, 0)
+    chance = m * (1 - m) * (free + (8 * free) ** 0.5)
+    share = docs - squares / max(docs, 1) - free  # how much a true variance adds to the sum of squares
+    variance = max(rates - docs * m * m - chance, 0.0) / share if share > 0 else 0.0
+    weight = min(max(m * (1 - m) / max(variance, 1e-12) - 1, 1.0), 1e9)
     return hosts.withColumn("host_rate", (F.col("host_failed") + m * weight) / (F.col("host_docs") + weight))
 
 

@@ -15,6 +15,7 @@ them depends on how many different trigrams the text has, and is learnt from lab
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from tidemark.llm.pieces import LETTER, char_classes
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-FLOOR_TEXTS = 100  # labelled texts needed to set a floor
+FLOOR_TEXTS = 100  # labelled texts of neighbouring sizes that set a floor together, or all if there are fewer
 FLOOR_SHARE = 0.001  # of labelled texts may be labelled wrongly, and set no floor
 FLOOR_SLACK = 0.8
 _PART = 1_000_000
@@ -136,17 +137,39 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def score_floors(scored: DataFrame) -> list[tuple[int, float]]:
+    """The least score of labelled texts by size class (the logarithm of their different trigrams), as (last class, floor).
+
+    Scores are counted in thousandths.  Classes with few labelled texts are pooled with their neighbours until
+    FLOOR_TEXTS texts set a floor together; a remainder joins the classes before it.  The first floor also
+    holds for smaller texts, and the last one for all larger ones.
+    """
+    step = F.floor(F.col("lang_score") * 1000).cast("int").alias("step")
+    counts = scored.where("n_trigrams > 0").groupBy(F.floor(F.log2("n_trigrams")).cast("int").alias("size"), step).agg(F.count("*").alias("n"))
+    pools: list[tuple[int, np.ndarray]] = []
+    for size, own in groupby(sorted(map(tuple, counts.collect())), key=lambda r: r[0]):  # some 30 classes of 1,001 steps at most
+        texts = np.zeros(1001, np.int64)
+        for _, at, n in own:
+            texts[at] += n
+        if pools and pools[-1][1].sum() < FLOOR_TEXTS:
+            texts += pools.pop()[1]
+        pools.append((size, texts))
+    if len(pools) > 1 and pools[-1][1].sum() < FLOOR_TEXTS:
+        texts = pools.pop()[1]
+        pools[-1] = pools[-1][0], pools[-1][1] + texts
+    lowest = [int(np.searchsorted(np.cumsum(texts), FLOOR_SHARE * texts.sum(), "right")) for _, texts in pools]
+    return [(size, FLOOR_SLACK * low / 1000) for (size, _), low in zip(pools, lowest)]
+
+
 def in_known_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``df`` whose text is in one of its labelled languages; with too few labels, all whose text has a letter."""
+    """The rows of ``df`` whose text is in one of its labelled languages; without labels to learn from, all whose text has a letter."""
     held_out = in_fold(key, 3, 1)
     prototypes = learn_prototypes(df.where(~held_out), text, lang)
-    size = F.floor(F.log2("n_trigrams"))
     labelled = df.where(held_out & F.col(lang).isNotNull()).select(F.col(text).alias("text"))
-    floors = identify(labelled, prototypes).where("n_trigrams > 0").groupBy(size.alias("size")).agg(
-        F.percentile_approx("lang_score", FLOOR_SHARE, 10_000).alias("score"), F.count("*").alias("n")).where(F.col("n") >= FLOOR_TEXTS)
-    floor = F.lit(0.0)
-    for r in floors.orderBy("size").collect():  # a size without a floor has that of the next smaller one
-        floor = F.when(size >= r["size"], FLOOR_SLACK * r.score).otherwise(floor)
+    floors = score_floors(identify(labelled, prototypes)) or [(0, 0.0)]
+    size, floor = F.floor(F.log2("n_trigrams")), F.lit(floors[-1][1])
+    for last, least in reversed(floors[:-1]):
+        floor = F.when(size <= last, least).otherwise(floor)
     return identify(df, prototypes, text).where((F.col("n_trigrams") > 0) & (F.col("lang_score") >= floor)).select(df.columns)
 
 

@@ -187,7 +187,10 @@ def snippets(df: DataFrame, text: str = "text", count: int = SAMPLE) -> list[str
     """Up to ``count`` different snippets around a text's first digit or @, chosen by their hashes."""
     start = F.regexp_instr(text, F.lit("[0-9@]"))
     cut = df.where(start > 0).select(F.substring(F.col(text), F.greatest(start - SNIPPET // 3, F.lit(1)), F.lit(SNIPPET)).alias("s"))
-    return [r.s for r in cut.distinct().orderBy(F.xxhash64("s"), "s").limit(count).collect()]
+    # few more than ``count`` snippets pass, so no task sends a list of its own to the driver
+    share = 2 * count / max(cut.agg(F.approx_count_distinct("s")).first()[0], 1)
+    chosen = cut.where(F.pmod(F.xxhash64("s"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(share, 1)))).distinct()
+    return [r.s for r in chosen.orderBy(F.pmod(F.xxhash64("s"), F.lit(1 << 40)), "s").limit(count).collect()]
 
 
 def _written(spans: list[Span]) -> str:

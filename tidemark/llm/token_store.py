@@ -10,8 +10,10 @@ first, and rows that repeat a key are kept, in no fixed order among themselves.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import Encoder, Vocabulary, vocabulary_text
-from tidemark.llm.common import documents, map_frames
+from tidemark.llm.bpe import Encoder, SpecialTokens, vocabulary_text
+from tidemark.llm.common import documents, map_frames, ragged_take
 from tidemark.llm.direct_codes import DirectCodes, pack
 from tidemark.sources.storage import lake_location
 
@@ -40,26 +42,39 @@ def library_merge(vocabulary: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    held: dict[str, list[int]] = {}  # pieces of earlier chunks come up again
+    held: dict[str, int] = {}  # places of earlier pieces, which come up again
+    ids, ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def merge(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal ids, ends
         if len(held) > HELD_PIECES:
             held.clear()
+            ids, ends = ids[:0], ends[:1]
         new = [w for w in words if w not in held]
-        held.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [held[w] for w in words]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids])
+        found = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        held.update(zip(new, range(len(held), len(held) + len(new))))
+        ends = np.concatenate((ends, ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)))
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        at = np.fromiter(map(held.__getitem__, words), np.int64, len(words))
+        sizes = ends[at + 1] - ends[at]
+        return ragged_take(ids, ends[at], sizes), sizes
 
     return merge
 
 
+@lru_cache(1)
+def library_encoder(vocabulary: str) -> Encoder:
+    """An encoder that a worker process keeps for its next tasks, with the pieces it has seen."""
+    return Encoder(SpecialTokens(json.loads(vocabulary)), merge=library_merge(vocabulary))
+
+
 def write_store(df: DataFrame, path: str, vocabulary_path: str | None = None, end_id: int = END_ID,
                 block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``df`` (doc_id, text) and write its blocks to ``path``; ``end_id`` closes every document."""
     spec = df.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary_path))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(Vocabulary(spec.value), merge=library_merge(spec.value))
+        encoder = library_encoder(spec.value)
         shard, number, keys, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pd.DataFrame:
