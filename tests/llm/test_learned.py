@@ -94,7 +94,7 @@ def test_a_host_s_record_decides_on_soft_faults(spark):
 def test_small_hosts_are_judged_by_the_record_of_all(spark):
     rng = random.Random(5)
     one_each = [(f"h{i}", rng.random() < 0.17) for i in range(1000)]
-    even = [(f"h{i % 20}", i % 6 == 0) for i in range(6000)]
+    even = [(f"h{i % 20}", i // 20 % 6 == 0) for i in range(6000)]
     apart = [(f"h{i % 20}", rng.random() < (0.9 if i % 20 < 4 else 0.05)) for i in range(6000)] + [("new", True)]
     for rows, spread in ((one_each, 0.02), (even, 0.02), (apart, None)):
         counted = spark.createDataFrame(rows, "source string, base_failed boolean").withColumn("soft_failed", F.lit(False))
