@@ -159,6 +159,19 @@ def test_patterns_find_what_the_expressions_find():
     assert pii._is_card("4111 1111-1111 1111") and not pii._is_card("4111111111111112")  # a well-known test number
 
 
+def test_tagged_spans_end_with_their_text():
+    class Everything:
+        """Takes every place for the inside of one span."""
+        def decode(self, windows):
+            tags = np.full(windows.shape, 2)
+            tags[:, 0] = 1
+            return tags
+
+    texts = ["call 55 55", "@", "", "1" * 1000, "x" * (pii.WINDOW // 2 - 1) + "7"]
+    for text, (_, spans) in zip(texts, pii.find_spans(texts, Everything())):
+        assert all(0 <= s < e <= len(text) for s, _, e in spans)
+
+
 def test_redaction_merges_overlaps():
     assert pii.redacted("abcdefgh", [(1, 0, 4), (2, 3, 5), (6, 1, 7)]) == "a<EMAIL>f<IP>h"
 

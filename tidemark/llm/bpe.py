@@ -28,6 +28,7 @@ from tidemark.llm.lexicon import Lexicon, compile_lexicon
 from tidemark.llm.pieces import Pieces, chunks
 
 LEXICON_WORDS = 50_000
+COUNTED_CHARS = 500_000  # characters whose pieces are counted at once
 VOCABULARY = "byte_bpe_50k.json"
 _NONE = np.iinfo(np.int64).max
 
@@ -182,7 +183,7 @@ def frequent_pieces(df: DataFrame, text: str = "text", words: int = LEXICON_WORD
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter[str] = Counter()
         for batch in batches:
-            for _, parts in chunks(batch["text"].fillna("").tolist(), None):
+            for _, parts in chunks(batch["text"].fillna("").tolist(), None, COUNTED_CHARS):
                 pieces = Pieces(parts)
                 times = np.bincount(pieces.which, minlength=len(pieces.first))
                 for piece, n in zip(pieces.strings(np.arange(len(times))), times.tolist()):

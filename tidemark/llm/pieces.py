@@ -38,13 +38,17 @@ def char_classes() -> np.ndarray:
     return table
 
 
-@cache
+_powers: list[np.ndarray] = []
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash's base and of its inverse, modulo 2**64."""
-    up = np.full(n, _BASE, np.uint64)
-    down = np.full(n, pow(_BASE, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    """The first ``n`` powers of the hash's base and of its inverse, modulo 2**64; only the longest series is kept."""
+    if not _powers or len(_powers[0]) < n:
+        up = np.full(n, _BASE, np.uint64)
+        down = np.full(n, pow(_BASE, -1, 2**64), np.uint64)
+        up[0] = down[0] = 1
+        _powers[:] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _powers[0][:n], _powers[1][:n]
 
 
 class Pieces:

@@ -141,8 +141,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             start, line = 0, tags[row].tolist() + [0]
             for end in range(1, WINDOW + 1):
                 if line[end] != line[end - 1] + line[end - 1] % 2:  # neither B then I nor I then I
-                    if line[start]:
-                        span = (offset + start, (line[start] - 1) // 2, offset + end)
+                    if line[start] and offset + start < len(texts[i]):  # a window can reach beyond its text
+                        span = (offset + start, (line[start] - 1) // 2, min(offset + end, len(texts[i])))
                         off_centre = abs(start + end - WINDOW)
                         found[i][span] = min(off_centre, found[i].get(span, off_centre))
                     start = end
