@@ -261,6 +261,21 @@ def test_written_shards_hold_every_document(spark, tmp_path, limit):
     assert len(list((tmp_path / "shards").glob("shard=*"))) == len({s for _, _, s in want})
 
 
+def test_shards_keep_the_columns_of_their_documents(spark, odd_docs, no_docs):
+    docs = odd_docs.withColumn("cell", F.col("code"))
+    placed = sharding.assign_shards(docs, limit=3000)
+    assert Counter(map(tuple, placed.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    assert len({r.shard for r in placed.select("shard").collect()}) > 1
+    assert sharding.assign_shards(no_docs).count() == 0
+
+
+def test_shards_are_written_by_as_many_tasks_as_they_need(spark, tmp_path):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', 50)").alias("text"))
+    sharding.write_shards(docs, f"file://{tmp_path}/shards", limit=2000)
+    tasks = {f.name.split("-")[1] for f in (tmp_path / "shards").glob("shard=*/*.parquet")}
+    assert len(tasks) > 60  # of about 144, whatever the session's number of shuffle partitions
+
+
 def test_documents_are_listed_from_written_shards(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame([(1, "ab"), (2, None), (None, "é")], "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -28,9 +28,8 @@ def _prefix(code: Column, bits: int) -> Column:
     return F.shiftrightunsigned(code, 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def directory(sized: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The filled cells (cell, shard, depth, shard_bytes) of rows (code, n_bytes), and the bits of a cell."""
-    total = sized.agg(F.sum("n_bytes")).first()[0] or 0
+def directory(sized: DataFrame, limit: int, total: int) -> tuple[DataFrame, int]:
+    """The filled cells (cell, shard, depth, shard_bytes) of rows (code, n_bytes) of ``total`` bytes, and the bits of a cell."""
     bits = min(63, SPARE_BITS + max(0, math.ceil(math.log2(max(total, 1) / limit))))
     while True:
         cells = sized.groupBy(_prefix(F.col("code"), bits).alias("cell")).agg(
@@ -49,18 +48,29 @@ def directory(sized: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return first.select("cell", name.alias("shard"), F.col("s.depth").alias("depth"), "s.shard_bytes"), bits
 
 
+def _assigned(df: DataFrame, key: str, text: str, limit: int) -> tuple[DataFrame, int]:
+    """``assign_shards``, and about how many shards there are."""
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    sized = df.select(F.xxhash64(F.col(key)).alias("code"), n_bytes.alias("n_bytes"))
+    total = sized.agg(F.sum("n_bytes")).first()[0] or 0
+    cells, bits = directory(sized, limit, total)
+    docs = df.drop(*[c for c in ("shard", "depth", "shard_bytes") if c != key]).withColumn("n_bytes", n_bytes)
+    placed = docs.join(cells, _prefix(F.xxhash64(docs[key]), bits) == cells["cell"]).drop(cells["cell"])
+    return placed, math.ceil(total / limit / math.log(2)) or 1  # buckets that split by bits are ln 2 full on average
+
+
 def assign_shards(df: DataFrame, key: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
-    """``df`` with ``shard`` (the hash bits that its documents share), ``depth`` (their number), ``n_bytes`` and ``shard_bytes``."""
-    added = ("shard", "depth", "n_bytes", "shard_bytes", "code", "cell")
-    df = df.drop(*[c for c in added if c != key]).withColumns({
-        "code": F.xxhash64(F.col(key)), "n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long")})
-    cells, bits = directory(df.select("code", "n_bytes"), limit)
-    return df.withColumn("cell", _prefix(F.col("code"), bits)).join(cells, "cell").drop("cell", "code")
+    """``df`` with ``shard`` (the hash bits that its documents share), ``depth`` (their number), ``n_bytes`` and ``shard_bytes``.
+
+    These four replace columns of the same names; all others stay. An empty table gives no rows.
+    """
+    return _assigned(df, key, text, limit)[0]
 
 
 def write_shards(df: DataFrame, path: str, key: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> None:
-    """Write ``df`` to ``path`` with a folder for each shard."""
-    assign_shards(df, key, text, limit).drop("depth", "n_bytes", "shard_bytes").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``df`` to ``path`` with a folder for each shard, by about as many tasks as there are shards."""
+    placed, shards = _assigned(df, key, text, limit)
+    placed.drop("depth", "n_bytes", "shard_bytes").repartition(shards, "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
