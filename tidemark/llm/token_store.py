@@ -30,6 +30,7 @@ from tidemark.sources.storage import lake_location
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
 HELD_PIECES = 300_000
+TASK_BYTES = 128 << 20  # of text, encoded by one task
 BLOCKS = "shard int, block int, tokens long, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -94,7 +95,9 @@ def write_store(df: DataFrame, path: str, vocabulary_path: str | None = None, en
         if keys:
             yield block()
 
-    (df.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    (df.select("doc_id", "text").repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
      .transform(map_frames, blocks, BLOCKS).write.option("compression", "zstd").parquet(path))
 
 
