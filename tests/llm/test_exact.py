@@ -261,7 +261,9 @@ def test_written_shards_hold_every_document(spark, tmp_path, limit):
     assert len(list((tmp_path / "shards").glob("shard=*"))) == len({s for _, _, s in want})
 
 
-def test_shards_keep_the_columns_of_their_documents(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("broadcast_bits", [0, 18])
+def test_shards_keep_the_columns_of_their_documents(spark, odd_docs, no_docs, monkeypatch, broadcast_bits):
+    monkeypatch.setattr(sharding, "BROADCAST_BITS", broadcast_bits)
     docs = odd_docs.withColumn("cell", F.col("code"))
     placed = sharding.assign_shards(docs, limit=3000)
     assert Counter(map(tuple, placed.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))

@@ -22,6 +22,7 @@ from tidemark.sources.storage import lake_location
 
 SHARD_BYTES = 64 << 20
 SPARE_BITS = 4  # by which the first directory is deeper than even sizes would need
+BROADCAST_BITS = 18  # a directory of at most 2**18 cells is sent to the documents; a deeper one is joined by shuffling both
 
 
 def _prefix(code: Column, bits: int) -> Column:
@@ -54,6 +55,7 @@ def _assigned(df: DataFrame, key: str, text: str, limit: int) -> tuple[DataFrame
     sized = df.select(F.xxhash64(F.col(key)).alias("code"), n_bytes.alias("n_bytes"))
     total = sized.agg(F.sum("n_bytes")).first()[0] or 0
     cells, bits = directory(sized, limit, total)
+    cells = F.broadcast(cells) if bits <= BROADCAST_BITS else cells
     docs = df.drop(*[c for c in ("shard", "depth", "shard_bytes") if c != key]).withColumn("n_bytes", n_bytes)
     placed = docs.join(cells, _prefix(F.xxhash64(docs[key]), bits) == cells["cell"]).drop(cells["cell"])
     return placed, math.ceil(total / limit / math.log(2)) or 1  # buckets that split by bits are ln 2 full on average
