@@ -237,6 +237,22 @@ def test_kept_pieces_keep_their_ids(monkeypatch):
         assert ids.tolist() == [i for w in words for i in library.encode(w, add_special_tokens=False).ids] and len(sizes) == len(words)
 
 
+@needs_vocabulary
+@pytest.mark.parametrize("held", [3, 1000])
+def test_pieces_are_encoded_once_while_they_are_held(held):
+    vocabulary = bpe.Vocabulary(bpe.vocabulary_text(VOCABULARY))
+    merged = Counter()
+
+    def merge(words):
+        merged.update(words)
+        return vocabulary.merge(words)
+
+    encoder = bpe.Encoder(vocabulary, merge=merge, held=held)
+    for text in ("one two three four", "", "four one two three four five", "five one"):
+        assert encoder.encode([text])[0].tolist() == bpe.Encoder(vocabulary).encode([text])[0].tolist()
+    assert set(merged.values()) == {1} if held == 1000 else merged["one"] + merged[" one"] > 2
+
+
 def test_only_oversized_shards_split(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 50 as int))").alias("text"))
     rows = sharding.assign_shards(docs, limit=4000).collect()

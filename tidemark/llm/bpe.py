@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from tidemark.llm.lexicon import Lexicon, compile_lexicon
 from tidemark.llm.pieces import Pieces, chunks
 
 LEXICON_WORDS = 50_000
-COUNTED_CHARS = 500_000  # characters whose pieces are counted at once
+HELD_PIECES = 300_000  # whose ids an encoder keeps, as most come up again
 VOCABULARY = "byte_bpe_50k.json"
 _NONE = np.iinfo(np.int64).max
 
@@ -127,35 +127,66 @@ class Vocabulary(SpecialTokens):
         return raw.tobytes().decode("utf-8", "replace")
 
 
+def found_in(held: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each of ``codes`` in the ascending ``held``, and whether it is there."""
+    if not len(held):
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    at = np.minimum(np.searchsorted(held, codes), len(held) - 1)
+    return at, held[at] == codes
+
+
 class Encoder:
     """Encodes texts with a vocabulary; ``merge`` gives the ids of pieces that the lexicon lacks.
 
     With a ``merge`` of its own, it needs only the vocabulary's special tokens.
     """
 
-    def __init__(self, vocabulary: SpecialTokens, lexicon: Lexicon | None = None, merge=None):
-        self.vocabulary, self.lexicon, self.merge = vocabulary, lexicon, merge or vocabulary.merge
+    def __init__(self, vocabulary: SpecialTokens, lexicon: Lexicon | None = None, merge=None, held: int = HELD_PIECES):
+        self.vocabulary, self.lexicon, self.merge, self.held = vocabulary, lexicon, merge or vocabulary.merge, held
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.start = self.size = np.zeros(0, np.int64)
+
+    def _places(self, pieces: Pieces) -> np.ndarray:
+        """Where the held pieces have each distinct one of ``pieces``; those not met before are encoded."""
+        if len(self.codes) > self.held:
+            self._forget()
+        new = np.flatnonzero(~found_in(self.codes, pieces.codes)[1])
+        if len(new):
+            ids, size = self._piece_ids(pieces, new)
+            codes = np.concatenate((self.codes, pieces.codes[new]))
+            start = np.concatenate((self.start, len(self.ids) + np.cumsum(size) - size))
+            order = np.argsort(codes, kind="stable")
+            self.codes, self.start, self.size = codes[order], start[order], np.concatenate((self.size, size))[order]
+            self.ids = np.concatenate((self.ids, ids))
+        return np.searchsorted(self.codes, pieces.codes)
+
+    def _piece_ids(self, pieces: Pieces, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the ``distinct`` pieces in a row, and the number of each one's."""
+        if self.lexicon is None:
+            return self.merge(pieces.strings(distinct))
+        first = pieces.first[distinct]
+        known = self.lexicon.find(pieces.points, pieces.start[first], pieces.end[first])
+        start = self.lexicon.id_start[known].astype(np.int64)
+        size = self.lexicon.id_start[known + 1] - start
+        rest = np.flatnonzero(known < 0)
+        table = self.lexicon.ids
+        if len(rest):
+            merged, size[rest] = self.merge(pieces.strings(distinct[rest]))
+            start[rest] = len(table) + np.cumsum(size[rest]) - size[rest]
+            table = np.concatenate((table, merged))
+        return ragged_take(table, start, size), size
 
     def _part_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts in a row, and the number of each part's."""
         special = self.vocabulary.special
         pieces = Pieces(["" if p in special else p for p in parts])
-        known = np.full(len(pieces.first), -1)
-        start, size = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
-        table = np.zeros(0, np.uint32)
-        if self.lexicon is not None:
-            known = self.lexicon.find(pieces.points, pieces.start[pieces.first], pieces.end[pieces.first])
-            hit = known >= 0
-            table = self.lexicon.ids
-            start[hit] = self.lexicon.id_start[known[hit]]
-            size[hit] = self.lexicon.id_start[known[hit] + 1] - start[hit]
-        rest = np.flatnonzero(known < 0)
-        if len(rest):
-            merged, size[rest] = self.merge(pieces.strings(rest))
-            start[rest] = len(table) + np.cumsum(size[rest]) - size[rest]
-            table = np.concatenate((table, merged))
-        ids = ragged_take(table, start[pieces.which], size[pieces.which])
-        ends = np.concatenate(([0], np.cumsum(size[pieces.which])))[np.cumsum(pieces.of_text)]
+        which = self._places(pieces)[pieces.which]
+        size = self.size[which]
+        ids = ragged_take(self.ids, self.start[which], size)
+        ends = np.concatenate(([0], np.cumsum(size)))[np.cumsum(pieces.of_text)]
         counts = np.diff(np.concatenate(([0], ends)))
         if len(marks := [i for i, p in enumerate(parts) if p in special]):
             ids = np.insert(ids, ends[marks], [special[parts[i]] for i in marks])
@@ -181,18 +212,23 @@ def frequent_pieces(df: DataFrame, text: str = "text", words: int = LEXICON_WORD
     A cut-off from a sketch of the counts leaves few more than ``words`` rows to sort, however many tasks there are.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[str] = Counter()
+        codes, times, names = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
         for batch in batches:
-            for _, parts in chunks(batch["text"].fillna("").tolist(), None, COUNTED_CHARS):
+            for _, parts in chunks(batch["text"].fillna("").tolist(), None):
                 pieces = Pieces(parts)
-                times = np.bincount(pieces.which, minlength=len(pieces.first))
-                for piece, n in zip(pieces.strings(np.arange(len(times))), times.tolist()):
-                    held[piece] += n
-                if len(held) > 8 * words:
-                    least = np.partition(np.fromiter(held.values(), np.int64, len(held)), -4 * words)[-4 * words]
-                    held = Counter({p: n - least for p, n in held.items() if n > least})
-        top = held.most_common(2 * words)
-        yield pd.DataFrame({"piece": [p for p, _ in top], "n": [n for _, n in top]})
+                n = np.bincount(pieces.which, minlength=len(pieces.first))
+                at, there = found_in(codes, pieces.codes)
+                times[at[there]] += n[there]
+                new = np.flatnonzero(~there)
+                codes, times = np.concatenate((codes, pieces.codes[new])), np.concatenate((times, n[new]))
+                names = np.concatenate((names, np.array(pieces.strings(new), object)))
+                if len(codes) > 8 * words:
+                    times = times - np.partition(times, -4 * words)[-4 * words]
+                order = np.argsort(codes, kind="stable")
+                order = order[times[order] > 0]
+                codes, times, names = codes[order], times[order], names[order]
+        top = np.argsort(-times, kind="stable")[:2 * words]
+        yield pd.DataFrame({"piece": names[top], "n": times[top]})
 
     counted = df.select(F.col(text).alias("text")).transform(map_frames, count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     ranked = stored(counted.withColumn("rank", F.col("n") + F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) / (1 << 20)), "pieces")
@@ -208,6 +244,12 @@ def build_lexicon(df: DataFrame, vocabulary: Vocabulary, text: str = "text", wor
     return compile_lexicon(dict(zip(pieces, (x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])))))
 
 
+@lru_cache(1)
+def lexicon_encoder(vocabulary: str, packed: bytes) -> Encoder:
+    """An encoder that a worker process keeps for its next tasks, with the pieces it has seen."""
+    return Encoder(Vocabulary(vocabulary), Lexicon(packed))
+
+
 def encode(df: DataFrame, vocabulary_path: str | None = None, text: str = "text", words: int = LEXICON_WORDS,
            decoded: bool = True) -> DataFrame:
     """``df`` with ``token_ids`` (little-endian unsigned 32-bit integers) and, if wanted, ``decoded``, the text they decode to.
@@ -219,8 +261,7 @@ def encode(df: DataFrame, vocabulary_path: str | None = None, text: str = "text"
     df = df.drop("token_ids", "decoded")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spec, packed = shared.value
-        encoder = Encoder(Vocabulary(spec), Lexicon(packed))
+        encoder = lexicon_encoder(*shared.value)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]

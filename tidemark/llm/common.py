@@ -16,6 +16,9 @@ from tidemark.sources.storage import lake_location
 from tidemark.sources.tables import read_table
 
 
+FRAME_BYTES = 8 << 20  # of a partition's rows, held as one pandas frame
+
+
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select(*columns)
 
@@ -32,12 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType | str) -> DataFrame:
-    """``run`` over the batches of each partition, as ``mapInPandas`` does, but integers beside nulls stay exact."""
+    """``run`` over frames of each partition's rows, as ``mapInPandas`` does, but integers beside nulls stay exact.
+
+    A batch of long rows comes as several frames, so a task's memory does not follow the length of its texts.
+    """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
 
+    def frames(own: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in own:
+            rows = max(1, batch.num_rows * FRAME_BYTES // max(batch.nbytes, FRAME_BYTES))
+            for at in range(0, batch.num_rows, rows):
+                yield batch.slice(at, rows).to_pandas(integer_object_nulls=True)
+
     def batches(own: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in run(b.to_pandas(integer_object_nulls=True) for b in own):
+        for frame in run(frames(own)):
             if len(frame):
                 yield pa.RecordBatch.from_pandas(frame, arrow, preserve_index=False)
 

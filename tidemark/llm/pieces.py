@@ -20,7 +20,7 @@ import regex
 
 from tidemark.llm.common import mix64
 
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -54,8 +54,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class Pieces:
     """The pieces of a chunk of texts: ``text[start:end]`` each, with the distinct ones apart.
 
-    ``which[i]`` is the distinct piece that the i-th piece equals, ``first`` a place of each
-    distinct piece, and ``of_text`` the number of pieces of each text.
+    ``which[i]`` is the distinct piece that the i-th piece equals, ``codes`` and ``first`` the hash, in
+    ascending order, and a place of each distinct piece, and ``of_text`` the number of pieces of each text.
     """
 
     def __init__(self, texts: list[str]):
@@ -81,7 +81,7 @@ class Pieces:
         up, down = powers(n)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(points.astype(np.uint64) + np.uint64(1)) * up[:len(points)])))
         code = (sums[self.end] - sums[self.start]) * down[self.start]
-        _, self.first, self.which = np.unique(code, return_index=True, return_inverse=True)
+        self.codes, self.first, self.which = np.unique(code, return_index=True, return_inverse=True)
 
     @staticmethod
     def _contractions(points: np.ndarray, begins: np.ndarray, after: np.ndarray) -> None:
