@@ -30,7 +30,7 @@ from tidemark.sources.storage import lake_location
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
 HELD_PIECES = 300_000
-TASK_BYTES = 128 << 20  # of text, encoded by one task
+TASK_BYTES = 32 << 20  # of text, encoded by one task
 BLOCKS = "shard int, block int, tokens long, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -43,22 +43,9 @@ def library_merge(vocabulary: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    held: dict[str, int] = {}  # places of earlier pieces, which come up again
-    ids, ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
     def merge(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal ids, ends
-        if len(held) > HELD_PIECES:
-            held.clear()
-            ids, ends = ids[:0], ends[:1]
-        new = [w for w in words if w not in held]
-        found = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        held.update(zip(new, range(len(held), len(held) + len(new))))
-        ends = np.concatenate((ends, ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)))
-        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(found), np.uint32)))
-        at = np.fromiter(map(held.__getitem__, words), np.int64, len(words))
-        sizes = ends[at + 1] - ends[at]
-        return ragged_take(ids, ends[at], sizes), sizes
+        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
 
     return merge
 
@@ -66,7 +53,7 @@ def library_merge(vocabulary: str):
 @lru_cache(1)
 def library_encoder(vocabulary: str) -> Encoder:
     """An encoder that a worker process keeps for its next tasks, with the pieces it has seen."""
-    return Encoder(SpecialTokens(json.loads(vocabulary)), merge=library_merge(vocabulary))
+    return Encoder(SpecialTokens(json.loads(vocabulary)), merge=library_merge(vocabulary), held=HELD_PIECES)
 
 
 def write_store(df: DataFrame, path: str, vocabulary_path: str | None = None, end_id: int = END_ID,
@@ -122,7 +109,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 keys, starts, ids = zip(*docs)
                 yield pd.DataFrame({"doc_id": pd.array(keys, "Int64"), "start": starts, "ids": ids})
 
-    return stored.join(starts, ["shard", "block"]).select("start", "doc_ids", "ends", "codes").transform(map_frames, read, "doc_id long, start long, ids binary")
+    # the list of blocks is short: it goes to the codes, which stay where they are read
+    return stored.join(F.broadcast(starts), ["shard", "block"]).select("start", "doc_ids", "ends", "codes").transform(map_frames, read, "doc_id long, start long, ids binary")
 
 
 def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
