@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages that make a training corpus.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the columns of
-``docs``; the last returns their token ids.  ``run`` writes every stage's result to shared
+``docs``; the last returns their token ids and decodes them again.  ``run`` writes every stage's result to shared
 storage before the next begins.
 """
 
@@ -38,9 +38,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document, as little-endian unsigned 32-bit integers."""
-    ids = bpe.encode(docs, decoded=False)
-    return ids.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """The token ids of each document, as little-endian unsigned 32-bit integers, and the text that they decode to."""
+    ids = bpe.encode(docs)
+    return ids.select("doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+                      F.col("decoded").alias("text"))
 
 
 STAGES = [

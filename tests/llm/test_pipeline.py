@@ -33,6 +33,7 @@ def test_odd_documents_pass_every_stage(spark, odd_docs, odd_texts, tables):
     assert not gone & set(rows) and {3, 6, 14} <= set(rows)
     words = bpe.Vocabulary(bpe.vocabulary_text())
     texts = {i: words.decode(np.frombuffer(r.token_ids, "<u4")) for i, r in rows.items()}
+    assert {i: r.text for i, r in rows.items()} == texts  # each document comes with what its ids decode to
     assert texts[3] == odd_texts[3] and all(r.n_tokens == len(r.token_ids) // 4 for r in rows.values())
     if 13 in texts:
         assert "a.b@mail" not in texts[13] and "<EMAIL>" in texts[13]
