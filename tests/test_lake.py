@@ -161,6 +161,17 @@ def test_compacted_copy_has_fewer_files(spark, sf0001):
     assert not broken["unchanged"]
 
 
+def test_large_tables_are_compacted_by_more_tasks(spark, sf0001):
+    lake = _lake(spark, "t-compact-tasks")
+    L.ingest_files(spark, lake, {"orders": read_table(spark, sf0001, "order_feed")})
+    bronze = L.read_bronze(spark, lake, "orders")
+    counts = runs.compact_table(spark, bronze, lake.bronze("orders"), lake.compacted("orders"), 128 * 1024 * 1024, task_rows=10)
+    compacted = spark.read.parquet(lake.compacted("orders"))
+    largest = compacted.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < bronze.count() / 20 and counts["files_after"] < counts["files_before"]
+    assert files.rewrite_check(bronze, compacted, "total_cents").first()["unchanged"]
+
+
 def test_clustered_copy_skips_row_groups_and_keeps_answers(spark, sf001):
     import pyarrow.parquet as pq
     from tidemark.operators import marts

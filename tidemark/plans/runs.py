@@ -255,20 +255,22 @@ def compact_bronze(spark: SparkSession, root: str, target_file_bytes: int = 128
 
 
 def compact_table(spark: SparkSession, bronze: DataFrame, source_path: str, target: str,
-                  target_file_bytes: int) -> dict[str, int]:
-    """Rewrite a day-partitioned table as month partitions of about ``target_file_bytes`` per file.
+                  target_file_bytes: int, task_rows: int = 1_000_000) -> dict[str, int]:
+    """Rewrite a day-partitioned table as month partitions of at most about ``target_file_bytes`` per file.
 
     Rows are range-partitioned by (month, source file, row hash), so a month, or
     even one huge source file, spreads over as many tasks as its size needs, and
     each task writes one file per month it holds; no row is dropped, merged or
-    changed.
+    changed.  A task sorts its rows, which can take many times their compressed size, so it gets about
+    ``task_rows`` of them, as long as that leaves half as many files as before.
     """
-    files = max(1, -(-storage.total_bytes(spark, source_path) // target_file_bytes))
+    before = storage.count_data_files(spark, source_path)
+    files = max(1, -(-storage.total_bytes(spark, source_path) // target_file_bytes), min(-(-bronze.count() // task_rows), before // 2))
     monthly = bronze.withColumn("ingest_month", month_label("ingest_day")).drop("ingest_day")
     spread = F.xxhash64(*[F.col(c) for c in monthly.columns])
     storage.overwrite(monthly.repartitionByRange(files, "ingest_month", "_source_file", spread), target,
                       ["ingest_month"])
-    return {"files_before": storage.count_data_files(spark, source_path),
+    return {"files_before": before,
             "files_after": storage.count_data_files(spark, target)}
 
 
