@@ -172,6 +172,19 @@ def test_large_tables_are_compacted_by_more_tasks(spark, sf0001):
     assert files.rewrite_check(bronze, compacted, "total_cents").first()["unchanged"]
 
 
+def test_replaced_rows_are_shuffled_once(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "order_id long, status string, order_month string")
+
+    stored = rows((1, "pending", "2025-01"), (2, "pending", "2025-01"), (3, "pending", "2025-02"), (5, "pending", "2025-02"))
+    gone = rows((1, "pending", "2025-01"), (3, "pending", "2025-02"), (5, "pending", "2025-02")).drop("status")
+    new = rows((1, "shipped", "2025-02"), (3, "shipped", "2025-02"), (4, "shipped", "2025-01"))
+    for table in (stored, stored.where("order_id = 2").union(new)):  # the second as a write that stopped halfway leaves it
+        out = L.replaced_rows(table, gone, new, "order_id")
+        assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(tuple, out.collect())) == [(1, "shipped", "2025-02"), (2, "pending", "2025-01"), (3, "shipped", "2025-02"), (4, "shipped", "2025-01")]
+
+
 def test_clustered_copy_skips_row_groups_and_keeps_answers(spark, sf001):
     import pyarrow.parquet as pq
     from tidemark.operators import marts

@@ -94,6 +94,8 @@ class Lake:
 
 # Columns that bronze adds to landed rows, beside ``_source_file``.
 BRONZE_LINEAGE = ("_batch_id", "_ingested_at", "ingest_day")
+# Parts of a month that are written apart.
+MONTH_PARTS = 16
 # What a merge rewrote: per table the business months, or ``all`` for one that is replaced whole.
 Rewritten = dict[str, list[str]]
 
@@ -430,7 +432,7 @@ def write_changes(spark: SparkSession, lake: Lake, spec: TableSpec, changes: Dat
     """
     merge = next_merge(spark, lake, spec)
     path = lake.changes(spec.name, merge)
-    storage.overwrite(changes.hint("rebalance"), path)
+    storage.overwrite(changes, path)  # grouped by key just now, so they lie in even parts
     written = spark.read.schema(changes.schema).parquet(path)
     pairs = written.groupBy(F.col("before.order_month").alias("old"), F.col("after.order_month").alias("new")).agg(F.count("*")).collect()
     told = told | {"written": sorted({m for r in pairs for m in r[:2] if m is not None}),
@@ -456,11 +458,27 @@ def _carry_out(spark: SparkSession, lake: Lake, spec: TableSpec, merge: int, mon
                 listed = rows if column != spec.key else fresh
                 key_directory.add(listed, lake.months(spec.name, column), column)
         stored = read_silver(spark, lake, spec).where(F.col("order_month").isin(months))
-        kept = stored.join(changes.select(F.col("key").alias(spec.key)), spec.key, "left_anti")
-        _write_months(union_by_name(kept, rows), lake.silver(spec.name), months)
+        gone = changes.where(F.col("before").isNotNull()).select(F.col("key").alias(spec.key), "before.order_month")
+        _write_months(replaced_rows(stored, gone, rows, spec.key), lake.silver(spec.name), months)
     write_record(spark, lake.journal(spec.name), f"{merge:08d}.done", {})
 
 
+def replaced_rows(stored: DataFrame, gone: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``stored`` rows without those ``gone`` and with the new ``rows``, dealt out by month for the write.
+
+    A row is known by its month and key.  All rows are shuffled once, to where their month is written; a month is
+    written in up to ``MONTH_PARTS`` parts.
+    """
+    columns = union_by_name(stored.limit(0), rows.limit(0)).columns
+    sides = [(stored, 0, True), (gone, 1, False), (rows, 2, True)]
+    whole = union_by_name(*[df.withColumns({"_rank": F.lit(rank), "_stays": F.lit(stays)}) for df, rank, stays in sides])
+    place = {"_part": F.pmod(F.xxhash64(key), F.lit(MONTH_PARTS))}
+    rest = [c for c in columns if c not in (key, "order_month")]
+    last = (whole.withColumns(place).repartition("order_month", "_part").groupBy("order_month", "_part", key)
+            .agg(F.max_by(F.struct("_stays", *rest), "_rank").alias("_row")).where("_row._stays"))
+    return last.select(*[F.col(c if c in (key, "order_month") else f"_row.{c}").alias(c) for c in columns])
+
+
 def finish_merges(spark: SparkSession, lake: Lake, spec: TableSpec) -> None:
     """Finish merges of the table that stopped after their changes were recorded."""
     for name in open_records(record_names(spark, lake.journal(spec.name))):
@@ -483,9 +501,9 @@ def merge_report(spark: SparkSession, lake: Lake, specs: tuple[TableSpec, ...])
 
 
 def _write_months(merged: DataFrame, path: str, months: list[str]) -> None:
-    """Dynamic overwrite of ``months``; a month left without rows is emptied."""
+    """Dynamic overwrite of ``months`` with rows that are dealt out by month; a month left without rows is emptied."""
     storage.widen_schema(merged, path)
-    storage.replace_partitions(write_layout(merged, "order_month"), path, "order_month", months)
+    storage.replace_partitions(merged, path, "order_month", months)
 
 
 def merge_days(spark: SparkSession, lake: Lake, days: list[dt.date] | None,
