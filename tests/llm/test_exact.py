@@ -1,5 +1,6 @@
 """Operators with exact results, against plain versions of the same rules."""
 
+import json
 import os
 import random
 import re
@@ -253,6 +254,26 @@ def test_pieces_are_encoded_once_while_they_are_held(held):
     assert set(merged.values()) == {1} if held == 1000 else merged["one"] + merged[" one"] > 2
 
 
+@needs_vocabulary
+def test_a_large_stock_of_words_is_encoded_once():
+    encoder, asked = token_store.library_encoder.__wrapped__(bpe.vocabulary_text(VOCABULARY)), []
+    merge = encoder.merge
+    encoder.merge = lambda words: asked.append(len(words)) or merge(words)
+    text = "".join(f" {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676 % 26)}{chr(0x4E00 + i // 17576)}" for i in range(400_000))
+    first = encoder.encode([text])[0]
+    assert sum(asked) == 400_000 and np.array_equal(encoder.encode([text])[0], first) and sum(asked) == 400_000
+
+
+@needs_vocabulary
+def test_pieces_keep_their_ids_where_the_vocabulary_changes_characters():
+    from tokenizers import Tokenizer
+    spec = json.loads(bpe.vocabulary_text(VOCABULARY))
+    text = json.dumps(spec | {"normalizer": {"type": "Replace", "pattern": {"String": "a"}, "content": "xyz"}})
+    words, library = [" banana", "one", " a", "é漢"], Tokenizer.from_str(text)
+    ids, sizes = token_store.library_merge(text)(words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_only_oversized_shards_split(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 50 as int))").alias("text"))
     rows = sharding.assign_shards(docs, limit=4000).collect()

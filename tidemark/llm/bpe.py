@@ -156,10 +156,9 @@ class Encoder:
         new = np.flatnonzero(~found_in(self.codes, pieces.codes)[1])
         if len(new):
             ids, size = self._piece_ids(pieces, new)
-            codes = np.concatenate((self.codes, pieces.codes[new]))
-            start = np.concatenate((self.start, len(self.ids) + np.cumsum(size) - size))
-            order = np.argsort(codes, kind="stable")
-            self.codes, self.start, self.size = codes[order], start[order], np.concatenate((self.size, size))[order]
+            at = np.searchsorted(self.codes, pieces.codes[new])
+            self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
+            self.codes, self.size = np.insert(self.codes, at, pieces.codes[new]), np.insert(self.size, at, size)
             self.ids = np.concatenate((self.ids, ids))
         return np.searchsorted(self.codes, pieces.codes)
 

@@ -14,7 +14,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,23 +28,40 @@ from tidemark.sources.storage import lake_location
 
 END_ID = 2
 BLOCK_TOKENS = 2_000_000
-HELD_PIECES = 300_000
+HELD_PIECES = 1_000_000  # some 40 bytes each
+GROUP_PIECES = 500  # handed to the library as one input
 TASK_BYTES = 32 << 20  # of text, encoded by one task
 BLOCKS = "shard int, block int, tokens long, doc_ids array<long>, ends array<long>, codes binary"
 
 
 def library_merge(vocabulary: str):
-    """Encodes distinct pieces of text with the tokenizers library."""
+    """Encodes distinct pieces of text with the tokenizers library.
+
+    The library takes many pieces at once, each encoded apart, and returns their ids in a row.  As every token of a
+    byte-level vocabulary stands for some bytes, the pieces' lengths tell which ids are whose.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokens = tokenizer.get_vocab(with_added_tokens=False)
+    token_bytes = np.zeros(1 + max(tokens.values()), np.int64)
+    token_bytes[list(tokens.values())] = [len(t) for t in tokens]  # a character for each byte
+
+    def encode(inputs: list, **how) -> tuple[np.ndarray, list[int]]:
+        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **how)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), [len(x) for x in found]
 
     def merge(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
+        groups = [words[at:at + GROUP_PIECES] for at in range(0, len(words), GROUP_PIECES)]
+        ids, _ = encode(groups, is_pretokenized=True)
+        token_ends, ends = np.cumsum(token_bytes[ids]), np.cumsum([len(w.encode()) for w in words])
+        if np.isin(ends, token_ends).all():
+            return ids, np.diff(np.searchsorted(token_ends, ends, "right"), prepend=0)
+        ids, sizes = encode(words)  # the vocabulary changes or drops characters
+        return ids, np.array(sizes, np.int64)
 
     return merge
 
