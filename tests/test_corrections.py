@@ -70,6 +70,28 @@ def test_marts_move_by_changed_rows_alone(spark, products, monkeypatch):
     assert len(moves) == len(steps) + 1
 
 
+def test_marts_follow_large_merges(spark, products, monkeypatch):
+    monkeypatch.setattr(L, "MANY_ROWS", 2)
+    lake = runs.new_lake(spark, "t-large")
+    merge(spark, lake, [order(1), order(2, at=FEB), order(3, at=MAR)], [line(1, 1), line(2, 2, at=FEB), line(3, 3, at=MAR)])
+    refresh_marts(spark, lake, products)
+    merge(spark, lake, (), [line(1, 2, 300, day=1), line(4, 3, 70, MAR, 1, 8), line(3, 3, at=MAR, day=1)])
+    refresh_marts(spark, lake, products)
+    assert_marts_follow(spark, lake, products)
+    merge(spark, lake, [order(2, version=9, at=MAR, day=2), order(3, "canceled", 9, MAR, 2), order(4, day=2)], [line(2, 4, day=2), line(5, 2, day=2)])
+    refresh_marts(spark, lake, products)
+    assert_marts_follow(spark, lake, products)
+
+
+def test_a_large_merge_shuffles_stored_rows_once(spark):
+    schema = "id long, version int, said string"
+    stored = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 5, "c"), (None, 1, "d")], schema)
+    incoming = spark.createDataFrame([(2, 2, "new"), (3, 4, "late"), (4, 1, "first"), (None, 2, "e")], schema)
+    large, small = (changes.merged_changes(stored, incoming, "id", ["version"], many) for many in (True, False))
+    assert rows_of(large) == rows_of(small) and large.count() == 3
+    assert large._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_a_stopped_merge_is_finished_and_reaches_the_marts_once(spark, products, monkeypatch):
     lake = runs.new_lake(spark, "t-stopped")
     merge(spark, lake, [order(1), order(2)], [line(1, 1), line(2, 2)])

@@ -34,9 +34,13 @@ def paired(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return differing(sides[0].join(sides[1], "key", "full"), after.columns)
 
 
-def merged_changes(stored: DataFrame, incoming: DataFrame, key: str, version: Iterable[str]) -> DataFrame:
-    """Changes that ``incoming`` rows make to the ``stored`` current rows, by the rule of the latest version."""
-    held = stored.join(incoming.select(key).distinct(), key, "left_semi")
+def merged_changes(stored: DataFrame, incoming: DataFrame, key: str, version: Iterable[str], many: bool = False) -> DataFrame:
+    """Changes that ``incoming`` rows make to the ``stored`` current rows, by the rule of the latest version.
+
+    The stored rows of the incoming keys are looked up first, so that a small batch leaves the others where they are.
+    ``many`` incoming rows meet all stored ones at once, in one shuffle instead of two.
+    """
+    held = stored.where(F.col(key).isNotNull()) if many else stored.join(incoming.select(key).distinct(), key, "left_semi")
     rows = union_by_name(held.withColumn("_held", F.lit(True)), incoming)
     columns = [c for c in rows.columns if c != "_held"]
     best = rows.groupBy(F.col(key).alias("key")).agg(
@@ -44,10 +48,14 @@ def merged_changes(stored: DataFrame, incoming: DataFrame, key: str, version: It
     return differing(best.select("key", "before", F.struct(*[F.col(f"after.{c}") for c in columns]).alias("after")), columns)
 
 
+def side_rows(changes: DataFrame, side: str, columns: Iterable[str]) -> DataFrame:
+    """``columns`` of the rows that ``changes`` have on one ``side``, before or after."""
+    return changes.where(F.col(side).isNotNull()).select(*[F.col(f"{side}.{c}").alias(c) for c in columns])
+
+
 def signed_rows(changes: DataFrame, columns: Iterable[str]) -> DataFrame:
     """``columns`` of the new rows, with ``sign`` 1, and of the old ones, with ``sign`` -1."""
-    sides = [changes.where(F.col(side).isNotNull()).select(*[F.col(f"{side}.{c}").alias(c) for c in columns], F.lit(sign).alias("sign"))
-             for side, sign in (("after", 1), ("before", -1))]
+    sides = [side_rows(changes, side, columns).withColumn("sign", F.lit(sign)) for side, sign in (("after", 1), ("before", -1))]
     return sides[0].unionByName(sides[1])
 
 
@@ -78,22 +86,29 @@ def moved_daily_sales(mart: DataFrame, entries: list[DataFrame]) -> DataFrame:
 
 def restored(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``current`` rows as they were before ``changes``."""
-    old = changes.where(F.col("before").isNotNull()).select(*[F.col(f"before.{c}").alias(c) for c in current.columns])
-    return current.join(changes.select(F.col("key").alias(key)), key, "left_anti").unionByName(old)
+    return current.join(changes.select(F.col("key").alias(key)), key, "left_anti").unionByName(side_rows(changes, "before", current.columns))
 
 
-def affected_orders(order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """Orders whose lines count otherwise now: changed ones, and those that changed lines belong or belonged to."""
-    of_lines = line_changes.select(F.explode(F.array("before.order_id", "after.order_id")).alias("order_id"))
-    return order_changes.select(F.col("key").alias("order_id")).union(of_lines).where(F.col("order_id").isNotNull()).distinct()
+def orders_of_lines(line_changes: DataFrame) -> DataFrame:
+    """Orders that changed lines belong or belonged to."""
+    ids = line_changes.select(F.explode(F.array("before.order_id", "after.order_id")).alias("order_id"))
+    return ids.where(F.col("order_id").isNotNull()).distinct()
 
 
-def moved_category_totals(mart: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
-                          order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """The category mart after changes of orders and lines.
+def moved_category_totals(mart: DataFrame, orders: DataFrame | None, lines: DataFrame | None, products: DataFrame,
+                          order_changes: DataFrame | None, line_changes: DataFrame | None) -> DataFrame:
+    """The category mart after changes of orders and lines; None stands for no changes.
 
-    ``orders`` and ``lines`` are the current rows of :func:`affected_orders` alone.
+    First the changed orders move the lines as they were, then the changed lines move under the orders as they are.
+    ``orders`` are current rows with at least those of changed lines, ``lines`` with at least those of changed orders.
     """
-    now = category_totals(orders, lines, products)
-    then = category_totals(restored(orders, order_changes, "order_id"), restored(lines, line_changes, "order_item_id"), products)
-    return moved(mart, now, then, ["month", "category"], "lines")
+    plus, minus = [], []
+    if order_changes is not None:
+        then = lines if line_changes is None else restored(lines, line_changes, "order_item_id")
+        for side, into in (("after", plus), ("before", minus)):
+            into.append(category_totals(side_rows(order_changes, side, ("order_id", "ordered_at", "status")), then, products))
+    if line_changes is not None:
+        for side, into in (("after", plus), ("before", minus)):
+            rows = side_rows(line_changes, side, ("order_id", "product_id", "quantity", "line_total_cents"))
+            into.append(category_totals(orders, rows, products))
+    return moved(mart, union_by_name(*plus), union_by_name(*minus), ["month", "category"], "lines")

@@ -96,6 +96,8 @@ class Lake:
 BRONZE_LINEAGE = ("_batch_id", "_ingested_at", "ingest_day")
 # Parts of a month that are written apart.
 MONTH_PARTS = 16
+# Rows of a batch from which on looking up their keys costs more than reading all rows that may have them.
+MANY_ROWS = 1_000_000
 # What a merge rewrote: per table the business months, or ``all`` for one that is replaced whole.
 Rewritten = dict[str, list[str]]
 
@@ -398,7 +400,7 @@ def merge_batch(spark: SparkSession, lake: Lake, batch: DataFrame, spec: TableSp
         stored = stored.where(F.col("order_month").isin(months))
     elif held is not None:
         stored = stored.where(F.col("order_month").isin(held))
-    return write_changes(spark, lake, spec, merged_changes(stored, incoming, spec.key, spec.version), told)
+    return write_changes(spark, lake, spec, merged_changes(stored, incoming, spec.key, spec.version, valid >= MANY_ROWS), told)
 
 
 def _note(spark: SparkSession, lake: Lake, spec: TableSpec, merge: int, told: dict) -> None:

@@ -66,13 +66,23 @@ def refresh_daily_sales(spark: SparkSession, lake: L.Lake) -> None:
     _publish(spark, lake, "daily_sales", rows, seen)
 
 
-def _rows_of_orders(spark: SparkSession, lake: L.Lake, spec: TableSpec, order_ids: DataFrame) -> DataFrame:
-    """Current rows of ``spec`` that belong to ``order_ids``, from the months that may hold them."""
-    table = L.read_silver(spark, lake, spec)
-    months = key_directory.months_of(order_ids, lake.months(spec.name, "order_id"))
-    if months is not None:
-        table = table.where(F.col("order_month").isin(months))
-    return table.join(order_ids, "order_id", "left_semi").select(*spec.columns)
+def _rows_of_orders(spark: SparkSession, lake: L.Lake, spec: TableSpec, order_ids: DataFrame, many: bool) -> DataFrame:
+    """Current rows of ``spec`` with at least those that belong to ``order_ids``.
+
+    They are looked up in the months that may hold them, unless they are so ``many`` that reading all months costs less.
+    """
+    table = L.read_silver(spark, lake, spec).select(*spec.columns, "order_month")
+    if not many:
+        months = key_directory.months_of(order_ids, lake.months(spec.name, "order_id"))
+        if months is not None:
+            table = table.where(F.col("order_month").isin(months))
+        table = table.join(order_ids, "order_id", "left_semi")
+    return table.select(*spec.columns)
+
+
+def _many_merged(spark: SparkSession, lake: L.Lake, spec: TableSpec, seen: int) -> bool:
+    """Whether merges after number ``seen`` brought many rows."""
+    return sum(told["rows"] for told in L.merge_report(spark, lake, (spec,)) if told["merge"] > seen) >= L.MANY_ROWS
 
 
 def refresh_category_monthly(spark: SparkSession, lake: L.Lake, products: DataFrame) -> None:
@@ -96,21 +106,22 @@ def refresh_category_monthly(spark: SparkSession, lake: L.Lake, products: DataFr
     elif not any(entries):
         rows = old[0].toDF(*columns)
     else:
-        order_changes, line_changes = (_netted(spark, lake, s, e) for s, e in zip((ORDERS, ORDER_ITEMS), entries))
-        ids = changes.affected_orders(order_changes, line_changes)
-        orders, lines = (_rows_of_orders(spark, lake, s, ids) for s in (ORDERS, ORDER_ITEMS))
+        order_changes, line_changes = (_netted(s, e) for s, e in zip((ORDERS, ORDER_ITEMS), entries))
+        many = {s.name: _many_merged(spark, lake, s, old[1][s.name]) for s in (ORDERS, ORDER_ITEMS)}
+        orders = lines = None
+        if line_changes is not None:
+            orders = _rows_of_orders(spark, lake, ORDERS, changes.orders_of_lines(line_changes), many["order_items"])
+        if order_changes is not None:
+            lines = _rows_of_orders(spark, lake, ORDER_ITEMS, order_changes.select(F.col("key").alias("order_id")), many["orders"])
         rows = changes.moved_category_totals(old[0].toDF(*columns), orders, lines, products, order_changes, line_changes)
     _publish(spark, lake, "category_monthly", rows.withColumnRenamed("lines", f"{storage.KEPT}lines"), seen)
 
 
-def _netted(spark: SparkSession, lake: L.Lake, spec: TableSpec, entries: list[DataFrame]) -> DataFrame:
-    """``entries`` as one table of changes with the table's own columns."""
-    row = L.current_table(spark, lake, spec).select(*spec.columns).schema
-    if not entries:
-        key = row[spec.key].dataType.simpleString()
-        return spark.createDataFrame([], f"key {key}, before {row.simpleString()}, after {row.simpleString()}")
+def _netted(spec: TableSpec, entries: list[DataFrame]) -> DataFrame | None:
+    """``entries`` as one table of changes with the table's own columns; None without entries."""
     sides = [F.when(F.col(side).isNotNull(), F.struct(*[F.col(f"{side}.{c}").alias(c) for c in spec.columns])).alias(side) for side in ("before", "after")]
-    return changes.net_changes([e.select("key", *sides) for e in entries])
+    own = [e.select("key", *sides) for e in entries]
+    return changes.net_changes(own) if len(own) > 1 else own[0] if own else None
 
 
 def refresh_marts(spark: SparkSession, lake: L.Lake, products: DataFrame) -> None:
