@@ -2,7 +2,7 @@
 
 Each published mart carries the number of the last merge it has seen per table, in hidden columns of
 its own rows, so figures and numbers are replaced together.  A refresh moves the mart by what later merges changed,
-and reads no rows that did not change.  Whatever stops between a merge and a refresh, the next refresh
+and reads besides only rows that the changed ones are joined with.  Whatever stops between a merge and a refresh, the next refresh
 sees the merges that are left, each once.  After a table was written whole, the mart is computed anew.
 """
 
