@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,10 +35,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give back to the system the memory that this process has freed but still holds."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU C library's
+        trim(0)
+
+
 def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType | str) -> DataFrame:
     """``run`` over frames of each partition's rows, as ``mapInPandas`` does, but integers beside nulls stay exact.
 
     A batch of long rows comes as several frames, so a task's memory does not follow the length of its texts.
+    Worker processes outlive their tasks.  What a frame's work has freed is given back after each frame, or every
+    worker would keep the most that any of its tasks ever took.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
@@ -47,11 +57,13 @@ def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[p
             rows = max(1, batch.num_rows * FRAME_BYTES // max(batch.nbytes, FRAME_BYTES))
             for at in range(0, batch.num_rows, rows):
                 yield batch.slice(at, rows).to_pandas(integer_object_nulls=True)
+                release_memory()
 
     def batches(own: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in run(frames(own)):
             if len(frame):
                 yield pa.RecordBatch.from_pandas(frame, arrow, preserve_index=False)
+        release_memory()
 
     return df.mapInArrow(batches, schema)
 

@@ -196,7 +196,10 @@ def linked(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
         table = np.zeros((len(sets), 4096), np.float32)
         table[row[lo:hi], column[lo:hi] - at] = 1
         common += table @ table.T
-    near = 100 * common >= similarity * (sizes[:, None] + sizes - common)
+    near = np.empty(common.shape, bool)
+    for at in range(0, len(sets), 256):
+        own = common[at:at + 256]
+        near[at:at + 256] = 100 * own >= similarity * (sizes[at:at + 256, None] + sizes - own)
     first = np.full(len(sets), -1)
     for i in range(len(sets)):
         if first[i] < 0:
